@@ -21,7 +21,8 @@ def metrics_payload(clock: Column | None = None, fields=METRIC_FIELDS) -> tuple[
     return stamp, F.encode(body, "UTF-8")
 
 
-def format_metrics(counts: DataFrame, clock: Column | None = None, fields=METRIC_FIELDS) -> DataFrame:
-    """Counts plus ``timestamp`` and the JSON ``payload`` bytes; no row when there are no counts."""
+def format_metrics(counts: DataFrame, clock: Column | None = None, fields=METRIC_FIELDS, keep: list[str] = ()) -> DataFrame:
+    """Counts plus ``timestamp`` and the JSON ``payload`` bytes; no row when
+    there are no counts.  ``keep`` names extra columns to carry along first."""
     stamp, payload = metrics_payload(clock, fields)
-    return counts.select(*fields).withColumn("timestamp", stamp).withColumn("payload", payload)
+    return counts.select(*keep, *fields).withColumn("timestamp", stamp).withColumn("payload", payload)

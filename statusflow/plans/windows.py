@@ -26,11 +26,11 @@ def group_by_key_window(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def first_per_key_window(spark: SparkSession, table_dir: str) -> DataFrame:
     """The first-arriving row per taxi and window: what the windowed load writes."""
-    return W.first_per_key_window(_assigned(spark, table_dir)).select("id", "window_start", "status", "seq")
+    return W.first_per_key_window(_assigned(spark, table_dir))
 
 
 def last_per_key_window(spark: SparkSession, table_dir: str) -> DataFrame:
-    return W.last_per_key_window(_assigned(spark, table_dir)).select("id", "window_start", "status", "seq")
+    return W.last_per_key_window(_assigned(spark, table_dir))
 
 
 def first_pane_capped(spark: SparkSession, table_dir: str, cap: int = 100) -> DataFrame:

@@ -11,6 +11,7 @@ from statusflow.sources.tables import (
     read_taxi_state,
     read_taxi_logs,
     read_message_stream,
+    read_stream,
     table_path,
 )
 
@@ -25,5 +26,6 @@ __all__ = [
     "read_taxi_state",
     "read_taxi_logs",
     "read_message_stream",
+    "read_stream",
     "table_path",
 ]

@@ -87,20 +87,44 @@ def read_taxi_logs(spark: SparkSession, table_dir: str, name: str = "taxi_logs")
     return _read(spark, table_path(table_dir, name), TAXI_LOGS_SCHEMA)
 
 
-def read_message_stream(
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def read_stream(
     spark: SparkSession,
     path: str,
-    schema: T.StructType = MESSAGE_SCHEMA,
+    schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The subscription as a stream of Parquet files under ``path``.
+    """A stream of the Parquet files at ``path`` (a folder of files, or one file).
 
     Starts from the earliest file, or from the offsets recorded in the
-    checkpoint of the query that consumes it.  With a broker, replace this
-    with ``spark.readStream.format("kafka")`` and project ``value`` to
-    ``payload``, ``timestamp`` to ``publish_time`` and ``offset`` to ``seq``.
+    checkpoint of the query that consumes it.  A single file is read by
+    watching its folder with a file-name filter.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder or ".")
+
+
+def read_message_stream(
+    spark: SparkSession,
+    table_dir: str,
+    name: str = "status_messages",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The subscription as a stream with the message schema.
+
+    With a broker, replace this with ``spark.readStream.format("kafka")`` and
+    project ``value`` to ``payload``, ``timestamp`` to ``publish_time`` and
+    ``offset`` to ``seq``; the jobs only need those columns.
+    """
+    return read_stream(spark, table_path(table_dir, name), MESSAGE_SCHEMA, max_files_per_trigger)
