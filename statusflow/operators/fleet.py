@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statusflow.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_to, utc_date
+from statusflow.operators.ordering import dense_position, running_sum
 
 KNOWN_STATUSES = ("busy", "available", "idle")
 
@@ -289,17 +290,48 @@ def running_counts_per_minute(tracked: DataFrame, statuses=KNOWN_STATUSES) -> Da
     """Cumulative fleet totals after each 1-minute bucket of publish time.
 
     Deltas are summed per bucket first; the running sum then covers one row
-    per bucket.
+    per bucket, computed per day with day offsets.
     """
     deltas = status_deltas(tracked.withColumn("_bucket", floor_to("publish_time", MICROS_PER_MINUTE)), statuses, keep=["_bucket"])
     per_bucket = deltas.groupBy(
         F.timestamp_micros(F.unix_micros("_bucket") + MICROS_PER_MINUTE).alias("bucket_end")
     ).agg(*[F.sum(s).alias(s) for s in statuses], F.count("*").alias("events"))
-    running = Window.orderBy("bucket_end").rowsBetween(Window.unboundedPreceding, 0)
-    return per_bucket.select(
-        "bucket_end",
-        *[F.sum(s).over(running).cast("long").alias(s) for s in statuses],
-        F.sum("events").over(running).cast("long").alias("events"),
+    per_bucket = per_bucket.withColumn("_day", utc_date(F.timestamp_micros(F.unix_micros("bucket_end") - 1)))
+    out = running_sum(per_bucket, ["bucket_end"], [*statuses, "events"], "_day")
+    return out.select("bucket_end", *statuses, "events")
+
+
+def metrics_panes(tracked: DataFrame, seconds: int = 60, max_events: int = 5000, statuses=KNOWN_STATUSES) -> DataFrame:
+    """The cumulative metrics the live counter publishes, one row per pane.
+
+    A pane closes after ``seconds`` of publish time or ``max_events`` events,
+    whichever comes first: events are cut by time bucket and, inside a
+    bucket, by runs of ``max_events`` consecutive seq values (which hold at
+    most that many events).  Panes are ordered by bucket, then run; each row
+    carries the totals of all events up to the end of its pane.
+    """
+    bucket_us = seconds * 1_000_000
+    d = status_deltas(
+        tracked.withColumn("_bucket", floor_to("publish_time", bucket_us)).withColumn(
+            "_run", F.floor(F.col("seq") / F.lit(max_events)).cast("long")
+        ),
+        statuses,
+        keep=["_bucket", "_run"],
+    )
+    panes = d.groupBy("_bucket", "_run").agg(*[F.sum(s).alias(s) for s in statuses], F.count("*").alias("events"))
+    panes = panes.withColumn("_day", utc_date("_bucket"))
+    out = running_sum(panes, ["_bucket", "_run"], [*statuses, "events"], "_day")
+    numbered = dense_position(
+        out.withColumn(
+            "_key", F.floor(F.unix_micros("_bucket") / F.lit(bucket_us)).cast("long") * F.lit(1 << 20) + F.col("_run") % F.lit(1 << 20)
+        ),
+        "_key",
+    )
+    return numbered.select(
+        (F.col("position") + 1).alias("pane"),
+        F.timestamp_micros(F.unix_micros("_bucket") + F.lit(bucket_us)).alias("pane_end"),
+        "events",
+        *statuses,
     )
 
 

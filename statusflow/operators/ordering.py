@@ -27,3 +27,21 @@ def dense_position(df: DataFrame, key: str, block: int = DEFAULT_BLOCK) -> DataF
     return ranked.join(F.broadcast(offsets), "_blk").withColumn(
         "position", (F.col("_offset") + F.col("_local")).cast("long")
     ).drop("_blk", "_offset", "_local")
+
+
+def running_sum(df: DataFrame, order: list[str], values: list[str], block: str) -> DataFrame:
+    """Cumulative sums of ``values`` over rows ordered by ``order``, whose first
+    column must be non-decreasing in ``block``.
+
+    Rows are summed with a window per ``block`` (bounded), and each block adds
+    the total of all earlier blocks, from a running sum over one row per block.
+    """
+    totals = df.groupBy(block).agg(*[F.sum(v).alias("_t_" + v) for v in values])
+    before = Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(block, *[F.coalesce(F.sum("_t_" + v).over(before), F.lit(0)).alias("_o_" + v) for v in values])
+    inside = Window.partitionBy(block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = df.select("*", *[F.sum(v).over(inside).alias("_r_" + v) for v in values])
+    out = summed.join(F.broadcast(offsets), block)
+    for v in values:
+        out = out.withColumn(v, (F.col("_o_" + v) + F.col("_r_" + v)).cast("long"))
+    return out.drop(*[c for c in out.columns if c.startswith(("_o_", "_r_"))])

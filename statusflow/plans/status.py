@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from statusflow.functions.metrics import format_metrics
 from statusflow.operators import fleet as FL
 from statusflow.operators import markov as MK
+from statusflow.operators import models as MD
 from statusflow.operators import saved_state as SS
 from statusflow.operators import sessions as SE
 from statusflow.operators.selection import lower_median_per_key
@@ -207,3 +208,25 @@ def upsert_taxi_state(spark: SparkSession, table_dir: str) -> DataFrame:
     state = read_taxi_state(spark, table_dir)
     t = tracked(spark, table_dir, seed=SS.seed_rows(state))
     return SS.merged_state(state, t)
+
+
+def status_metrics_panes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The cumulative metrics messages, one per pane of 60 s or 5,000 events."""
+    panes = FL.metrics_panes(tracked(spark, table_dir))
+    return format_metrics(panes, keep=["pane", "pane_end", "events"])
+
+
+def next_status_model(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Predicted and actual next status for changes from 2024-03-09 on."""
+    return MD.next_status_model(FL.status_transitions(tracked(spark, table_dir)))
+
+
+def reporting_anomaly_detector(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Taxi-hours whose report count deviates sharply from the taxi's norm."""
+    return MD.reporting_anomalies(_events(spark, table_dir))
+
+
+def message_rate_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Expected messages per hour for the day after the feed."""
+    configure(spark)
+    return MD.hourly_rate_forecast(read_messages(spark, table_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statusflow.operators import routing as R
+from statusflow.operators import sessions as SE
 from statusflow.operators import sketches as SK
 from statusflow.operators import validation as V
 from statusflow.plans import windows as WJ
@@ -142,3 +143,15 @@ def approx_distinct_taxis_hourly(spark: SparkSession, table_dir: str) -> DataFra
         return complete
     emitted = spark.read.parquet(f"{work}/out").select("hour_start", "taxis_estimate", "reports")
     return _drain(emitted, complete.select("hour_start", "taxis_estimate", "reports"), ["hour_start"])
+
+
+def reporting_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Reporting sessions per taxi from the stream, drained at the end."""
+    configure(spark)
+    work = work_path(spark, "reporting_sessions")
+    run_to_end(FS.start_reporting_sessions(read_message_stream(spark, table_dir), f"{work}/out", f"{work}/checkpoint"))
+    complete = SE.reporting_sessions(V.valid_events(read_messages(spark, table_dir)))
+    if not path_exists(spark, f"{work}/out"):
+        return complete
+    emitted = spark.read.parquet(f"{work}/out").select("taxi_id", "session_start", "session_end", "events")
+    return _drain(emitted, complete, ["taxi_id", "session_start"])

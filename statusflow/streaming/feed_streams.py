@@ -151,3 +151,23 @@ def start_hourly_distinct(stream: DataFrame, out_dir: str, checkpoint: str, dela
         write_batch_output(batch.select(F.col("hour.start").alias("hour_start"), "taxis_estimate", "reports"), out_dir, batch_id)
 
     return start(hourly.writeStream.outputMode("append").foreachBatch(sink), checkpoint, available_now, "1 minute")
+
+
+def start_reporting_sessions(
+    stream: DataFrame, out_dir: str, checkpoint: str, gap: str = "30 minutes", delay: str = "30 minutes", available_now: bool = True
+):
+    """Activity sessions per taxi (``session_window``), each emitted once it
+    closes; events counts distinct message ids (a redelivery shares its
+    original's publish time and is dropped as a duplicate)."""
+    events = V.valid_events(stream.withWatermark("publish_time", delay), dedupe=False)
+    unique = events.dropDuplicates(["message_id", "publish_time"])
+    sessions = unique.groupBy("taxi_id", F.session_window("publish_time", gap).alias("s")).agg(F.count("*").alias("events"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch_output(
+            batch.select("taxi_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "events"),
+            out_dir,
+            batch_id,
+        )
+
+    return start(sessions.writeStream.outputMode("append").foreachBatch(sink), checkpoint, available_now, "1 minute")
