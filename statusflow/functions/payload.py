@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statusflow.functions.times import parse_status_time
+from statusflow.functions.times import status_time_parts, timestamp_from_parts
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -112,10 +112,13 @@ def is_present(field_value) -> Column:
     return fv.isNotNull() & F.coalesce(~F.is_variant_null(fv), F.lit(False))
 
 
-def taxi_id_value(field_value) -> Column:
-    """Convert a ``taxi_id`` field to BIGINT, or null when it does not convert."""
+def taxi_id_value(field_value, field_type=None) -> Column:
+    """Convert a ``taxi_id`` field to BIGINT, or null when it does not convert.
+
+    ``field_type`` is the field's :func:`variant_type`, when already computed.
+    """
     fv = _col(field_value)
-    t = variant_type(fv)
+    t = variant_type(fv) if field_type is None else _col(field_type)
     as_text = F.try_variant_get(fv, "$", "string")
     digits = F.regexp_extract(as_text, r"^\s*([+-]?[0-9]+)\s*$", 1)
     return (
@@ -126,26 +129,27 @@ def taxi_id_value(field_value) -> Column:
     )
 
 
-def status_text(field_value) -> Column:
+def status_text(field_value, field_type=None) -> Column:
     """A ``taxi_status`` field as text: strings verbatim, numbers and booleans as
     JSON text; null for arrays, objects and absent or null fields."""
     fv = _col(field_value)
-    t = variant_type(fv)
+    t = variant_type(fv) if field_type is None else _col(field_type)
     return F.when(
         is_present(fv) & ~t.startswith("ARRAY") & ~t.startswith("OBJECT"),
         F.when(t == "STRING", F.try_variant_get(fv, "$", "string")).otherwise(F.to_json(fv)),
     )
 
 
-def is_container(field_value) -> Column:
-    t = variant_type(_col(field_value))
+def is_container(field_value, field_type=None) -> Column:
+    t = variant_type(_col(field_value)) if field_type is None else _col(field_type)
     return F.coalesce(t.startswith("ARRAY") | t.startswith("OBJECT"), F.lit(False))
 
 
-def string_value(field_value) -> Column:
+def string_value(field_value, field_type=None) -> Column:
     """The field's value when it is a JSON string, else null."""
     fv = _col(field_value)
-    return F.when(variant_type(fv) == "STRING", F.try_variant_get(fv, "$", "string"))
+    t = variant_type(fv) if field_type is None else _col(field_type)
+    return F.when(t == "STRING", F.try_variant_get(fv, "$", "string"))
 
 
 def add_payload_fields(df: DataFrame, payload_col: str = "payload", prefix: str = "_pf_") -> DataFrame:
@@ -175,17 +179,25 @@ def add_payload_fields(df: DataFrame, payload_col: str = "payload", prefix: str
     )
     df = df.withColumns(
         {
-            prefix + "taxi_id": taxi_id_value(c("f_id")),
-            prefix + "taxi_status": status_text(c("f_status")),
-            prefix + "status_time_text": string_value(c("f_time")),
+            prefix + "t_id": variant_type(c("f_id")),
+            prefix + "t_status": variant_type(c("f_status")),
+            prefix + "t_time": variant_type(c("f_time")),
+        }
+    )
+    df = df.withColumns(
+        {
+            prefix + "taxi_id": taxi_id_value(c("f_id"), c("t_id")),
+            prefix + "taxi_status": status_text(c("f_status"), c("t_status")),
+            prefix + "status_time_text": string_value(c("f_time"), c("t_time")),
         }
     )
-    df = df.withColumn(prefix + "status_time", parse_status_time(c("status_time_text")))
+    df = df.withColumn(prefix + "time_parts", status_time_parts(c("status_time_text")))
+    df = df.withColumn(prefix + "status_time", timestamp_from_parts(c("time_parts")))
 
     undecodable = c("text").isNull()
     malformed = c("json").isNull()
     id_status_missing = ~c("is_object") | ~is_present(c("f_id")) | ~is_present(c("f_status"))
-    id_status_bad = c("taxi_id").isNull() | is_container(c("f_status"))
+    id_status_bad = c("taxi_id").isNull() | is_container(c("f_status"), c("t_status"))
     reason = (
         F.when(undecodable, F.lit(REASON_UNDECODABLE))
         .when(malformed, F.lit(REASON_MALFORMED))

@@ -31,20 +31,31 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_status_time(text) -> Column:
-    """Device time text to TIMESTAMP (UTC), or null when not in the accepted form."""
+def status_time_parts(text) -> Column:
+    """The seven numeric fields of accepted device time text as an array of
+    strings (year, month, day, hour, minute, second, fraction), else null."""
     t = _col(text)
-    part = [F.regexp_extract(t, STATUS_TIME_PATTERN, i) for i in range(1, 8)]
-    matched = t.rlike(STATUS_TIME_PATTERN)
-    year, month, day, hour, minute, second = (p.cast("int") for p in part[:6])
-    seconds = F.concat(part[5], F.lit("."), part[6]).cast("decimal(8,6)")
-    valid = matched & (year >= 1) & (second <= 59) & (minute <= 59) & (hour <= 23)
+    return F.when(t.rlike(STATUS_TIME_PATTERN), F.split(t, "[-: .]"))
+
+
+def timestamp_from_parts(parts) -> Column:
+    """TIMESTAMP (UTC) from :func:`status_time_parts`, null for impossible dates
+    and times (a 60th second, hour 24, 30 February, year 0)."""
+    p = _col(parts)
+    year, month, day, hour, minute, second = (p.getItem(i).cast("int") for i in range(6))
+    seconds = F.concat(p.getItem(5), F.lit("."), p.getItem(6)).cast("decimal(8,6)")
+    valid = (year >= 1) & (second <= 59) & (minute <= 59) & (hour <= 23)
     return F.when(
         F.coalesce(valid, F.lit(False)),
         F.try_make_timestamp(year, month, day, hour, minute, seconds, F.lit("UTC")),
     )
 
 
+def parse_status_time(text) -> Column:
+    """Device time text to TIMESTAMP (UTC), or null when not in the accepted form."""
+    return timestamp_from_parts(status_time_parts(text))
+
+
 def is_standard_time_text(text) -> Column:
     """True when the text is exactly ``YYYY-MM-DD HH:MM:SS.ffffff`` and a real time."""
     t = _col(text)

@@ -249,3 +249,175 @@ def compose_chunks(summaries: pd.DataFrame, seed_status, seed_since) -> list[tup
         out.append((int(chunk), state is not None, None if state is None else state[0], None if state is None else state[1]))
         state = apply_summary(rows, state)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Many taxis at once: partitions sorted by (taxi_id, chunk, kind, seq).
+#
+# ``kind`` 0 rows carry a segment's incoming state (status, since) and sort
+# first; ``kind`` 1 rows are events.  Everything below is vectorised across
+# segments, so a partition with thousands of small taxis costs a handful of
+# numpy passes rather than one pandas call per taxi.
+# ---------------------------------------------------------------------------
+
+
+def _segment_bounds(seg: np.ndarray):
+    n = len(seg)
+    starts = np.flatnonzero(np.concatenate(([True], seg[1:] != seg[:-1]))) if n else np.zeros(0, np.int64)
+    ends = np.concatenate((starts[1:], [n])) if n else np.zeros(0, np.int64)
+    return starts, ends
+
+
+def next_change_segmented(codes: np.ndarray, t: np.ndarray, seg: np.ndarray, seg_end_of_row: np.ndarray) -> np.ndarray:
+    """:func:`next_change` for many segments at once; chains never leave a segment."""
+    n = len(codes)
+    nxt = np.full(n, -1, dtype=np.int64)
+    if n < 2:
+        return nxt
+    boundary = np.flatnonzero((codes[1:] != codes[:-1]) | (seg[1:] != seg[:-1])) + 1
+    run = np.zeros(n, dtype=np.int64)
+    run[boundary] = 1
+    run = np.cumsum(run)
+    starts = np.concatenate(([0], boundary))
+    has_next = run + 1 < starts.size
+    nd = np.full(n, -1, dtype=np.int64)
+    nd[has_next] = starts[run[has_next] + 1]
+    has_next &= np.where(has_next, seg[np.maximum(nd, 0)] == seg, False)
+    ok = has_next & (t[np.where(has_next, nd, 0)] > t)
+    nxt[ok] = nd[ok]
+    for i in np.flatnonzero(has_next & ~ok):
+        end = int(seg_end_of_row[i])
+        found = _first_after(codes[:end], t[:end], int(i), int(nd[i]))
+        nxt[i] = found
+    return nxt
+
+
+def fold_sorted(pdf: pd.DataFrame, refresh: bool) -> pd.DataFrame:
+    """Fold a frame of complete segments sorted by (taxi_id, chunk, kind, seq).
+
+    Returns one row per distinct event seq with the fold's output columns.
+    """
+    taxi = pdf["taxi_id"].to_numpy(np.int64)
+    chunk = pdf["chunk"].to_numpy(np.int64)
+    kind = pdf["kind"].to_numpy(np.int64)
+    seq_all = pdf["seq"].to_numpy(np.int64)
+    new_seg = np.ones(len(pdf), dtype=bool)
+    new_seg[1:] = (taxi[1:] != taxi[:-1]) | (chunk[1:] != chunk[:-1])
+    seg_all = np.cumsum(new_seg) - 1
+    nseg = int(seg_all[-1]) + 1 if len(seg_all) else 0
+
+    is_in = kind == 0
+    status_all = pdf["event_status"].to_numpy(object)
+    t_all = pdf["event_us"].to_numpy(np.int64)
+    has_state = np.zeros(nseg, dtype=bool)
+    has_state[seg_all[is_in]] = True
+    in_text = np.full(nseg, None, dtype=object)
+    in_text[seg_all[is_in]] = status_all[is_in]
+    in_t = np.zeros(nseg, dtype=np.int64)
+    in_t[seg_all[is_in]] = t_all[is_in]
+
+    ev = np.flatnonzero(~is_in)
+    seg_e, seq_e = seg_all[ev], seq_all[ev]
+    dup = np.zeros(len(ev), dtype=bool)
+    dup[1:] = (seg_e[1:] == seg_e[:-1]) & (seq_e[1:] == seq_e[:-1])
+    rows = ev[~dup]
+    m = len(rows)
+    if m == 0:
+        return pd.DataFrame({c: [] for c in _FOLD_COLUMNS})
+    seg = seg_all[rows]
+    t = t_all[rows]
+    texts_raw = status_all[rows]
+    codes_all, uniques = pd.factorize(np.concatenate((texts_raw, in_text[has_state])), use_na_sentinel=False)
+    uniques = np.asarray(uniques, dtype=object)
+    codes = codes_all[:m].astype(np.int64)
+    in_code = np.full(nseg, NO_STATE, dtype=np.int64)
+    in_code[has_state] = codes_all[m:]
+
+    starts, ends = _segment_bounds(seg)
+    start_of_row = np.repeat(starts, ends - starts)
+    end_of_row = np.repeat(ends, ends - starts)
+    is_first = np.arange(m) == start_of_row
+    row_has = has_state[seg]
+    row_in_code = in_code[seg]
+    row_in_t = in_t[seg]
+    idx = np.arange(m)
+
+    if refresh:
+        cum = pd.Series(t).groupby(seg).cummax().to_numpy(np.int64)
+        prev = np.concatenate(([_MIN], cum[:-1]))
+        prev[is_first] = _MIN
+        prev_max = np.maximum(prev, np.where(row_has, row_in_t, _MIN))
+        moved = t > prev_max
+        moved[is_first & ~row_has] = True
+    else:
+        nxt = next_change_segmented(codes, t, seg, end_of_row)
+        cand = (row_has & (codes != row_in_code) & (t > row_in_t)) | (is_first & ~row_has)
+        entry = np.minimum.reduceat(np.where(cand, idx, m), starts)
+        frontier = entry[entry < ends]
+        moved = np.zeros(m, dtype=bool)
+        while frontier.size:
+            moved[frontier] = True
+            frontier = nxt[frontier]
+            frontier = frontier[frontier >= 0]
+
+    acc = np.maximum.accumulate(np.where(moved, idx, -1))
+    after = np.where(acc >= start_of_row, acc, -1)
+    before = np.concatenate(([-1], after[:-1]))
+    before[is_first] = -1
+    safe_before = np.maximum(before, 0)
+    safe_after = np.maximum(after, 0)
+    if refresh:
+        before_code = np.where(before >= 0, codes[safe_before], row_in_code)
+        outcome = np.where(moved, np.where(codes == before_code, SAME, CHANGE), STALE).astype(object)
+    else:
+        before_t = np.where(before >= 0, t[safe_before], np.where(row_has, row_in_t, _MIN))
+        outcome = np.where(moved, CHANGE, np.where(t <= before_t, STALE, SAME)).astype(object)
+    init = is_first & ~row_has
+    outcome[init] = INIT
+
+    texts = uniques[codes]
+    row_in_text = in_text[seg]
+    prev_status = np.where(before >= 0, texts[safe_before], row_in_text).astype(object)
+    prev_status[init] = None
+    status = np.where(after >= 0, texts[safe_after], row_in_text).astype(object)
+    since = np.where(after >= 0, t[safe_after], row_in_t).astype(np.int64)
+    src = pdf.iloc[rows]
+    return pd.DataFrame(
+        {
+            "taxi_id": taxi[rows],
+            "seq": seq_all[rows],
+            "publish_us": src["publish_us"].to_numpy(np.int64),
+            "event_status": texts_raw,
+            "event_us": t,
+            "outcome": outcome,
+            "prev_status": prev_status,
+            "status": status,
+            "since_us": since,
+        }
+    )
+
+
+_FOLD_COLUMNS = ["taxi_id", "seq", "publish_us", "event_status", "event_us", "outcome", "prev_status", "status", "since_us"]
+
+
+def fold_sorted_batches(batches, refresh: bool):
+    """Fold an iterator of Arrow batches of one sorted partition.
+
+    A segment may continue into the next batch, so the trailing segment of
+    each batch waits until the batch that completes it arrives.
+    """
+    pending: list[pd.DataFrame] = []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        last = (pdf["taxi_id"].iat[-1], pdf["chunk"].iat[-1])
+        tail = (pdf["taxi_id"].to_numpy() == last[0]) & (pdf["chunk"].to_numpy() == last[1])
+        cut = int(np.argmax(tail)) if tail.any() else len(pdf)
+        head = pdf.iloc[:cut]
+        if len(head):
+            frame = pd.concat(pending + [head], ignore_index=True) if pending else head
+            pending = []
+            yield fold_sorted(frame, refresh)
+        pending.append(pdf.iloc[cut:])
+    if pending:
+        yield fold_sorted(pd.concat(pending, ignore_index=True), refresh)

@@ -91,19 +91,6 @@ TRACK_COLUMNS = [
 ]
 
 
-def _fold_chunk(refresh: bool):
-    def run(events: pd.DataFrame, incoming: pd.DataFrame) -> pd.DataFrame:
-        if events.empty:
-            return pd.DataFrame({f.name: [] for f in FOLD_SCHEMA.fields})
-        in_status, in_since = None, None
-        if not incoming.empty and bool(incoming["has_state"].iloc[0]):
-            in_status, in_since = incoming["in_status"].iloc[0], int(incoming["in_us"].iloc[0])
-        out = K.fold_frame(events[_EVENT_COLS], in_status, in_since, refresh)
-        return out[[f.name for f in FOLD_SCHEMA.fields]]
-
-    return run
-
-
 def _summarise(refresh: bool):
     def run(events: pd.DataFrame) -> pd.DataFrame:
         rows = K.chunk_summary(events, refresh)
@@ -226,11 +213,34 @@ def track_status_micros(
         incoming = hot_incoming.unionByName(cold_incoming)
         chunked = chunked.drop("hot")
 
-    return (
-        chunked.groupBy("taxi_id", "chunk")
-        .cogroup(incoming.groupBy("taxi_id", "chunk"))
-        .applyInPandas(_fold_chunk(refresh), FOLD_SCHEMA)
+    return replay_sorted(chunked, incoming, refresh)
+
+
+def replay_sorted(chunked: DataFrame, incoming: DataFrame, refresh: bool) -> DataFrame:
+    """Replay every (taxi, chunk) from its incoming state, vectorised per partition.
+
+    Incoming states travel as marker rows (``kind`` 0) in the same shuffle as
+    the events, sorted ahead of them; one hash exchange on (taxi, chunk) and a
+    sort within partitions feed :func:`fold_kernels.fold_sorted_batches`.
+    """
+    events = chunked.select(*_EVENT_COLS, "chunk", F.lit(1).alias("kind"))
+    states = incoming.where("has_state").select(
+        "taxi_id",
+        F.lit(None).cast("long").alias("seq"),
+        F.lit(None).cast("long").alias("publish_us"),
+        F.col("in_status").alias("event_status"),
+        F.col("in_us").alias("event_us"),
+        "chunk",
+        F.lit(0).alias("kind"),
     )
+    rows = events.unionByName(states).withColumn("seq", F.coalesce("seq", F.lit(-1).cast("long")))
+    rows = rows.withColumn("publish_us", F.coalesce("publish_us", F.lit(0).cast("long")))
+    ordered = rows.repartition("taxi_id", "chunk").sortWithinPartitions("taxi_id", "chunk", "kind", "seq")
+
+    def run(batches):
+        yield from K.fold_sorted_batches(batches, refresh)
+
+    return ordered.mapInPandas(run, FOLD_SCHEMA)
 
 
 def track_status(

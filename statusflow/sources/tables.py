@@ -67,14 +67,26 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread rows over at least as many partitions as the cluster has cores.
+
+    Parquet splits at row-group boundaries, so a file written as one large
+    row group scans in a single task, and the CPU-heavy payload parsing after
+    it would too.  Inputs that already scan as enough partitions (many files or
+    row groups) are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_messages(spark: SparkSession, table_dir: str, name: str = "status_messages") -> DataFrame:
     """The subscription as delivered: one row per delivery, repeats included."""
-    return _read(spark, table_path(table_dir, name), MESSAGE_SCHEMA)
+    return balanced(_read(spark, table_path(table_dir, name), MESSAGE_SCHEMA))
 
 
 def read_dead_letters(spark: SparkSession, table_dir: str, name: str = "dead_letters") -> DataFrame:
     """The dead-letter topic: original payload bytes under their own message ids."""
-    return _read(spark, table_path(table_dir, name), DEAD_LETTER_SCHEMA)
+    return balanced(_read(spark, table_path(table_dir, name), DEAD_LETTER_SCHEMA))
 
 
 def read_taxi_state(spark: SparkSession, table_dir: str, name: str = "taxi_state") -> DataFrame:

@@ -106,3 +106,15 @@ def test_fold_over_feed_matches_reference_with_hot_key_chunks(spark, sf001):
             out = track_status_micros(ev, refresh=refresh, chunk_rows=chunk_rows, materialize=chunk_rows == 300)
             got = {r.seq: (r.outcome, r.prev_status, r.status, r.since_us) for r in out.collect()}
             assert got == want
+
+
+def test_segments_spanning_arrow_batches(spark):
+    rows = [(i + 1, 1 + (i % 3), ["busy", "idle", "available"][(i * 7) % 3], (i * 13) % 50) for i in range(200)]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        for refresh in (False, True):
+            got = _run(spark, rows, refresh=refresh, chunk_rows=15)
+            assert got == fold_reference(_reference_rows(rows), refresh=refresh)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
