@@ -58,7 +58,8 @@ def reporting_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
     A session starts at a report whose previous report is missing or at least
     ``gap_seconds`` older.  Within each (taxi, hour) chunk, reports are grouped
-    into runs that begin at a session start or at the chunk's first report;
+    into runs that begin at a session start or at the chunk's first report
+    (run 0 continues the previous chunk's session, every later run opens one);
     each run's session start is the latest session start at or before it,
     found by a running maximum over the taxi's runs (a few rows per active
     hour), so no task ever holds a taxi's whole history.  ``events`` counts
@@ -76,14 +77,12 @@ def reporting_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     runs = d.groupBy("taxi_id", "chunk", "run").agg(
         F.min("t_us").alias("run_first"),
         F.max("t_us").alias("run_last"),
-        F.max(F.col("is_start").cast("int")).alias("opens"),
         F.countDistinct("message_id").alias("messages"),
-        F.min_by("is_start", "t_us").alias("first_is_start"),
     )
     by_taxi = Window.partitionBy("taxi_id").orderBy("run_first", "chunk", "run").rowsBetween(Window.unboundedPreceding, 0)
     runs = runs.withColumn(
         "session_start_us",
-        F.max(F.when(F.col("first_is_start"), F.col("run_first"))).over(by_taxi),
+        F.max(F.when(F.col("run") > 0, F.col("run_first"))).over(by_taxi),
     )
     return runs.groupBy("taxi_id", "session_start_us").agg(
         F.max("run_last").alias("last_us"), F.sum("messages").cast("long").alias("events")

@@ -112,3 +112,26 @@ def test_no_payload_fails_the_job(spark, odd):
     counts = {r.reason: r["count"] for r in parsed.groupBy("reason").count().collect()}
     assert set(counts) <= {None, "undecodable", "malformed_json", "missing_field", "bad_type", "bad_time"}
     assert counts[None] > 0
+
+
+def _compare_with_reference(spark, table_dir):
+    from statusflow.sources import read_messages
+    from tests.helpers import validate_reference
+
+    m = read_messages(spark, table_dir)
+    got = V.parse_status_events(m).select(
+        "seq", "reason", "taxi_id", "taxi_status", F.unix_micros("status_time").alias("us")
+    )
+    got = {r.seq: (r.reason, r.taxi_id, r.taxi_status, r.us) for r in got.collect()}
+    raw = {r.seq: r.payload for r in m.select("seq", "payload").collect()}
+    assert set(got) == set(raw)
+    wrong = {s: (got[s], validate_reference(p), p) for s, p in raw.items() if got[s] != validate_reference(p)}
+    assert not wrong, list(wrong.items())[:5]
+
+
+def test_parse_matches_reference_on_odd_rows(spark, odd):
+    _compare_with_reference(spark, odd)
+
+
+def test_parse_matches_reference_on_feed(spark, sf001):
+    _compare_with_reference(spark, sf001)
