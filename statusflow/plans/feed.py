@@ -149,3 +149,36 @@ def sample_messages(spark: SparkSession, table_dir: str, fraction: float = 0.01,
     """A reproducible 1% sample of distinct messages."""
     m = distinct_seq(_messages(spark, table_dir).select("seq", "message_id", "publish_time", "payload"))
     return SK.hash_sample(m, fraction, seed)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries
+# above whose result plain SQL can state; the tests compare them.
+
+FLAG_UNDECODABLE_SQL = """
+SELECT DISTINCT seq, payload, (payload IS NULL OR try(decode(payload)) IS NULL) AS undecodable
+FROM status_messages
+"""
+
+CLASSIFY_BAD_MARKER_SQL = """
+SELECT DISTINCT seq, contains(try(decode(payload)), 'bad') AS has_marker
+FROM status_messages
+"""
+
+REDELIVERY_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT seq, message_id, delivery_attempt FROM status_messages)
+SELECT message_id, count(*) AS deliveries, min(seq) AS first_seq, max(seq) AS last_seq,
+       max(delivery_attempt) AS max_attempt
+FROM d GROUP BY message_id HAVING count(*) >= 2
+"""
+
+REPUBLISHED_PAYLOADS_SQL = """
+SELECT payload, count(DISTINCT message_id) AS messages, min(seq) AS first_seq
+FROM status_messages WHERE payload IS NOT NULL
+GROUP BY payload HAVING count(DISTINCT message_id) >= 2
+"""
+
+TAXI_LOGS_PROFILE_SQL = """
+SELECT status, count(*) AS rows, count(DISTINCT id) AS taxis,
+       coalesce(status IN ('busy', 'available', 'idle'), false) AS known
+FROM taxi_logs GROUP BY status
+"""

@@ -155,3 +155,26 @@ def reporting_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
         return complete
     emitted = spark.read.parquet(f"{work}/out").select("taxi_id", "session_start", "session_end", "events")
     return _drain(emitted, complete, ["taxi_id", "session_start"])
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above
+# whose result plain SQL can state; the tests compare them.
+
+READ_MESSAGES_SQL = "SELECT seq, message_id, publish_time, payload FROM status_messages"
+
+LAND_RAW_MESSAGES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM status_messages),
+r AS (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY seq) AS rn,
+             count(*) OVER (PARTITION BY message_id) AS deliveries FROM d)
+SELECT message_id, seq, publish_time, delivery_attempt, payload, deliveries FROM r WHERE rn = 1
+"""
+
+_BAD_ROUTE = "(payload IS NULL OR try(decode(payload)) IS NULL OR coalesce(contains(try(decode(payload)), 'bad'), false))"
+
+DEAD_LETTER_ROUTING_SQL = f"""
+SELECT DISTINCT seq, message_id, publish_time, payload,
+       CASE WHEN {_BAD_ROUTE} THEN 'bad_message' ELSE 'good_message' END AS route
+FROM status_messages
+"""
+
+PUBLISH_MESSAGES_SQL = f"SELECT DISTINCT seq, payload FROM status_messages WHERE {_BAD_ROUTE}"
