@@ -16,6 +16,7 @@ from statusflow.operators import routing as R
 from statusflow.operators import sessions as SE
 from statusflow.operators import sketches as SK
 from statusflow.operators import validation as V
+from statusflow.operators import windows as W
 from statusflow.plans import windows as WJ
 from statusflow.session import configure, work_path
 from statusflow.sources import ENVELOPE_SCHEMA, read_message_stream, read_messages
@@ -53,6 +54,19 @@ def _drain(emitted: DataFrame, complete: DataFrame, keys: list[str]) -> DataFram
     return emitted.unionByName(complete.join(emitted.select(*keys), keys, "left_anti"))
 
 
+def tail_after(df: DataFrame, seconds_before_end: int, time_col: str = "publish_time") -> DataFrame:
+    """Rows published within ``seconds_before_end`` of the input's last publish
+    time: the only rows a group still open at the end can hold.
+
+    A group is open when its window ends after the final watermark (the last
+    publish time minus the delay), so all its rows are later than the
+    watermark minus one window length.
+    """
+    end = df.agg(F.max(time_col).alias("_end"))
+    cutoff = F.timestamp_micros(F.unix_micros("_end") - F.lit(seconds_before_end * 1_000_000))
+    return df.crossJoin(F.broadcast(end)).where(F.col(time_col) >= cutoff).drop("_end")
+
+
 def _routed(spark: SparkSession, table_dir: str, name: str) -> tuple[str, DataFrame]:
     configure(spark)
     work = work_path(spark, name)
@@ -101,8 +115,11 @@ def land_raw_messages(spark: SparkSession, table_dir: str) -> DataFrame:
     run_to_end(FS.start_raw_landing(read_message_stream(spark, table_dir), f"{work}/raw", f"{work}/checkpoint"))
     cols = ["message_id", "seq", "publish_time", "delivery_attempt", "payload", "deliveries"]
     landed = spark.read.parquet(f"{work}/raw").select(*cols) if path_exists(spark, f"{work}/raw") else None
-    complete = WJ.land_raw_messages_batch(spark, table_dir).select(*cols)
-    return complete if landed is None else _drain(landed, complete, ["message_id"])
+    messages = read_messages(spark, table_dir)
+    if landed is None:
+        return WJ.land_first_deliveries(messages).select(*cols)
+    tail = WJ.land_first_deliveries(tail_after(messages, FS.LANDING_DELAY_SECONDS)).select(*cols)
+    return _drain(landed, tail, ["message_id"])
 
 
 def write_status_events_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -125,9 +142,10 @@ def per_minute_status_messages(spark: SparkSession, table_dir: str) -> DataFrame
     for q in FS.start_per_minute_counts(read_message_stream(spark, table_dir), f"{work}/out", f"{work}/checkpoint"):
         run_to_end(q)
     keys = ["window_start", "taxi_status"]
-    complete = WJ.per_minute_status_messages_batch(spark, table_dir)
+    events = V.valid_events(read_messages(spark, table_dir))
     if not path_exists(spark, f"{work}/out/messages"):
-        return complete
+        return W.per_minute_status_messages(events)
+    complete = W.per_minute_status_messages(tail_after(events, FS.MINUTE_DELAY_SECONDS + 60))
     m = spark.read.parquet(f"{work}/out/messages").select(*keys, "messages")
     t = spark.read.parquet(f"{work}/out/taxis").select(*keys, "taxis")
     return _drain(m.join(t, keys), complete.select(*keys, "messages", "taxis"), keys)
@@ -138,9 +156,10 @@ def approx_distinct_taxis_hourly(spark: SparkSession, table_dir: str) -> DataFra
     configure(spark)
     work = work_path(spark, "approx_distinct_taxis_hourly")
     run_to_end(FS.start_hourly_distinct(read_message_stream(spark, table_dir), f"{work}/out", f"{work}/checkpoint"))
-    complete = SK.approx_distinct_per_hour(V.valid_events(read_messages(spark, table_dir)))
+    events = V.valid_events(read_messages(spark, table_dir))
     if not path_exists(spark, f"{work}/out"):
-        return complete
+        return SK.approx_distinct_per_hour(events)
+    complete = SK.approx_distinct_per_hour(tail_after(events, FS.HOURLY_DELAY_SECONDS + 3600))
     emitted = spark.read.parquet(f"{work}/out").select("hour_start", "taxis_estimate", "reports")
     return _drain(emitted, complete.select("hour_start", "taxis_estimate", "reports"), ["hour_start"])
 
@@ -150,9 +169,13 @@ def reporting_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
     configure(spark)
     work = work_path(spark, "reporting_sessions")
     run_to_end(FS.start_reporting_sessions(read_message_stream(spark, table_dir), f"{work}/out", f"{work}/checkpoint"))
-    complete = SE.reporting_sessions(V.valid_events(read_messages(spark, table_dir)))
+    events = V.valid_events(read_messages(spark, table_dir))
     if not path_exists(spark, f"{work}/out"):
-        return complete
+        return SE.reporting_sessions(events)
+    # Only taxis reporting after the final watermark minus the gap can still
+    # have an open session; their sessions are recomputed over their history.
+    recent = tail_after(events, FS.SESSION_DELAY_SECONDS + FS.SESSION_GAP_SECONDS).select("taxi_id").distinct()
+    complete = SE.reporting_sessions(events.join(recent, "taxi_id", "left_semi"))
     emitted = spark.read.parquet(f"{work}/out").select("taxi_id", "session_start", "session_end", "events")
     return _drain(emitted, complete, ["taxi_id", "session_start"])
 

@@ -55,7 +55,12 @@ def read_messages_envelope(spark: SparkSession, table_dir: str) -> DataFrame:
 def land_raw_messages_batch(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per message id: its lowest-seq delivery and the delivery count."""
     configure(spark)
-    m = V.distinct_seq(read_messages(spark, table_dir))
+    return land_first_deliveries(read_messages(spark, table_dir))
+
+
+def land_first_deliveries(messages: DataFrame) -> DataFrame:
+    """One row per message id: its lowest-seq delivery and the delivery count."""
+    m = V.distinct_seq(messages)
     return m.groupBy("message_id").agg(
         F.min_by(F.struct("seq", "publish_time", "delivery_attempt", "payload"), "seq").alias("first"),
         F.count("*").alias("deliveries"),

@@ -17,6 +17,11 @@ from statusflow.operators import validation as V
 from statusflow.streaming.runner import start, write_batch_output
 
 DEFAULT_DELAY = "10 minutes"
+LANDING_DELAY_SECONDS = 3600
+MINUTE_DELAY_SECONDS = 60
+HOURLY_DELAY_SECONDS = 600
+SESSION_GAP_SECONDS = 1800
+SESSION_DELAY_SECONDS = 1800
 
 
 def without_replays(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
@@ -52,7 +57,9 @@ def start_dead_letter_router(
     return start(routed.writeStream.foreachBatch(sink), checkpoint, available_now, "10 seconds")
 
 
-def start_raw_landing(stream: DataFrame, table_dir: str, checkpoint: str, delay: str = "1 hour", available_now: bool = True):
+def start_raw_landing(
+    stream: DataFrame, table_dir: str, checkpoint: str, delay: str = f"{LANDING_DELAY_SECONDS} seconds", available_now: bool = True
+):
     """Land one row per message id, its lowest-seq delivery plus the number of
     deliveries, partitioned by publish date.
 
@@ -107,7 +114,9 @@ def start_events_table(stream: DataFrame, events_dir: str, quarantine_dir: str,
     return start(checked.writeStream.foreachBatch(sink), checkpoint, available_now, "1 minute")
 
 
-def start_per_minute_counts(stream: DataFrame, out_dir: str, checkpoint: str, delay: str = "1 minute", available_now: bool = True):
+def start_per_minute_counts(
+    stream: DataFrame, out_dir: str, checkpoint: str, delay: str = f"{MINUTE_DELAY_SECONDS} seconds", available_now: bool = True
+):
     """Per 1-minute window and status: distinct messages and taxis, each window
     emitted once when the watermark passes its end.
 
@@ -136,7 +145,9 @@ def start_per_minute_counts(stream: DataFrame, out_dir: str, checkpoint: str, de
     return q1, q2
 
 
-def start_hourly_distinct(stream: DataFrame, out_dir: str, checkpoint: str, delay: str = "10 minutes", available_now: bool = True):
+def start_hourly_distinct(
+    stream: DataFrame, out_dir: str, checkpoint: str, delay: str = f"{HOURLY_DELAY_SECONDS} seconds", available_now: bool = True
+):
     """Per UTC hour: approximate distinct taxis (HyperLogLog++) and exact
     distinct message ids, emitted once per hour when it closes."""
     events = V.valid_events(stream.withWatermark("publish_time", delay), dedupe=False)
@@ -154,7 +165,12 @@ def start_hourly_distinct(stream: DataFrame, out_dir: str, checkpoint: str, dela
 
 
 def start_reporting_sessions(
-    stream: DataFrame, out_dir: str, checkpoint: str, gap: str = "30 minutes", delay: str = "30 minutes", available_now: bool = True
+    stream: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    gap: str = f"{SESSION_GAP_SECONDS} seconds",
+    delay: str = f"{SESSION_DELAY_SECONDS} seconds",
+    available_now: bool = True,
 ):
     """Activity sessions per taxi (``session_window``), each emitted once it
     closes; events counts distinct message ids (a redelivery shares its

@@ -81,3 +81,27 @@ def test_router_outputs_match_batch_routes(spark, sf001, scratch_dir):
     want_bad = {r.seq: r.payload for r in batch.where(F.col("route") == R.BAD).collect()}
     assert {r.seq: r.payload for r in dead.collect()} == want_bad
     assert good.count() + dead.count() == batch.count()
+
+
+def _rows(df, cols):
+    return sorted(tuple(r) for r in df.select(*cols).collect())
+
+
+def test_stream_jobs_with_drain_equal_batch_forms(spark, sf001):
+    from statusflow.operators import sessions as SE
+    from statusflow.operators import sketches as SK
+    from statusflow.operators import windows as W
+    from statusflow.plans import loads, streams
+    from statusflow.plans import windows as WJ
+
+    events = V.valid_events(read_messages(spark, sf001))
+    cols = ["taxi_id", "session_start", "session_end", "events"]
+    assert _rows(streams.reporting_sessions(spark, sf001), cols) == _rows(SE.reporting_sessions(events), cols)
+    cols = ["window_start", "taxi_status", "messages", "taxis"]
+    assert _rows(streams.per_minute_status_messages(spark, sf001), cols) == _rows(W.per_minute_status_messages(events), cols)
+    cols = ["hour_start", "reports"]
+    assert _rows(streams.approx_distinct_taxis_hourly(spark, sf001), cols) == _rows(SK.approx_distinct_per_hour(events), cols)
+    cols = ["message_id", "seq", "deliveries"]
+    assert _rows(streams.land_raw_messages(spark, sf001), cols) == _rows(WJ.land_raw_messages_batch(spark, sf001), cols)
+    cols = ["id", "window_start", "status", "seq"]
+    assert _rows(loads.windowed_first_load(spark, sf001), cols) == _rows(WJ.first_per_key_window(spark, sf001), cols)
