@@ -67,9 +67,16 @@ def parse_status_events(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     return distinct_seq(out) if dedupe else out
 
 
-def valid_events(messages: DataFrame, dedupe: bool = True) -> DataFrame:
-    """The valid rows of :func:`parse_status_events`, without the reason column."""
-    return parse_status_events(messages, dedupe).where(F.col("reason").isNull()).drop("reason")
+def valid_events(messages: DataFrame, dedupe: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """The valid rows of :func:`parse_status_events`, without the reason column.
+
+    ``columns`` keeps only those columns (and ``seq``) before de-duplication,
+    so the shuffle carries no more than the caller needs.
+    """
+    valid = with_validation(messages).where(F.col("reason").isNull())
+    keep = EVENT_COLUMNS[:-1] if columns is None else ["seq"] + [c for c in columns if c != "seq"]
+    out = valid.select(*keep)
+    return distinct_seq(out) if dedupe else out
 
 
 def with_typed_row(messages: DataFrame, payload_col: str = "payload") -> DataFrame:

@@ -72,7 +72,7 @@ def payload_size_profile(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def unknown_status_report(spark: SparkSession, table_dir: str) -> DataFrame:
-    return PR.unknown_status_report(V.valid_events(_messages(spark, table_dir)))
+    return PR.unknown_status_report(V.valid_events(_messages(spark, table_dir), columns=["taxi_id", "taxi_status"]))
 
 
 def redelivery_report(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -103,13 +103,13 @@ def validate_saved_state(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def state_feed_coverage(spark: SparkSession, table_dir: str) -> DataFrame:
-    events = V.valid_events(_messages(spark, table_dir))
+    events = V.valid_events(_messages(spark, table_dir), columns=["taxi_id", "status_time"])
     return SS.state_feed_coverage(read_taxi_state(spark, table_dir), events)
 
 
 def future_dated_events(spark: SparkSession, table_dir: str, tolerance_seconds: int = 60) -> DataFrame:
     """Valid reports whose device time leads publish time by more than the tolerance."""
-    ev = V.valid_events(_messages(spark, table_dir))
+    ev = V.valid_events(_messages(spark, table_dir), columns=["taxi_id", "publish_time", "status_time"])
     lead = F.unix_micros("status_time") - F.unix_micros("publish_time")
     return ev.where(lead > F.lit(tolerance_seconds * 1_000_000)).select(
         "seq", "taxi_id", "publish_time", "status_time", lead.alias("lead_us")
@@ -118,7 +118,7 @@ def future_dated_events(spark: SparkSession, table_dir: str, tolerance_seconds:
 
 def late_report_share_hourly(spark: SparkSession, table_dir: str, late_after_seconds: int = 300) -> DataFrame:
     """Share of valid reports per publish hour that arrived more than 5 minutes late."""
-    ev = V.valid_events(_messages(spark, table_dir))
+    ev = V.valid_events(_messages(spark, table_dir), columns=["publish_time", "status_time"])
     lag = F.unix_micros("publish_time") - F.unix_micros("status_time")
     return ev.groupBy(floor_to("publish_time", MICROS_PER_HOUR).alias("hour_start")).agg(
         F.count("*").alias("reports"), F.count_if(lag > F.lit(late_after_seconds * 1_000_000)).alias("late")
@@ -127,7 +127,7 @@ def late_report_share_hourly(spark: SparkSession, table_dir: str, late_after_sec
 
 def top_taxis_by_messages(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
     """The k taxis with the most valid reports (ties by taxi id)."""
-    ev = V.valid_events(_messages(spark, table_dir))
+    ev = V.valid_events(_messages(spark, table_dir), columns=["taxi_id"])
     counts = ev.groupBy("taxi_id").agg(F.count("*").alias("messages"))
     top = counts.orderBy(F.desc("messages"), F.asc("taxi_id")).limit(k)
     return top.select(
@@ -138,11 +138,11 @@ def top_taxis_by_messages(spark: SparkSession, table_dir: str, k: int = 10) -> D
 
 
 def approx_report_lag_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
-    return SK.approx_lag_quantiles(V.valid_events(_messages(spark, table_dir)))
+    return SK.approx_lag_quantiles(V.valid_events(_messages(spark, table_dir), columns=["publish_time", "status_time"]))
 
 
 def approx_heavy_hitter_taxis(spark: SparkSession, table_dir: str) -> DataFrame:
-    return SK.heavy_hitters(V.valid_events(_messages(spark, table_dir)))
+    return SK.heavy_hitters(V.valid_events(_messages(spark, table_dir), columns=["taxi_id"]).checkpoint(eager=True))
 
 
 def sample_messages(spark: SparkSession, table_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:

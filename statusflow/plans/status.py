@@ -18,14 +18,26 @@ from statusflow.session import configure
 from statusflow.sources import read_messages, read_taxi_state
 
 
-def _events(spark: SparkSession, table_dir: str, dedupe: bool = True) -> DataFrame:
+def _events(
+    spark: SparkSession, table_dir: str, dedupe: bool = True, columns: list[str] | None = None, reuse: bool = False
+) -> DataFrame:
+    """Valid events of the feed; ``reuse`` checkpoints them once for plans that
+    read them more than once, so the payloads are parsed a single time."""
     configure(spark)
-    return V.valid_events(read_messages(spark, table_dir), dedupe=dedupe)
+    events = V.valid_events(read_messages(spark, table_dir), dedupe=dedupe, columns=columns)
+    return events.checkpoint(eager=True) if reuse else events
 
 
-def tracked(spark: SparkSession, table_dir: str, refresh: bool = False, seed: DataFrame | None = None) -> DataFrame:
-    """The fold over the feed's valid events (replayed seqs are dropped inside)."""
-    return fold(_events(spark, table_dir, dedupe=False), refresh=refresh, seed=seed)
+def tracked(
+    spark: SparkSession, table_dir: str, refresh: bool = False, seed: DataFrame | None = None, reuse: bool = False
+) -> DataFrame:
+    """The fold over the feed's valid events (replayed seqs are dropped inside).
+
+    ``reuse`` checkpoints the fold's output once, for plans that read it more
+    than once (self-joins, a global bound and a per-taxi view, ...).
+    """
+    out = fold(_events(spark, table_dir, dedupe=False), refresh=refresh, seed=seed)
+    return out.checkpoint(eager=True) if reuse else out
 
 
 def track_status(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -60,26 +72,29 @@ def current_status_per_taxi(spark: SparkSession, table_dir: str) -> DataFrame:
     return FL.current_status(tracked(spark, table_dir))
 
 
+_REPORT_COLUMNS = ["taxi_id", "taxi_status", "status_time"]
+
+
 def last_reported_status(spark: SparkSession, table_dir: str) -> DataFrame:
-    return FL.last_reported_status(_events(spark, table_dir))
+    return FL.last_reported_status(_events(spark, table_dir, columns=_REPORT_COLUMNS))
 
 
 def last_reported_status_by_time(spark: SparkSession, table_dir: str) -> DataFrame:
-    return FL.last_reported_status_by_time(_events(spark, table_dir))
+    return FL.last_reported_status_by_time(_events(spark, table_dir, columns=_REPORT_COLUMNS))
 
 
 def count_by_status(spark: SparkSession, table_dir: str) -> DataFrame:
-    return FL.count_by_status(FL.last_reported_status(_events(spark, table_dir)))
+    return FL.count_by_status(FL.last_reported_status(_events(spark, table_dir, columns=_REPORT_COLUMNS)))
 
 
 def delta_snapshot_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame:
-    t = tracked(spark, table_dir)
+    t = tracked(spark, table_dir, reuse=True)
     return FL.delta_snapshot_reconciliation(FL.status_deltas(t), FL.current_status(t))
 
 
 def status_disagreement(spark: SparkSession, table_dir: str) -> DataFrame:
     """Taxis whose tracked status differs from the last-arrived or latest-timed report."""
-    ev = _events(spark, table_dir)
+    ev = _events(spark, table_dir, columns=["taxi_id", "taxi_status", "status_time"], reuse=True)
     cur = FL.current_status(tracked(spark, table_dir)).select("taxi_id", F.col("status").alias("tracked_status"))
     arrived = FL.last_reported_status(ev).select("taxi_id", F.col("status").alias("last_arrived_status"))
     timed = FL.last_reported_status_by_time(ev).select("taxi_id", F.col("status").alias("latest_timed_status"))
@@ -109,11 +124,11 @@ def expected_changes_to_busy(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def time_in_status(spark: SparkSession, table_dir: str) -> DataFrame:
-    return FL.time_in_status(tracked(spark, table_dir))
+    return FL.time_in_status(tracked(spark, table_dir, reuse=True))
 
 
 def hourly_status_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
-    return FL.hourly_status_snapshot(tracked(spark, table_dir))
+    return FL.hourly_status_snapshot(tracked(spark, table_dir, reuse=True))
 
 
 def status_counts_as_of(spark: SparkSession, table_dir: str, as_of: str = "2024-03-07 12:00:00") -> DataFrame:
@@ -143,7 +158,7 @@ def flapping_taxis(spark: SparkSession, table_dir: str, threshold: int = 3) -> D
 
 def silent_taxis(spark: SparkSession, table_dir: str, silence_seconds: int = 6 * 3600) -> DataFrame:
     """Taxis with no valid report in the last ``silence_seconds`` of the feed."""
-    ev = _events(spark, table_dir)
+    ev = _events(spark, table_dir, columns=["taxi_id", "publish_time"], reuse=True)
     last = ev.groupBy("taxi_id").agg(F.max("publish_time").alias("last_seen"))
     end = ev.agg(F.max("publish_time").alias("end"))
     cur = FL.current_status(tracked(spark, table_dir)).select("taxi_id", "status")
@@ -157,16 +172,16 @@ def silent_taxis(spark: SparkSession, table_dir: str, silence_seconds: int = 6 *
 
 
 def reporting_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
-    return SE.reporting_gaps(_events(spark, table_dir))
+    return SE.reporting_gaps(_events(spark, table_dir, columns=["taxi_id", "publish_time"], reuse=True))
 
 
 def reporting_sessions_batch(spark: SparkSession, table_dir: str) -> DataFrame:
-    return SE.reporting_sessions(_events(spark, table_dir))
+    return SE.reporting_sessions(_events(spark, table_dir, columns=["taxi_id", "message_id", "publish_time"], reuse=True))
 
 
 def clock_skew_per_taxi(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per taxi: lower-median, min and max of publish minus device time (micros)."""
-    ev = _events(spark, table_dir).select(
+    ev = _events(spark, table_dir, columns=["taxi_id", "publish_time", "status_time"], reuse=True).select(
         "taxi_id", (F.unix_micros("publish_time") - F.unix_micros("status_time")).alias("lag_us")
     )
     stats = ev.groupBy("taxi_id").agg(
@@ -223,7 +238,7 @@ def next_status_model(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def reporting_anomaly_detector(spark: SparkSession, table_dir: str) -> DataFrame:
     """Taxi-hours whose report count deviates sharply from the taxi's norm."""
-    return MD.reporting_anomalies(_events(spark, table_dir))
+    return MD.reporting_anomalies(_events(spark, table_dir, columns=["taxi_id", "message_id", "publish_time"], reuse=True))
 
 
 def message_rate_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
