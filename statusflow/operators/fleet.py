@@ -297,6 +297,7 @@ def running_counts_per_minute(tracked: DataFrame, statuses=KNOWN_STATUSES) -> Da
         F.timestamp_micros(F.unix_micros("_bucket") + MICROS_PER_MINUTE).alias("bucket_end")
     ).agg(*[F.sum(s).alias(s) for s in statuses], F.count("*").alias("events"))
     per_bucket = per_bucket.withColumn("_day", utc_date(F.timestamp_micros(F.unix_micros("bucket_end") - 1)))
+    per_bucket = per_bucket.checkpoint(eager=True)
     out = running_sum(per_bucket, ["bucket_end"], [*statuses, "events"], "_day")
     return out.select("bucket_end", *statuses, "events")
 
@@ -319,7 +320,7 @@ def metrics_panes(tracked: DataFrame, seconds: int = 60, max_events: int = 5000,
         keep=["_bucket", "_run"],
     )
     panes = d.groupBy("_bucket", "_run").agg(*[F.sum(s).alias(s) for s in statuses], F.count("*").alias("events"))
-    panes = panes.withColumn("_day", utc_date("_bucket"))
+    panes = panes.withColumn("_day", utc_date("_bucket")).checkpoint(eager=True)
     out = running_sum(panes, ["_bucket", "_run"], [*statuses, "events"], "_day")
     numbered = dense_position(
         out.withColumn(

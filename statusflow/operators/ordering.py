@@ -12,6 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK = 1 << 20
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    Counting is one small job over an already-aggregated table; beyond the
+    limit the join stays a shuffle join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def dense_position(df: DataFrame, key: str, block: int = DEFAULT_BLOCK) -> DataFrame:
@@ -19,12 +29,12 @@ def dense_position(df: DataFrame, key: str, block: int = DEFAULT_BLOCK) -> DataF
     keys in ascending order (rows must be distinct in ``key``)."""
     blk = F.floor(F.col(key) / F.lit(block)).cast("long")
     d = df.withColumn("_blk", blk)
-    counts = d.groupBy("_blk").agg(F.count("*").alias("_n"))
+    counts = d.groupBy("_blk").agg(F.count("*").alias("_n")).checkpoint(eager=True)
     running = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_blk", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy("_blk").orderBy(key)
     ranked = d.withColumn("_local", F.row_number().over(inside) - 1)
-    return ranked.join(F.broadcast(offsets), "_blk").withColumn(
+    return ranked.join(broadcast_if_small(offsets), "_blk").withColumn(
         "position", (F.col("_offset") + F.col("_local")).cast("long")
     ).drop("_blk", "_offset", "_local")
 
@@ -36,12 +46,12 @@ def running_sum(df: DataFrame, order: list[str], values: list[str], block: str)
     Rows are summed with a window per ``block`` (bounded), and each block adds
     the total of all earlier blocks, from a running sum over one row per block.
     """
-    totals = df.groupBy(block).agg(*[F.sum(v).alias("_t_" + v) for v in values])
+    totals = df.groupBy(block).agg(*[F.sum(v).alias("_t_" + v) for v in values]).checkpoint(eager=True)
     before = Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(block, *[F.coalesce(F.sum("_t_" + v).over(before), F.lit(0)).alias("_o_" + v) for v in values])
     inside = Window.partitionBy(block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = df.select("*", *[F.sum(v).over(inside).alias("_r_" + v) for v in values])
-    out = summed.join(F.broadcast(offsets), block)
+    out = summed.join(broadcast_if_small(offsets), block)
     for v in values:
         out = out.withColumn(v, (F.col("_o_" + v) + F.col("_r_" + v)).cast("long"))
     return out.drop(*[c for c in out.columns if c.startswith(("_o_", "_r_"))])
