@@ -17,6 +17,7 @@ from statusflow.operators import sessions as SE
 from statusflow.operators import sketches as SK
 from statusflow.operators import validation as V
 from statusflow.operators import windows as W
+from statusflow.operators.ordering import broadcast_if_small
 from statusflow.plans import windows as WJ
 from statusflow.session import configure, work_path
 from statusflow.sources import ENVELOPE_SCHEMA, read_message_stream, read_messages
@@ -25,10 +26,14 @@ from statusflow.streaming import status_counter as SC
 from statusflow.streaming.runner import path_exists, read_batch_output, run_to_end, start, write_batch_output
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _live_counts(spark: SparkSession, table_dir: str, refresh: bool, name: str) -> DataFrame:
     configure(spark)
     work = work_path(spark, name)
-    events = V.valid_events(read_message_stream(spark, table_dir), dedupe=False)
+    events = V.valid_events(read_message_stream(spark, table_dir, rebalance=_cores(spark)), dedupe=False)
     run_to_end(SC.start_live_counter(events, f"{work}/metrics", f"{work}/checkpoint", refresh=refresh))
     metrics = read_batch_output(spark, f"{work}/metrics", SC.METRICS_SCHEMA)
     last = Window.orderBy(F.desc("batch_id"))
@@ -72,7 +77,7 @@ def _routed(spark: SparkSession, table_dir: str, name: str) -> tuple[str, DataFr
     work = work_path(spark, name)
     run_to_end(
         FS.start_dead_letter_router(
-            read_message_stream(spark, table_dir), f"{work}/good", f"{work}/dead_letters", f"{work}/checkpoint"
+            read_message_stream(spark, table_dir, rebalance=_cores(spark)), f"{work}/good", f"{work}/dead_letters", f"{work}/checkpoint"
         )
     )
     envelope = T.StructType(list(ENVELOPE_SCHEMA.fields) + [T.StructField("route", T.StringType())])
@@ -103,7 +108,7 @@ def read_messages_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     """The subscription copied through a stream: the envelope, every row kept."""
     configure(spark)
     work = work_path(spark, "read_messages")
-    env = read_message_stream(spark, table_dir).select("seq", "message_id", "publish_time", "payload")
+    env = read_message_stream(spark, table_dir, rebalance=_cores(spark)).select("seq", "message_id", "publish_time", "payload")
     run_to_end(start(env.writeStream.foreachBatch(lambda b, i: write_batch_output(b, f"{work}/out", i)), f"{work}/checkpoint"))
     return read_batch_output(spark, f"{work}/out", ENVELOPE_SCHEMA).drop("batch_id")
 
@@ -112,7 +117,7 @@ def land_raw_messages(spark: SparkSession, table_dir: str) -> DataFrame:
     """The raw table, one row per message id, landed by the stream and drained."""
     configure(spark)
     work = work_path(spark, "land_raw_messages")
-    run_to_end(FS.start_raw_landing(read_message_stream(spark, table_dir), f"{work}/raw", f"{work}/checkpoint"))
+    run_to_end(FS.start_raw_landing(read_message_stream(spark, table_dir, rebalance=_cores(spark)), f"{work}/raw", f"{work}/checkpoint"))
     cols = ["message_id", "seq", "publish_time", "delivery_attempt", "payload", "deliveries"]
     landed = spark.read.parquet(f"{work}/raw").select(*cols) if path_exists(spark, f"{work}/raw") else None
     messages = read_messages(spark, table_dir)
@@ -127,7 +132,7 @@ def write_status_events_table(spark: SparkSession, table_dir: str) -> DataFrame:
     configure(spark)
     work = work_path(spark, "write_status_events_table")
     run_to_end(
-        FS.start_events_table(read_message_stream(spark, table_dir), f"{work}/events", f"{work}/quarantine", f"{work}/checkpoint")
+        FS.start_events_table(read_message_stream(spark, table_dir, rebalance=_cores(spark)), f"{work}/events", f"{work}/quarantine", f"{work}/checkpoint")
     )
     cols = ["seq", "message_id", "publish_time", "taxi_id", "taxi_status", "status_time", "event_date"]
     if not path_exists(spark, f"{work}/events"):
@@ -139,7 +144,7 @@ def per_minute_status_messages(spark: SparkSession, table_dir: str) -> DataFrame
     """Per minute and status: distinct messages and taxis, from the stream and drained."""
     configure(spark)
     work = work_path(spark, "per_minute_status_messages")
-    for q in FS.start_per_minute_counts(read_message_stream(spark, table_dir), f"{work}/out", f"{work}/checkpoint"):
+    for q in FS.start_per_minute_counts(read_message_stream(spark, table_dir, rebalance=_cores(spark)), f"{work}/out", f"{work}/checkpoint"):
         run_to_end(q)
     keys = ["window_start", "taxi_status"]
     events = V.valid_events(read_messages(spark, table_dir))
@@ -155,7 +160,7 @@ def approx_distinct_taxis_hourly(spark: SparkSession, table_dir: str) -> DataFra
     """Approximate distinct taxis per hour from the stream, drained at the end."""
     configure(spark)
     work = work_path(spark, "approx_distinct_taxis_hourly")
-    run_to_end(FS.start_hourly_distinct(read_message_stream(spark, table_dir), f"{work}/out", f"{work}/checkpoint"))
+    run_to_end(FS.start_hourly_distinct(read_message_stream(spark, table_dir, rebalance=_cores(spark)), f"{work}/out", f"{work}/checkpoint"))
     events = V.valid_events(read_messages(spark, table_dir))
     if not path_exists(spark, f"{work}/out"):
         return SK.approx_distinct_per_hour(events)
@@ -168,16 +173,16 @@ def reporting_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
     """Reporting sessions per taxi from the stream, drained at the end."""
     configure(spark)
     work = work_path(spark, "reporting_sessions")
-    run_to_end(FS.start_reporting_sessions(read_message_stream(spark, table_dir), f"{work}/out", f"{work}/checkpoint"))
-    events = V.valid_events(read_messages(spark, table_dir))
+    run_to_end(FS.start_reporting_sessions(read_message_stream(spark, table_dir, rebalance=_cores(spark)), f"{work}/out", f"{work}/checkpoint"))
+    events = V.valid_events(read_messages(spark, table_dir), columns=["taxi_id", "message_id", "publish_time"])
     if not path_exists(spark, f"{work}/out"):
         return SE.reporting_sessions(events)
-    # Only taxis reporting after the final watermark minus the gap can still
-    # have an open session; their sessions are recomputed over their history.
-    recent = tail_after(events, FS.SESSION_DELAY_SECONDS + FS.SESSION_GAP_SECONDS).select("taxi_id").distinct()
-    complete = SE.reporting_sessions(events.join(recent, "taxi_id", "left_semi"))
     emitted = spark.read.parquet(f"{work}/out").select("taxi_id", "session_start", "session_end", "events")
-    return _drain(emitted, complete, ["taxi_id", "session_start"])
+    # A session still open at the end starts at or after the end of the taxi's
+    # last closed session, so only those rows are needed to finish it.
+    closed = broadcast_if_small(emitted.groupBy("taxi_id").agg(F.max("session_end").alias("_after")))
+    rest = events.join(closed, "taxi_id", "left").where(F.col("_after").isNull() | (F.col("publish_time") >= F.col("_after")))
+    return emitted.unionByName(SE.reporting_sessions(rest.drop("_after")))
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above

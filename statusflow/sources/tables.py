@@ -132,11 +132,17 @@ def read_message_stream(
     table_dir: str,
     name: str = "status_messages",
     max_files_per_trigger: int | None = None,
+    rebalance: int | None = None,
 ) -> DataFrame:
     """The subscription as a stream with the message schema.
 
-    With a broker, replace this with ``spark.readStream.format("kafka")`` and
-    project ``value`` to ``payload``, ``timestamp`` to ``publish_time`` and
-    ``offset`` to ``seq``; the jobs only need those columns.
+    ``rebalance`` spreads each micro-batch over that many partitions before
+    any parsing, for sources whose batches arrive as a few large files; a
+    broker source gets the same from its own options (Kafka's
+    ``minPartitions``) without a shuffle.  With a broker, replace this with
+    ``spark.readStream.format("kafka")`` and project ``value`` to ``payload``,
+    ``timestamp`` to ``publish_time`` and ``offset`` to ``seq``; the jobs only
+    need those columns.
     """
-    return read_stream(spark, table_path(table_dir, name), MESSAGE_SCHEMA, max_files_per_trigger)
+    stream = read_stream(spark, table_path(table_dir, name), MESSAGE_SCHEMA, max_files_per_trigger)
+    return stream.repartition(rebalance) if rebalance else stream
