@@ -232,17 +232,18 @@ def daily_taxi_activity(tracked: DataFrame) -> DataFrame:
     )
 
 
-def time_in_status(tracked: DataFrame, as_of=None) -> DataFrame:
-    """Time each taxi held each stored status, from its init and change events.
+def status_intervals(tracked: DataFrame, as_of=None) -> DataFrame:
+    """The intervals each taxi held each stored status: ``taxi_id, status,
+    start_us, end_us, closed``.
 
     Each init or change opens an interval at its ``since`` that ends at the
-    ``since`` of the taxi's next init or change, or at ``as_of`` (default: the
-    greatest event_time of all events).  Negative intervals count zero.
+    ``since`` of the taxi's next init or change (``closed``), or at ``as_of``
+    (default: the greatest event_time of all events).
 
-    Ordering a taxi's changes needs the previous change, so the changes are
-    first bucketed by seq blocks per taxi: within a (taxi, block) the next
-    change is found by a window, and the last change of a block takes the
-    first change of the taxi's next non-empty block from a per-block summary.
+    Ordering a taxi's changes needs the next change, so the changes are
+    bucketed by seq blocks per taxi: within a (taxi, block) the next change is
+    found by a window, and the last change of a block takes the first change
+    of the taxi's next non-empty block from a per-block summary.
     """
     changes = tracked.where(F.col("outcome").isin("init", "change")).select(
         "taxi_id", "seq", "status", F.unix_micros("since").alias("start_us")
@@ -250,17 +251,50 @@ def time_in_status(tracked: DataFrame, as_of=None) -> DataFrame:
     limit = (
         tracked.agg(F.max(F.unix_micros("event_time")).alias("as_of_us"))
         if as_of is None
-        else tracked.sparkSession.range(1).select(F.unix_micros(F.lit(as_of).cast("timestamp")).alias("as_of_us"))
+        else tracked.sparkSession.range(1).select(F.unix_micros(utc_timestamp(as_of)).alias("as_of_us"))
     )
     nxt = next_in_order(changes, "taxi_id", "seq", ["start_us"])
-    closed = nxt.join(F.broadcast(limit), how="cross")
-    end_us = F.coalesce(F.col("next_start_us"), F.col("as_of_us"))
-    length = F.greatest(end_us - F.col("start_us"), F.lit(0))
-    return closed.groupBy("taxi_id", "status").agg(
+    return nxt.join(F.broadcast(limit), how="cross").select(
+        "taxi_id",
+        "status",
+        "start_us",
+        F.coalesce(F.col("next_start_us"), F.col("as_of_us")).alias("end_us"),
+        F.col("next_start_us").isNotNull().alias("closed"),
+    )
+
+
+def time_in_status(tracked: DataFrame, as_of=None) -> DataFrame:
+    """Time each taxi held each stored status (negative intervals count zero)."""
+    intervals = status_intervals(tracked, as_of)
+    length = F.greatest(F.col("end_us") - F.col("start_us"), F.lit(0))
+    return intervals.groupBy("taxi_id", "status").agg(
         F.sum(length).cast("long").alias("duration_us"), F.count("*").alias("intervals")
     )
 
 
+def status_dwell_quantiles(tracked: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per stored status: how long taxis stay in it before the next accepted
+    change (closed intervals only), as approximate p50, p90 and p99 in seconds,
+    with the mean and the number of intervals.  The quantile sketches merge
+    across partitions, so the three or so status groups never gather rows."""
+    intervals = status_intervals(tracked).where("closed")
+    seconds = F.greatest(F.col("end_us") - F.col("start_us"), F.lit(0)) / F.lit(1_000_000.0)
+    q = F.percentile_approx(seconds, [0.5, 0.9, 0.99], accuracy)
+    return intervals.groupBy("status").agg(
+        F.count("*").alias("intervals"), F.avg(seconds).alias("mean_s"), q.alias("q")
+    ).select("status", "intervals", "mean_s", F.col("q")[0].alias("p50_s"), F.col("q")[1].alias("p90_s"), F.col("q")[2].alias("p99_s"))
+
+
+def fleet_utilisation_hourly(snapshot: DataFrame, statuses=KNOWN_STATUSES) -> DataFrame:
+    """Share of tracked taxis in each status at every hour end, from
+    :func:`hourly_status_snapshot`."""
+    return snapshot.select(
+        "hour_end",
+        "taxis",
+        *[F.when(F.col("taxis") > 0, F.col(s) / F.col("taxis")).alias(f"{s}_share") for s in statuses],
+    )
+
+
 SEQ_BLOCK = 1 << 20
 
 

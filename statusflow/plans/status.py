@@ -245,3 +245,13 @@ def message_rate_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
     """Expected messages per hour for the day after the feed."""
     configure(spark)
     return MD.hourly_rate_forecast(read_messages(spark, table_dir))
+
+
+def status_dwell_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How long taxis stay in each status between accepted changes."""
+    return FL.status_dwell_quantiles(tracked(spark, table_dir, reuse=True))
+
+
+def fleet_utilisation_hourly(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Share of tracked taxis busy, available and idle at every hour end."""
+    return FL.fleet_utilisation_hourly(FL.hourly_status_snapshot(tracked(spark, table_dir, reuse=True)))

@@ -173,3 +173,22 @@ def test_markov_solvers():
     periodic = np.array([[0, 1.0, 0], [1.0, 0, 0], [0, 0, 1.0]])
     assert MK.stationary_from_matrix(periodic) is None
     assert MK.stationary_from_matrix(np.array([[0, 1.0, 0], [1.0, 0, 0], [0, 0, 0]])) is None
+
+
+def test_dwell_quantiles_and_utilisation(feed):
+    _, tracked = feed
+    t = _pdf(tracked.select("taxi_id", "seq", "outcome", "status", "since"))
+    ch = t[t.outcome.isin(["init", "change"])].sort_values(["taxi_id", "seq"])
+    ch["end"] = ch.groupby("taxi_id").since.shift(-1)
+    closed = ch.dropna(subset=["end"])
+    secs = ((closed.end - closed.since).clip(lower=0) / 1e6)
+    got = _pdf(FL.status_dwell_quantiles(tracked)).set_index("status")
+    for status, grp in secs.groupby(closed.status):
+        vals = np.sort(grp.to_numpy())
+        row = got.loc[status]
+        assert row.intervals == len(vals) and np.isclose(row.mean_s, vals.mean())
+        for q, col in ((0.5, "p50_s"), (0.9, "p90_s"), (0.99, "p99_s")):
+            rank = np.searchsorted(vals, row[col], "right")
+            assert abs(rank - q * len(vals)) <= 0.01 * len(vals) + 1
+    util = _pdf(FL.fleet_utilisation_hourly(FL.hourly_status_snapshot(tracked)))
+    assert ((util.busy_share + util.available_share + util.idle_share) <= 1.0 + 1e-9).all()
