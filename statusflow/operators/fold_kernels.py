@@ -421,3 +421,91 @@ def fold_sorted_batches(batches, refresh: bool):
         pending.append(pdf.iloc[cut:])
     if pending:
         yield fold_sorted(pd.concat(pending, ignore_index=True), refresh)
+
+
+# ---------------------------------------------------------------------------
+# Chunk functions as values: composing consecutive chunks.
+#
+# A chunk's effect is a step function from incoming state to outgoing state
+# (see :func:`chunk_summary`).  Composing two of them gives another step
+# function of the same shape, so a hot taxi's chunk summaries can be combined
+# in a tree instead of one long chain in a single task.
+# ---------------------------------------------------------------------------
+
+
+class StepFunction:
+    """Outgoing state of one or more consecutive chunks, given the incoming one.
+
+    ``empty``: state reached without incoming state.  ``by_status[s]``: steps
+    ``(threshold, state)`` for incoming status ``s`` (an empty list means the
+    incoming state passes through); ``default``: steps for any other status.
+    An incoming ``(s0, t0)`` takes the first step whose threshold exceeds t0.
+    """
+
+    def __init__(self, empty, by_status: dict, default: list, kind_default: int = KIND_OTHER):
+        self.empty = empty
+        self.by_status = by_status
+        self.default = default
+        self.kind_default = kind_default
+
+    def steps(self, status) -> list:
+        return self.by_status.get(status, self.default)
+
+    def apply(self, state):
+        if state is None:
+            return self.empty
+        for threshold, out in self.steps(state[0]):
+            if threshold > state[1]:
+                return out
+        return state
+
+    def then(self, other: "StepFunction") -> "StepFunction":
+        """This chunk followed by ``other``."""
+
+        def chain(mine: list, theirs: list) -> list:
+            composed = [(thr, other.apply(out)) for thr, out in mine]
+            last = mine[-1][0] if mine else None
+            composed += [(thr, out) for thr, out in theirs if last is None or thr > last]
+            return _merge_steps(composed)
+
+        statuses = set(self.by_status) | set(other.by_status)
+        by_status = {s: chain(self.steps(s), other.steps(s)) for s in statuses}
+        return StepFunction(other.apply(self.empty), by_status, chain(self.default, other.default), self.kind_default)
+
+    @classmethod
+    def from_rows(cls, rows: pd.DataFrame) -> "StepFunction":
+        empty, by_status, default, kind_default = None, {}, [], KIND_OTHER
+        for r in rows.sort_values("threshold_us", na_position="first").itertuples(index=False):
+            kind = int(r.kind)
+            if kind == KIND_EMPTY:
+                empty = (r.out_status, int(r.out_us))
+                continue
+            steps = by_status.setdefault(r.cls_status, []) if kind == KIND_STATUS else default
+            if kind != KIND_STATUS:
+                kind_default = kind
+            if not pd.isna(r.threshold_us):
+                steps.append((int(r.threshold_us), (r.out_status, int(r.out_us))))
+        return cls(empty, by_status, default, kind_default)
+
+    def to_rows(self) -> list[tuple]:
+        rows = [(KIND_EMPTY, None, None, self.empty[0], self.empty[1])]
+        for status, steps in self.by_status.items():
+            if not steps:
+                rows.append((KIND_STATUS, status, None, None, None))
+            rows += [(KIND_STATUS, status, thr, out[0], out[1]) for thr, out in steps]
+        rows += [(self.kind_default, None, thr, out[0], out[1]) for thr, out in self.default]
+        return rows
+
+
+def _merge_steps(steps: list) -> list:
+    """Drop steps whose output equals the next step's (keep the last of a run)."""
+    return [s for i, s in enumerate(steps) if i + 1 == len(steps) or steps[i + 1][1] != s[1]]
+
+
+def compose_chunk_summaries(summaries: pd.DataFrame) -> list[tuple]:
+    """Summary rows of consecutive chunks composed into one, in chunk order."""
+    total = None
+    for _, rows in summaries.groupby("chunk", sort=True):
+        f = StepFunction.from_rows(rows)
+        total = f if total is None else total.then(f)
+    return total.to_rows()

@@ -31,6 +31,9 @@ from statusflow.operators import fold_kernels as K
 
 DEFAULT_CHUNK_ROWS = 500_000
 BROADCAST_LIMIT = 200_000
+# Chunks composed together before the per-taxi pass, so that pass handles at
+# most (chunks / FAN) composed summaries of a hot taxi.
+FAN = 256
 
 _EVENT_COLS = ["taxi_id", "seq", "publish_us", "event_status", "event_us"]
 
@@ -104,6 +107,25 @@ def _summarise(refresh: bool):
     return run
 
 
+def _compose_group(summaries: pd.DataFrame) -> pd.DataFrame:
+    rows = K.compose_chunk_summaries(summaries)
+    out = pd.DataFrame(rows, columns=["kind", "cls_status", "threshold_us", "out_status", "out_us"])
+    out.insert(0, "chunk", int(summaries["group"].iloc[0]))
+    out.insert(0, "taxi_id", int(summaries["taxi_id"].iloc[0]))
+    out["threshold_us"] = out["threshold_us"].astype("Int64")
+    out["out_us"] = out["out_us"].astype("Int64")
+    return out
+
+
+def _compose_from_incoming(summaries: pd.DataFrame, incoming: pd.DataFrame) -> pd.DataFrame:
+    if summaries.empty:
+        return pd.DataFrame({f.name: [] for f in INCOMING_SCHEMA.fields})
+    seed = pd.DataFrame({"status": [], "since_us": []})
+    if not incoming.empty and bool(incoming["has_state"].iloc[0]):
+        seed = pd.DataFrame({"status": [incoming["in_status"].iloc[0]], "since_us": [int(incoming["in_us"].iloc[0])]})
+    return _compose(summaries.drop(columns=["group"]), seed)
+
+
 def _compose(summaries: pd.DataFrame, seed: pd.DataFrame) -> pd.DataFrame:
     if summaries.empty:
         return pd.DataFrame({f.name: [] for f in INCOMING_SCHEMA.fields})
@@ -117,6 +139,27 @@ def _compose(summaries: pd.DataFrame, seed: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def incoming_states(summaries: DataFrame, seeds: DataFrame, fan: int = FAN) -> DataFrame:
+    """Incoming state of every chunk of the summarised (hot) taxis.
+
+    Chunks are composed in groups of ``fan`` consecutive chunks (in parallel),
+    the group functions are chained per taxi from its seed to give each
+    group's incoming state, and each group then chains its own chunks from
+    there.  No task handles more than about ``fan`` chunk summaries, or the
+    taxi's chunk count divided by ``fan`` group summaries.
+    """
+    grouped = summaries.withColumn("group", F.floor(F.col("chunk") / F.lit(fan)).cast("long")).checkpoint(eager=True)
+    group_functions = grouped.groupBy("taxi_id", "group").applyInPandas(_compose_group, SUMMARY_SCHEMA)
+    group_incoming = group_functions.groupBy("taxi_id").cogroup(seeds.groupBy("taxi_id")).applyInPandas(
+        _compose, INCOMING_SCHEMA
+    )
+    return (
+        grouped.groupBy("taxi_id", "group")
+        .cogroup(group_incoming.withColumnRenamed("chunk", "group").groupBy("taxi_id", "group"))
+        .applyInPandas(_compose_from_incoming, INCOMING_SCHEMA)
+    )
+
+
 def fold_events(events: DataFrame) -> DataFrame:
     """Project valid events to the fold's input columns (times as epoch micros)."""
     return events.select(
@@ -142,6 +185,7 @@ def track_status_micros(
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     broadcast_limit: int = BROADCAST_LIMIT,
     materialize: bool = True,
+    fan: int = FAN,
 ) -> DataFrame:
     """The fold over projected events (:func:`fold_events`); times stay in micros.
 
@@ -198,11 +242,7 @@ def track_status_micros(
         )
         hot_ids = hot.select("taxi_id")
         hot_ids = F.broadcast(hot_ids) if n_hot <= broadcast_limit else hot_ids
-        hot_incoming = (
-            summaries.groupBy("taxi_id")
-            .cogroup(seed.join(hot_ids, "taxi_id", "left_semi").groupBy("taxi_id"))
-            .applyInPandas(_compose, INCOMING_SCHEMA)
-        )
+        hot_incoming = incoming_states(summaries, seed.join(hot_ids, "taxi_id", "left_semi"), fan)
         cold_incoming = seed.join(hot_ids, "taxi_id", "left_anti").select(
             "taxi_id",
             F.lit(0).cast("long").alias("chunk"),
@@ -260,9 +300,7 @@ def track_status(
     prev_status, status, since`` where status and since are the state after it.
     """
     seed_us = None if seed is None else seed_from_state(seed)
-    out = track_status_micros(
-        fold_events(events), refresh, seed_us, chunk_rows, broadcast_limit, materialize
-    )
+    out = track_status_micros(fold_events(events), refresh, seed_us, chunk_rows, broadcast_limit, materialize)
     return from_micros(out)
 
 

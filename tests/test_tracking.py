@@ -30,8 +30,8 @@ def _frame(spark, rows):
     )
 
 
-def _run(spark, rows, refresh=False, chunk_rows=1_000_000, seed=None):
-    out = track_status_micros(_frame(spark, rows), refresh=refresh, chunk_rows=chunk_rows, seed=seed, materialize=False)
+def _run(spark, rows, refresh=False, chunk_rows=1_000_000, seed=None, fan=256):
+    out = track_status_micros(_frame(spark, rows), refresh=refresh, chunk_rows=chunk_rows, seed=seed, materialize=False, fan=fan)
     return {r.seq: (r.outcome, r.prev_status, r.status, r.since_us) for r in out.collect()}
 
 
@@ -75,10 +75,10 @@ events_strategy = st.lists(
 
 
 @settings(max_examples=15, deadline=None)
-@given(events_strategy, st.booleans(), st.sampled_from([2, 5, 1_000_000]))
-def test_fold_matches_sequential_reference(spark, events, refresh, chunk_rows):
+@given(events_strategy, st.booleans(), st.sampled_from([2, 5, 1_000_000]), st.sampled_from([2, 3, 256]))
+def test_fold_matches_sequential_reference(spark, events, refresh, chunk_rows, fan):
     rows = [(i + 1, k, s, t) for i, (k, s, t) in enumerate(events)]
-    got = _run(spark, rows, refresh=refresh, chunk_rows=chunk_rows)
+    got = _run(spark, rows, refresh=refresh, chunk_rows=chunk_rows, fan=fan)
     want = fold_reference(_reference_rows(rows), refresh=refresh)
     assert got == want
 
@@ -87,8 +87,8 @@ def test_seeded_fold_matches_reference(spark):
     rows = [(1, 1, "busy", 5), (2, 1, "idle", 20), (3, 2, "idle", 1), (4, 2, "busy", 50), (5, 2, "idle", 60)]
     seeds = {1: ("idle", 10_000_000), 2: ("busy", 40_000_000)}
     seed_df = spark.createDataFrame([(k, s, t) for k, (s, t) in seeds.items()], "taxi_id long, status string, since_us long")
-    for chunk_rows in (1, 1_000_000):
-        got = _run(spark, rows, chunk_rows=chunk_rows, seed=seed_df)
+    for chunk_rows, fan in ((1, 2), (1, 256), (1_000_000, 256)):
+        got = _run(spark, rows, chunk_rows=chunk_rows, seed=seed_df, fan=fan)
         assert got == fold_reference(_reference_rows(rows), seeds=seeds)
 
 
@@ -103,7 +103,7 @@ def test_fold_over_feed_matches_reference_with_hot_key_chunks(spark, sf001):
     for refresh in (False, True):
         want = fold_reference(rows, refresh=refresh)
         for chunk_rows in (300, 1_000_000):
-            out = track_status_micros(ev, refresh=refresh, chunk_rows=chunk_rows, materialize=chunk_rows == 300)
+            out = track_status_micros(ev, refresh=refresh, chunk_rows=chunk_rows, materialize=chunk_rows == 300, fan=4)
             got = {r.seq: (r.outcome, r.prev_status, r.status, r.since_us) for r in out.collect()}
             assert got == want
 
@@ -118,3 +118,34 @@ def test_segments_spanning_arrow_batches(spark):
             assert got == fold_reference(_reference_rows(rows), refresh=refresh)
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_step_function_composition_matches_replay():
+    import random
+
+    import pandas as pd
+
+    from statusflow.operators import fold_kernels as K
+
+    rng = random.Random(5)
+    statuses = ["busy", "idle", "available", "x"]
+    for refresh in (False, True):
+        for _ in range(200):
+            n = rng.randint(2, 30)
+            events = pd.DataFrame(
+                {
+                    "taxi_id": 1,
+                    "seq": range(n),
+                    "publish_us": 0,
+                    "event_status": [rng.choice(statuses) for _ in range(n)],
+                    "event_us": [rng.randint(0, 30) for _ in range(n)],
+                }
+            )
+            cut = rng.randint(1, n - 1)
+            a = K.StepFunction.from_rows(pd.DataFrame(K.chunk_summary(events.iloc[:cut], refresh), columns=["kind", "cls_status", "threshold_us", "out_status", "out_us"]))
+            b = K.StepFunction.from_rows(pd.DataFrame(K.chunk_summary(events.iloc[cut:], refresh), columns=["kind", "cls_status", "threshold_us", "out_status", "out_us"]))
+            both = a.then(b)
+            for state in [None] + [(rng.choice(statuses + ["y"]), rng.randint(-2, 32)) for _ in range(6)]:
+                out = K.fold_frame(events, None if state is None else state[0], None if state is None else state[1], refresh)
+                want = (out["status"].iloc[-1], int(out["since_us"].iloc[-1]))
+                assert both.apply(state) == want
