@@ -62,6 +62,18 @@ def is_standard_time_text(text) -> Column:
     return t.rlike(STANDARD_TIME_PATTERN) & parse_status_time(t).isNotNull()
 
 
+def utc_literal(value) -> Column:
+    """A moment as a TIMESTAMP literal: text ``YYYY-MM-DD HH:MM:SS[.ffffff]``
+    read as UTC, or a datetime (naive ones are taken as UTC), whatever the
+    session time zone."""
+    from datetime import datetime, timezone
+
+    moment = datetime.fromisoformat(value) if isinstance(value, str) else value
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=timezone.utc)
+    return F.lit(moment).cast("timestamp")
+
+
 def epoch_micros(ts) -> Column:
     return F.unix_micros(_col(ts))
 

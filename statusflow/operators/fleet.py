@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statusflow.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_to, utc_date
+from statusflow.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_to, utc_date, utc_literal
 from statusflow.operators.ordering import dense_position, running_sum
 
 KNOWN_STATUSES = ("busy", "available", "idle")
@@ -106,9 +106,7 @@ def delta_snapshot_reconciliation(deltas: DataFrame, current: DataFrame, statuse
 
 def utc_timestamp(value) -> Column:
     """A literal moment: UTC text ``YYYY-MM-DD HH:MM:SS[.ffffff]`` or a datetime."""
-    if isinstance(value, str):
-        return F.to_utc_timestamp(F.lit(value).cast("timestamp_ntz"), "UTC")
-    return F.lit(value).cast("timestamp")
+    return utc_literal(value)
 
 
 def state_as_of(tracked: DataFrame, as_of: Column) -> DataFrame:

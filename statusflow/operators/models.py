@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statusflow.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, floor_to
+from statusflow.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, floor_to, utc_literal
 from statusflow.operators.fleet import KNOWN_STATUSES
 
 
@@ -35,7 +35,7 @@ def next_status_model(
     than ``min_support`` changes).  The hour-aware model is used only when it
     scores better on the last training day, having been refit without it.
     """
-    cut = F.to_utc_timestamp(F.lit(test_from).cast("timestamp_ntz"), "UTC")
+    cut = utc_literal(test_from)
     t = transitions.where(F.col("to_status").isin(*statuses)).withColumn("hour", F.floor(F.pmod(F.unix_micros("changed_at"), F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)).cast("int"))
     train = t.where(F.col("changed_at") < cut)
     test = t.where(F.col("changed_at") >= cut)

@@ -192,3 +192,17 @@ def test_dwell_quantiles_and_utilisation(feed):
             assert abs(rank - q * len(vals)) <= 0.01 * len(vals) + 1
     util = _pdf(FL.fleet_utilisation_hourly(FL.hourly_status_snapshot(tracked)))
     assert ((util.busy_share + util.available_share + util.idle_share) <= 1.0 + 1e-9).all()
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, feed):
+    _, tracked = feed
+    before = spark.conf.get("spark.sql.session.timeZone")
+    utc = FL.status_counts_as_of(tracked, "2024-03-07 12:00:00").first()
+    hours_utc = sorted((r.hour_start, r.reports) for r in SK.approx_distinct_per_hour(feed[0]).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert FL.status_counts_as_of(tracked, "2024-03-07 12:00:00").first() == utc
+        shifted = sorted((r.hour_start, r.reports) for r in SK.approx_distinct_per_hour(feed[0]).collect())
+        assert [n for _, n in shifted] == [n for _, n in hours_utc]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
