@@ -12,6 +12,7 @@ Two settings matter:
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -45,24 +46,43 @@ def ship_package(spark: SparkSession) -> None:
 
     The pandas functions behind the stateful operators are pickled by
     reference to this package, so workers must be able to import it.  The
-    archive is built once per application, on the driver, and Spark copies it
-    to the executors.
+    archive is built in memory once per application and written to the shared
+    checkpoint folder, from where Spark distributes it to the executors.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="statusflow-pyfiles-"), "statusflow.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    target = f"{work_path(spark, 'pyfiles')}/statusflow.zip"
+    _write_bytes(spark, target, buffer.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
 
 
+def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write bytes to ``path`` on any Hadoop-supported file system."""
+    if "://" not in path and not path.startswith("file:"):
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(data)
+        return
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
