@@ -97,6 +97,11 @@ def variant_type(v) -> Column:
     return F.schema_of_variant(_col(v))
 
 
+# A parsed payload is a JSON object exactly when its text starts, after one
+# byte-order mark and JSON white space, with an opening brace.
+OBJECT_START = "^" + BYTE_ORDER_MARK + "?[ \t\n\r]*[{]"
+
+
 def is_object(v) -> Column:
     return F.coalesce(variant_type(v).startswith("OBJECT"), F.lit(False))
 
@@ -171,7 +176,7 @@ def add_payload_fields(df: DataFrame, payload_col: str = "payload", prefix: str
     df = df.withColumn(prefix + "json", unwrap_json(c("wrapped")))
     df = df.withColumns(
         {
-            prefix + "is_object": is_object(c("json")),
+            prefix + "is_object": c("json").isNotNull() & c("text").rlike(OBJECT_START),
             prefix + "f_id": field(c("json"), "taxi_id"),
             prefix + "f_status": field(c("json"), "taxi_status"),
             prefix + "f_time": field(c("json"), "status_time"),
