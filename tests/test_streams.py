@@ -105,3 +105,27 @@ def test_stream_jobs_with_drain_equal_batch_forms(spark, sf001):
     assert _rows(streams.land_raw_messages(spark, sf001), cols) == _rows(WJ.land_raw_messages_batch(spark, sf001), cols)
     cols = ["id", "window_start", "status", "seq"]
     assert _rows(loads.windowed_first_load(spark, sf001), cols) == _rows(WJ.first_per_key_window(spark, sf001), cols)
+
+
+def test_windowed_load_restart_inserts_each_window_once(spark, sf001, scratch_dir):
+    from statusflow.plans import loads
+    from statusflow.sinks import sql as S
+
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    paths = _split_feed(sf001, feed, 4)
+    url = loads.derby_url(scratch_dir)
+    props = dict(loads.DERBY_PROPERTIES)
+
+    def run():
+        stream = read_stream(spark, feed, MESSAGE_SCHEMA, max_files_per_trigger=1)
+        for q in loads.start_windowed_load(stream, f"{scratch_dir}/emitted", f"{scratch_dir}/dead", f"{scratch_dir}/cp", url, properties=props):
+            run_to_end(q)
+
+    _publish(paths, 2)
+    run()
+    _publish(paths, 4)
+    run()
+    emitted = spark.read.parquet(f"{scratch_dir}/emitted")
+    assert emitted.count() == emitted.select("id", "window_start").distinct().count()
+    assert S.read_jdbc(spark, url, "taxi_logs", props).count() == emitted.count()
