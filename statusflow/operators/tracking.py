@@ -8,32 +8,40 @@ Plan, for events of any size and any skew:
 2. Taxis with more than ``chunk_rows`` events are *hot*.  Their number is at
    most the row count divided by ``chunk_rows``; the list is broadcast only when
    that count is within ``broadcast_limit``, otherwise joined by a shuffle that
-   adaptive execution may split.  A hot taxi's events are cut into about
-   ``count / chunk_rows`` chunks of consecutive seq; every other taxi is one
-   chunk.
-3. Hot chunks are summarised in parallel, summaries composed per taxi (a few
-   rows per chunk), and the incoming state of every chunk derived.
-4. Every chunk replays its events from its exact incoming state, in parallel,
-   as one cogrouped pandas function per (taxi, chunk).
-
-No group ever holds more than about ``chunk_rows`` events, and nothing passes
-through the driver except the number of hot taxis.
+   adaptive execution may split.  A hot taxi's events are counted per block of
+   ``SEQ_BLOCK`` seq values and cut, at block boundaries, into chunks of about
+   ``chunk_rows`` consecutive events; every other taxi is one chunk.
+3. Hot chunks are summarised in parallel as step functions from incoming to
+   outgoing state.  Groups of ``FAN`` consecutive chunks are composed in
+   parallel, the group functions chained per taxi from its seed, and each
+   group then chains its own chunks, giving every chunk its incoming state.
+4. Every chunk replays its events from its exact incoming state: one hash
+   exchange on (taxi, chunk), a sort within partitions, and a vectorised
+   pandas pass per partition (incoming states travel as marker rows).
+
+No task holds more than about ``chunk_rows`` events or ``FAN`` chunk
+summaries, and nothing passes through the driver except the number of hot
+taxis.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statusflow.operators import fold_kernels as K
+from statusflow.operators.ordering import broadcast_if_small
 
 DEFAULT_CHUNK_ROWS = 500_000
 BROADCAST_LIMIT = 200_000
 # Chunks composed together before the per-taxi pass, so that pass handles at
 # most (chunks / FAN) composed summaries of a hot taxi.
 FAN = 256
+# Hot taxis are counted per block of this many seq values; a chunk then holds
+# at most ``chunk_rows`` events plus one block's worth.
+SEQ_BLOCK = 1 << 20
 
 _EVENT_COLS = ["taxi_id", "seq", "publish_us", "event_status", "event_us"]
 
@@ -186,6 +194,7 @@ def track_status_micros(
     broadcast_limit: int = BROADCAST_LIMIT,
     materialize: bool = True,
     fan: int = FAN,
+    seq_block: int = SEQ_BLOCK,
 ) -> DataFrame:
     """The fold over projected events (:func:`fold_events`); times stay in micros.
 
@@ -202,15 +211,8 @@ def track_status_micros(
         seed = spark.createDataFrame([], SEED_SCHEMA)
     seed = seed.select("taxi_id", "status", "since_us")
 
-    stats = ev.groupBy("taxi_id").agg(
-        F.count("*").alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")
-    )
-    hot = stats.where(F.col("n") > F.lit(chunk_rows)).select(
-        "taxi_id",
-        "lo",
-        "hi",
-        F.ceil(F.col("n") / F.lit(chunk_rows)).cast("long").alias("chunks"),
-    )
+    stats = ev.groupBy("taxi_id").agg(F.count("*").alias("n"))
+    hot = stats.where(F.col("n") > F.lit(chunk_rows)).select("taxi_id")
     n_hot = hot.count()
 
     if n_hot == 0:
@@ -223,16 +225,21 @@ def track_status_micros(
             F.col("since_us").alias("in_us"),
         )
     else:
-        hot_side = F.broadcast(hot) if n_hot <= broadcast_limit else hot
-        chunk = F.floor(
-            (F.col("seq") - F.col("lo")).cast("decimal(38,0)")
-            * F.col("chunks")
-            / (F.col("hi") - F.col("lo") + F.lit(1))
-        ).cast("long")
+        hot_ids = F.broadcast(hot) if n_hot <= broadcast_limit else hot
+        block = F.floor(F.col("seq") / F.lit(seq_block)).cast("long")
+        # Chunk ids by event counts: a running sum of a hot taxi's events per
+        # seq block (a window over at most one row per block of the taxi).
+        counts = ev.join(hot_ids, "taxi_id", "left_semi").groupBy("taxi_id", block.alias("blk")).agg(
+            F.count("*").alias("c")
+        )
+        before = Window.partitionBy("taxi_id").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+        blocks = counts.select(
+            "taxi_id", "blk", F.floor(F.coalesce(F.sum("c").over(before), F.lit(0)) / F.lit(chunk_rows)).cast("long").alias("hot_chunk")
+        ).checkpoint(eager=True)
         chunked = (
-            ev.join(hot_side, "taxi_id", "left")
-            .withColumn("chunk", F.when(F.col("chunks").isNull(), F.lit(0).cast("long")).otherwise(chunk))
-            .select(*_EVENT_COLS, "chunk", F.col("chunks").isNotNull().alias("hot"))
+            ev.withColumn("blk", block)
+            .join(broadcast_if_small(blocks, broadcast_limit), ["taxi_id", "blk"], "left")
+            .select(*_EVENT_COLS, F.coalesce("hot_chunk", F.lit(0).cast("long")).alias("chunk"), F.col("hot_chunk").isNotNull().alias("hot"))
         )
         summaries = (
             chunked.where("hot")
@@ -240,8 +247,6 @@ def track_status_micros(
             .groupBy("taxi_id", "chunk")
             .applyInPandas(_summarise(refresh), SUMMARY_SCHEMA)
         )
-        hot_ids = hot.select("taxi_id")
-        hot_ids = F.broadcast(hot_ids) if n_hot <= broadcast_limit else hot_ids
         hot_incoming = incoming_states(summaries, seed.join(hot_ids, "taxi_id", "left_semi"), fan)
         cold_incoming = seed.join(hot_ids, "taxi_id", "left_anti").select(
             "taxi_id",

@@ -30,8 +30,10 @@ def _frame(spark, rows):
     )
 
 
-def _run(spark, rows, refresh=False, chunk_rows=1_000_000, seed=None, fan=256):
-    out = track_status_micros(_frame(spark, rows), refresh=refresh, chunk_rows=chunk_rows, seed=seed, materialize=False, fan=fan)
+def _run(spark, rows, refresh=False, chunk_rows=1_000_000, seed=None, fan=256, seq_block=4):
+    out = track_status_micros(
+        _frame(spark, rows), refresh=refresh, chunk_rows=chunk_rows, seed=seed, materialize=False, fan=fan, seq_block=seq_block
+    )
     return {r.seq: (r.outcome, r.prev_status, r.status, r.since_us) for r in out.collect()}
 
 
@@ -103,7 +105,7 @@ def test_fold_over_feed_matches_reference_with_hot_key_chunks(spark, sf001):
     for refresh in (False, True):
         want = fold_reference(rows, refresh=refresh)
         for chunk_rows in (300, 1_000_000):
-            out = track_status_micros(ev, refresh=refresh, chunk_rows=chunk_rows, materialize=chunk_rows == 300, fan=4)
+            out = track_status_micros(ev, refresh=refresh, chunk_rows=chunk_rows, materialize=chunk_rows == 300, fan=4, seq_block=512)
             got = {r.seq: (r.outcome, r.prev_status, r.status, r.since_us) for r in out.collect()}
             assert got == want
 
