@@ -3,7 +3,7 @@
 Device times arrive as zoneless text ``Y-M-D H:M:S.F``: a four-digit year; one
 or two digits for month, day, hour, minute and second; one to six fraction
 digits; a real calendar date and time of day.  They are read as UTC.  The
-published metrics and saved state write times back in the reference format
+published metrics and saved state write times back in the feed's standard format
 ``YYYY-MM-DD HH:MM:SS.ffffff``.
 
 Hour and day buckets are computed from epoch microseconds, so they are UTC
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # Accepted device time: 4-digit year, 1-2 digit month/day/hour/minute/second,
 # 1-6 fraction digits.
 STATUS_TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\.([0-9]{1,6})$"
-# The reference format exactly: every field zero-padded, six fraction digits.
+# The feed's standard format exactly: every field zero-padded, six fraction digits.
 STANDARD_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}$"
 
 MICROS_PER_SECOND = 1_000_000
