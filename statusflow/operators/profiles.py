@@ -14,7 +14,7 @@ from statusflow.functions import payload as P
 from statusflow.functions.plan_fence import fence
 from statusflow.functions.times import MICROS_PER_HOUR, floor_to, is_standard_time_text
 from statusflow.operators.fleet import KNOWN_STATUSES
-from statusflow.operators.validation import distinct_seq, parse_status_events, with_validation
+from statusflow.operators.validation import distinct_seq, with_validation
 
 INT64_MIN = -(2**63)
 INT64_MAX = 2**63 - 1
@@ -150,15 +150,24 @@ def republished_payloads(messages: DataFrame) -> DataFrame:
     )
 
 
-def dead_letter_summary(dead_letters: DataFrame, marker: str = "bad") -> DataFrame:
-    """Dead letters by why they are there: validation reason, marker, or valid."""
+def dead_letter_categories(dead_letters: DataFrame, marker: str = "bad") -> DataFrame:
+    """One row per distinct dead letter with ``seq, message_id, publish_time,
+    payload, category``: the validation reason, ``marker`` for valid messages
+    carrying the marker, else ``valid`` (records of failed load batches).
+
+    Validation and the marker test are one projection, so the payload is
+    parsed once and no join is needed.
+    """
     d = distinct_seq(dead_letters.select("seq", "message_id", "publish_time", "payload"))
-    parsed = parse_status_events(d, dedupe=False).select("seq", "reason")
-    flagged = fence(d.withColumn("marked", P.has_marker("payload", marker)), ["marked"])
-    j = flagged.join(parsed, "seq")
+    v = with_validation(d).withColumn("marked", P.has_marker("payload", marker))
     category = F.coalesce(F.col("reason"), F.when(F.col("marked"), "marker").otherwise("valid"))
+    return v.select("seq", "message_id", "publish_time", "payload", category.alias("category"))
+
+
+def dead_letter_summary(dead_letters: DataFrame, marker: str = "bad") -> DataFrame:
+    """Dead letters by why they are there: validation reason, marker, or valid."""
     payload_key = F.coalesce(F.hex("payload"), F.lit("null"))
-    return j.groupBy(category.alias("category")).agg(
+    return dead_letter_categories(dead_letters, marker).groupBy("category").agg(
         F.count("*").alias("messages"),
         F.countDistinct(F.xxhash64("payload"), payload_key).alias("payloads"),
         F.min("publish_time").alias("first_published"),
@@ -166,6 +175,37 @@ def dead_letter_summary(dead_letters: DataFrame, marker: str = "bad") -> DataFra
     )
 
 
+def dead_letter_age_report(dead_letters: DataFrame, as_of=None, marker: str = "bad", accuracy: int = 10_000) -> DataFrame:
+    """How long dead letters have waited, per category, as of a moment.
+
+    ``as_of`` is a timestamp literal or column; by default the latest publish
+    time in the topic, so reruns over the same data agree.  Columns
+    ``category, messages, as_of, min_age_us, p50_age_us, p90_age_us,
+    max_age_us, older_than_day``.  Quantiles are approximate (relative rank
+    error ``1 / accuracy``) so each category aggregates in bounded memory.
+    """
+    cats = dead_letter_categories(dead_letters, marker).select("publish_time", "category")
+    if as_of is None:
+        # Repeated rows do not change the maximum, so it reads one column of
+        # the raw topic instead of the de-duplicated rows.
+        moment = dead_letters.agg(F.max("publish_time").alias("as_of"))
+    else:
+        moment = dead_letters.sparkSession.range(1).select(F.lit(as_of).cast("timestamp").alias("as_of"))
+    aged = cats.crossJoin(F.broadcast(moment)).withColumn(
+        "age_us", F.unix_micros("as_of") - F.unix_micros("publish_time")
+    )
+    day_us = 24 * MICROS_PER_HOUR
+    return aged.groupBy("category").agg(
+        F.count("*").alias("messages"),
+        F.first("as_of").alias("as_of"),
+        F.min("age_us").alias("min_age_us"),
+        F.percentile_approx("age_us", 0.5, accuracy).alias("p50_age_us"),
+        F.percentile_approx("age_us", 0.9, accuracy).alias("p90_age_us"),
+        F.max("age_us").alias("max_age_us"),
+        F.count_if(F.col("age_us") > F.lit(day_us)).alias("older_than_day"),
+    )
+
+
 def hourly_message_volume(messages: DataFrame, marker: str = "bad") -> DataFrame:
     """Deliveries, distinct messages, valid, rejected and marked per publish hour."""
     v = distinct_seq(

@@ -71,3 +71,34 @@ def state_feed_coverage(state: DataFrame, events: DataFrame) -> DataFrame:
             F.lit(False),
         ).alias("state_newer"),
     )
+
+
+def seed_drift(state: DataFrame, events: DataFrame) -> DataFrame:
+    """How far each seeded taxi's saved state is from its first report in the feed.
+
+    ``events`` are valid events (``seq, taxi_id, taxi_status, status_time``).
+    One row per taxi that has both a usable saved state and a report:
+    ``taxi_id, saved_status, saved_since, first_seq, first_status,
+    first_time, same_status, drift_us, first_is_stale``.  ``drift_us`` is the
+    first report's device time minus the saved time; the first report is
+    stale on arrival when it is not strictly newer than the saved time.
+
+    The first report per taxi is a ``min_by`` over seq, which combines
+    map-side, so a hot taxi reaches the shuffle as one row per partition.
+    """
+    first = events.groupBy("taxi_id").agg(
+        F.min_by(F.struct("seq", "taxi_status", "status_time"), F.col("seq")).alias("f")
+    )
+    seeds = seed_rows(state).select("taxi_id", F.col("status").alias("saved_status"), F.col("since").alias("saved_since"))
+    j = seeds.join(first, "taxi_id")
+    return j.select(
+        "taxi_id",
+        "saved_status",
+        "saved_since",
+        F.col("f.seq").alias("first_seq"),
+        F.col("f.taxi_status").alias("first_status"),
+        F.col("f.status_time").alias("first_time"),
+        (F.col("f.taxi_status") == F.col("saved_status")).alias("same_status"),
+        (F.unix_micros("f.status_time") - F.unix_micros("saved_since")).alias("drift_us"),
+        (F.col("f.status_time") <= F.col("saved_since")).alias("first_is_stale"),
+    )

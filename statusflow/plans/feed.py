@@ -92,6 +92,18 @@ def dead_letter_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     return PR.dead_letter_summary(read_dead_letters(spark, table_dir))
 
 
+def dead_letter_age_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Waiting time of dead letters per category, as of the topic's latest publish time."""
+    configure(spark)
+    return PR.dead_letter_age_report(read_dead_letters(spark, table_dir))
+
+
+def seed_drift_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Saved state against each seeded taxi's first report, to judge restart quality."""
+    events = V.valid_events(_messages(spark, table_dir), columns=["taxi_id", "taxi_status", "status_time"])
+    return SS.seed_drift(read_taxi_state(spark, table_dir), events)
+
+
 def taxi_logs_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     configure(spark)
     return PR.taxi_logs_profile(read_taxi_logs(spark, table_dir))
