@@ -201,6 +201,43 @@ def transition_matrix(transitions: DataFrame) -> DataFrame:
     return pairs.withColumn("share", F.col("changes") / F.sum("changes").over(w))
 
 
+def rule_divergence(coded: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """Events the two staleness rules treat differently.
+
+    ``coded`` is the fold where a newer same-status report keeps the stored
+    time, ``refreshed`` the fold where it moves it.  Under the refresh rule
+    the stored time is the running maximum of report times, never earlier
+    than under the coded rule, so every report stale under the coded rule is
+    stale under both; the divergence is reports that change or confirm the
+    state under the coded rule but are stale under refresh, and the states
+    that follow from them.  Columns ``taxi_id, seq, publish_time,
+    event_status, event_time, coded_outcome, refresh_outcome, coded_status,
+    refresh_status``.
+
+    The join key is ``(taxi_id, seq)``, so a hot taxi's events hash over
+    every partition instead of landing in one.
+    """
+    r = refreshed.select(
+        "taxi_id", "seq", F.col("outcome").alias("refresh_outcome"), F.col("status").alias("refresh_status")
+    )
+    c = coded.select(
+        "taxi_id",
+        "seq",
+        "publish_time",
+        "event_status",
+        "event_time",
+        F.col("outcome").alias("coded_outcome"),
+        F.col("status").alias("coded_status"),
+    )
+    differs = (F.col("coded_outcome") != F.col("refresh_outcome")) | ~F.col("coded_status").eqNullSafe(
+        F.col("refresh_status")
+    )
+    return c.join(r, ["taxi_id", "seq"]).where(differs).select(
+        "taxi_id", "seq", "publish_time", "event_status", "event_time",
+        "coded_outcome", "refresh_outcome", "coded_status", "refresh_status",
+    )
+
+
 def stale_events(tracked: DataFrame) -> DataFrame:
     """Reports that lost to the stored time, with how late they were (micros)."""
     return tracked.where(F.col("outcome") == "stale").select(

@@ -105,6 +105,13 @@ def status_disagreement(spark: SparkSession, table_dir: str) -> DataFrame:
     return j.where(differs)
 
 
+def staleness_rule_divergence(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Events whose outcome or resulting status differs between the coded and
+    the refresh staleness rule; the payloads are parsed once for both folds."""
+    ev = _events(spark, table_dir, dedupe=False, reuse=True)
+    return FL.rule_divergence(fold(ev), fold(ev, refresh=True))
+
+
 def status_transitions(spark: SparkSession, table_dir: str) -> DataFrame:
     return FL.status_transitions(tracked(spark, table_dir))
 

@@ -9,7 +9,7 @@ from statusflow.operators import profiles as PR
 from statusflow.operators import saved_state as SS
 from statusflow.operators import validation as V
 from statusflow.sources import read_dead_letters, read_messages, read_taxi_state
-from tests.helpers import validate_reference
+from tests.helpers import fold_reference, validate_reference
 
 
 def _micros(ts):
@@ -81,3 +81,29 @@ def test_seed_drift(spark, request, which):
         for r in SS.seed_drift(read_taxi_state(spark, table_dir), events).collect()
     }
     assert want and got == want
+
+
+@pytest.mark.parametrize("which", ["odd", "sf001"])
+def test_staleness_rule_divergence(spark, request, which):
+    from statusflow.plans import status
+
+    table_dir = request.getfixturevalue(which)
+    events = V.valid_events(read_messages(spark, table_dir), dedupe=False)
+    rows = [
+        (r.taxi_id, r.seq, r.taxi_status, _micros(r.status_time))
+        for r in events.select("taxi_id", "seq", "taxi_status", "status_time").collect()
+    ]
+    coded = fold_reference(rows)
+    refreshed = fold_reference(rows, refresh=True)
+    want = {
+        seq: (c[0], refreshed[seq][0], c[2], refreshed[seq][2])
+        for seq, c in coded.items()
+        if c[0] != refreshed[seq][0] or c[2] != refreshed[seq][2]
+    }
+    got = {
+        r.seq: (r.coded_outcome, r.refresh_outcome, r.coded_status, r.refresh_status)
+        for r in status.staleness_rule_divergence(spark, table_dir).collect()
+    }
+    assert got == want
+    # A report stale under the coded rule is stale under the refresh rule too.
+    assert not any(c == "stale" and r != "stale" for c, r, _, _ in got.values())
