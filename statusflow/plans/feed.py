@@ -194,3 +194,27 @@ SELECT status, count(*) AS rows, count(DISTINCT id) AS taxis,
        coalesce(status IN ('busy', 'available', 'idle'), false) AS known
 FROM taxi_logs GROUP BY status
 """
+
+VALIDATE_SAVED_STATE_SQL = r"""
+WITH p AS (
+  SELECT taxi_id, status,
+         regexp_full_match(status_time, '([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\.([0-9]{1,6})') AS ok,
+         regexp_extract(status_time, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\.([0-9]{1,6})$',
+                        ['y', 'mo', 'd', 'h', 'mi', 's', 'f']) AS g
+  FROM taxi_state
+), t AS (
+  SELECT taxi_id, status,
+         CASE WHEN ok AND TRY_CAST(g.y AS INT) >= 1 AND TRY_CAST(g.h AS INT) <= 23
+                   AND TRY_CAST(g.mi AS INT) <= 59 AND TRY_CAST(g.s AS INT) <= 59
+              THEN CAST(try_strptime(printf('%04d-%02d-%02d', TRY_CAST(g.y AS INT), TRY_CAST(g.mo AS INT), TRY_CAST(g.d AS INT)), '%Y-%m-%d') AS TIMESTAMP)
+                   + to_microseconds(((TRY_CAST(g.h AS BIGINT) * 60 + TRY_CAST(g.mi AS BIGINT)) * 60 + TRY_CAST(g.s AS BIGINT)) * 1000000
+                                     + TRY_CAST(rpad(g.f, 6, '0') AS BIGINT))
+         END AS since
+  FROM p
+)
+SELECT taxi_id, since,
+       CASE WHEN since IS NULL THEN 'bad_time'
+            WHEN status NOT IN ('busy', 'available', 'idle') THEN 'unknown_status' END AS reason,
+       since IS NOT NULL AS usable
+FROM t
+"""
