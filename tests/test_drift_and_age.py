@@ -105,5 +105,7 @@ def test_staleness_rule_divergence(spark, request, which):
         for r in status.staleness_rule_divergence(spark, table_dir).collect()
     }
     assert got == want
+    if which == "sf001":
+        assert want
     # A report stale under the coded rule is stale under the refresh rule too.
     assert not any(c == "stale" and r != "stale" for c, r, _, _ in got.values())
