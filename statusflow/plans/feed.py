@@ -195,6 +195,114 @@ SELECT status, count(*) AS rows, count(DISTINCT id) AS taxis,
 FROM taxi_logs GROUP BY status
 """
 
+# Payload validation as SQL: one row per distinct seq with the typed fields or
+# the first failure.  A repeated field keeps its last value (json_each lists
+# repeats in order).  DuckDB's JSON check also accepts a few non-strict forms
+# the query rejects (trailing commas, NaN, Infinity), so this statement only
+# stands for inputs without them, such as the feed tables here.
+PARSE_STATUS_EVENTS_SQL = r"""
+WITH m AS (SELECT DISTINCT seq, message_id, publish_time, payload FROM status_messages),
+d AS (SELECT *, try(decode(payload)) AS txt FROM m),
+b AS (SELECT *, CASE WHEN starts_with(txt, chr(65279)) THEN substr(txt, 2) ELSE txt END AS body FROM d),
+j AS (SELECT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS js FROM b),
+o AS (SELECT seq, js FROM j WHERE json_type(js) = 'OBJECT'),
+f AS (
+  SELECT o.seq,
+         max_by(e.value, e.id) FILTER (WHERE e.key = 'taxi_id') AS f_id,
+         max_by(e.type, e.id) FILTER (WHERE e.key = 'taxi_id') AS t_id,
+         max_by(e.value, e.id) FILTER (WHERE e.key = 'taxi_status') AS f_status,
+         max_by(e.type, e.id) FILTER (WHERE e.key = 'taxi_status') AS t_status,
+         max_by(e.value, e.id) FILTER (WHERE e.key = 'status_time') AS f_time,
+         max_by(e.type, e.id) FILTER (WHERE e.key = 'status_time') AS t_time
+  FROM o, json_each(o.js) AS e
+  GROUP BY o.seq
+),
+c AS (
+  SELECT j.seq, j.message_id, j.publish_time, j.txt, j.js, f.t_id, f.t_status, f.t_time,
+         CASE
+           WHEN f.t_id = 'BOOLEAN' THEN CASE WHEN CAST(f.f_id AS VARCHAR) = 'true' THEN 1 ELSE 0 END
+           WHEN f.t_id IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(CAST(f.f_id AS VARCHAR) AS BIGINT)
+           WHEN f.t_id = 'DOUBLE' AND NOT regexp_full_match(CAST(f.f_id AS VARCHAR), '-?[0-9]+')
+                AND trunc(TRY_CAST(CAST(f.f_id AS VARCHAR) AS DOUBLE)) >= -9223372036854775808.0
+                AND trunc(TRY_CAST(CAST(f.f_id AS VARCHAR) AS DOUBLE)) < 9223372036854775808.0
+             THEN CAST(trunc(TRY_CAST(CAST(f.f_id AS VARCHAR) AS DOUBLE)) AS BIGINT)
+           WHEN f.t_id = 'VARCHAR' AND regexp_full_match(json_extract_string(f.f_id, '$'), '[ \t\n\r\f\v]*[+-]?[0-9]+[ \t\n\r\f\v]*')
+             THEN TRY_CAST(trim(json_extract_string(f.f_id, '$'), E' \t\n\r\f\v') AS BIGINT)
+         END AS id_value,
+         CASE
+           WHEN f.t_status = 'VARCHAR' THEN json_extract_string(f.f_status, '$')
+           WHEN f.t_status = 'DOUBLE' THEN CAST(TRY_CAST(CAST(f.f_status AS VARCHAR) AS DOUBLE) AS VARCHAR)
+           ELSE CAST(f.f_status AS VARCHAR)
+         END AS status_value,
+         CASE WHEN f.t_time = 'VARCHAR' THEN json_extract_string(f.f_time, '$') END AS time_text
+  FROM j LEFT JOIN f ON j.seq = f.seq
+),
+p AS (
+  SELECT *,
+         regexp_full_match(time_text, '([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\.([0-9]{1,6})') AS time_ok,
+         regexp_extract(time_text, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\.([0-9]{1,6})$',
+                        ['y', 'mo', 'd', 'h', 'mi', 's', 'fr']) AS g
+  FROM c
+),
+t AS (
+  SELECT *,
+         CASE WHEN time_ok AND TRY_CAST(g.y AS INT) >= 1 AND TRY_CAST(g.h AS INT) <= 23
+                   AND TRY_CAST(g.mi AS INT) <= 59 AND TRY_CAST(g.s AS INT) <= 59
+              THEN CAST(try_strptime(printf('%04d-%02d-%02d', TRY_CAST(g.y AS INT), TRY_CAST(g.mo AS INT), TRY_CAST(g.d AS INT)), '%Y-%m-%d') AS TIMESTAMP)
+                   + to_microseconds(((TRY_CAST(g.h AS BIGINT) * 60 + TRY_CAST(g.mi AS BIGINT)) * 60 + TRY_CAST(g.s AS BIGINT)) * 1000000
+                                     + TRY_CAST(rpad(g.fr, 6, '0') AS BIGINT))
+         END AS time_value
+  FROM p
+),
+r AS (
+  SELECT *,
+         CASE
+           WHEN txt IS NULL THEN 'undecodable'
+           WHEN js IS NULL THEN 'malformed_json'
+           WHEN json_type(js) <> 'OBJECT' OR coalesce(t_id, 'NULL') = 'NULL' OR coalesce(t_status, 'NULL') = 'NULL'
+                OR coalesce(t_time, 'NULL') = 'NULL' THEN 'missing_field'
+           WHEN id_value IS NULL OR t_status IN ('ARRAY', 'OBJECT') OR t_time <> 'VARCHAR' THEN 'bad_type'
+           WHEN time_value IS NULL THEN 'bad_time'
+         END AS reason
+  FROM t
+)
+SELECT seq, message_id, publish_time,
+       CASE WHEN reason IS NULL THEN id_value END AS taxi_id,
+       CASE WHEN reason IS NULL THEN status_value END AS taxi_status,
+       CASE WHEN reason IS NULL THEN time_value END AS status_time,
+       reason
+FROM r
+"""
+
+REJECT_REASON_COUNTS_SQL = f"""
+WITH events AS ({PARSE_STATUS_EVENTS_SQL})
+SELECT reason, count(*) AS messages FROM events WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+TOP_TAXIS_BY_MESSAGES_SQL = f"""
+WITH events AS ({PARSE_STATUS_EVENTS_SQL}),
+c AS (SELECT taxi_id, count(*) AS messages FROM events WHERE reason IS NULL GROUP BY taxi_id)
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, taxi_id) AS BIGINT) AS rank, taxi_id, messages
+FROM c ORDER BY messages DESC, taxi_id LIMIT 10
+"""
+
+LATE_REPORT_SHARE_HOURLY_SQL = f"""
+WITH events AS ({PARSE_STATUS_EVENTS_SQL}),
+h AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, publish_time) AS hour_start, count(*) AS reports,
+         count(*) FILTER (WHERE epoch_us(publish_time) - epoch_us(status_time) > 300000000) AS late
+  FROM events WHERE reason IS NULL GROUP BY 1
+)
+SELECT hour_start, reports, late, late / reports AS late_share FROM h
+"""
+
+FUTURE_DATED_EVENTS_SQL = f"""
+WITH events AS ({PARSE_STATUS_EVENTS_SQL})
+SELECT seq, taxi_id, publish_time, status_time, epoch_us(status_time) - epoch_us(publish_time) AS lead_us
+FROM events
+WHERE reason IS NULL AND epoch_us(status_time) - epoch_us(publish_time) > 60000000
+"""
+
 VALIDATE_SAVED_STATE_SQL = r"""
 WITH p AS (
   SELECT taxi_id, status,
