@@ -14,6 +14,7 @@ from statusflow.operators import sessions as SE
 from statusflow.operators.selection import lower_median_per_key
 from statusflow.operators import validation as V
 from statusflow.operators.tracking import track_status as fold
+from statusflow.plans.feed import PARSE_STATUS_EVENTS_SQL
 from statusflow.session import configure
 from statusflow.sources import read_messages, read_taxi_state
 
@@ -262,3 +263,27 @@ def status_dwell_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
 def fleet_utilisation_hourly(spark: SparkSession, table_dir: str) -> DataFrame:
     """Share of tracked taxis busy, available and idle at every hour end."""
     return FL.fleet_utilisation_hourly(FL.hourly_status_snapshot(tracked(spark, table_dir, reuse=True)))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the
+# last-reported views above; the tests compare them.
+
+LAST_REPORTED_STATUS_SQL = f"""
+WITH events AS ({PARSE_STATUS_EVENTS_SQL}),
+ranked AS (
+  SELECT taxi_id, taxi_status AS status, status_time, seq,
+         row_number() OVER (PARTITION BY taxi_id ORDER BY seq DESC) AS k
+  FROM events WHERE reason IS NULL
+)
+SELECT taxi_id, status, status_time, seq FROM ranked WHERE k = 1
+"""
+
+LAST_REPORTED_STATUS_BY_TIME_SQL = f"""
+WITH events AS ({PARSE_STATUS_EVENTS_SQL}),
+ranked AS (
+  SELECT taxi_id, taxi_status AS status, status_time, seq,
+         row_number() OVER (PARTITION BY taxi_id ORDER BY status_time DESC, seq ASC) AS k
+  FROM events WHERE reason IS NULL
+)
+SELECT taxi_id, status, status_time, seq FROM ranked WHERE k = 1
+"""
