@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import configure
-from . import byte_bpe, language, packing, pii, quality, simhash
+from . import byte_bpe, language, packing, pii, quality, simhash, token_counts, url_filter, vector_search
+
+URL_RULES = (
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
+UNWANTED_SITES = ("adult-x", "ads-track", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 
 
 def _table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
@@ -56,3 +64,19 @@ def personal_data(spark: SparkSession, table_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packing.pack_documents(_table(spark, table_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def token_counts_per_document(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Tokens and bytes of every document."""
+    return token_counts.count_tokens(_table(spark, table_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def url_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return url_filter.judge_urls(_table(spark, table_dir, "pages"), URL_RULES, UNWANTED_SITES)
+
+
+def nearest_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 20 highest inner products, over components in steps of 1/64, for every 20th vector id."""
+    rows = _table(spark, table_dir, "embeddings").select("vec_id", vector_search.quantize(F.col("embedding"), 64).alias("vector"))
+    return vector_search.top_matches(rows.filter("vec_id % 20 = 0"), rows)
