@@ -173,9 +173,9 @@ def predict(texts: list[bytes | None], languages: list[str], weights: Weights) -
 
 def _labelled(batch: pa.RecordBatch, model: tuple[list[str], Weights]) -> tuple[list[str], np.ndarray]:
     text = batch.column("text")
-    letters = pc.match_substring_regex(text, r"\pL")
-    texts = pc.if_else(letters, text, None).cast(pa.large_binary()).to_pylist()
-    return predict(texts, *model)
+    letters = pc.match_substring_regex(text, r"\pL").to_pylist()
+    texts = text.cast(pa.large_binary()).to_pylist()
+    return predict([t if lettered else None for t, lettered in zip(texts, letters)], *model)
 
 
 def predict_languages(docs: DataFrame, model: tuple[list[str], Weights]) -> DataFrame:

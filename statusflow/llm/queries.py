@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import configure
-from . import byte_bpe, language, packing, pii, quality, simhash, token_counts, url_filter, vector_search
+from . import byte_bpe, html_text, language, packing, pii, quality, simhash, token_counts, url_filter, vector_search
 
 URL_RULES = (
     url_filter.Rule("block", "net", "/"),
@@ -80,3 +80,9 @@ def nearest_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
     """The 20 highest inner products, over components in steps of 1/64, for every 20th vector id."""
     rows = _table(spark, table_dir, "embeddings").select("vec_id", vector_search.quantize(F.col("embedding"), 64).alias("vector"))
     return vector_search.top_matches(rows.filter("vec_id % 20 = 0"), rows)
+
+
+def page_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = _table(spark, table_dir, "pages")
+    return html_text.extract_texts(pages, html_text.fit(pages))
