@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,19 @@ def build_tokenizer(vocabulary: list[bytes], split_pattern: str = SPLIT_PATTERN)
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def _segment_memo(tokenizer_json: str, with_offsets: bool) -> SegmentMemo:
+    """Ids of segments as bytes, or arrays of ids and offsets; stays in the worker process for its later tasks."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+
+    def encode(segment: str) -> bytes | tuple[np.ndarray, np.ndarray]:
+        found = tokenizer.encode(segment)
+        ids = np.array(found.ids, "<u4")
+        return (ids, np.array([o[0] for o in found.offsets], "<u4")) if with_offsets else ids.tobytes()
+
+    return SegmentMemo(encode)
+
+
 def encode_texts(docs: DataFrame, rank_file: str, with_offsets: bool = False) -> DataFrame:
     """``doc_id``, ``ids`` (binary: little-endian unsigned 32-bit integers) and,
     if asked for, ``offsets`` (the same form: the code point each id starts in)."""
@@ -79,24 +93,16 @@ def encode_texts(docs: DataFrame, rank_file: str, with_offsets: bool = False) ->
     fields = ["ids", "offsets"][: 1 + with_offsets]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-
-        def encode(segments: list[str]) -> list:
-            if not with_offsets:
-                return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(segments)]
-            return [(np.array(e.ids, "<u4"), np.array([o[0] for o in e.offsets], "<u4")) for e in tokenizer.encode_batch(segments)]
-
-        memo = SegmentMemo(encode)
+        memo = _segment_memo(shared.value, with_offsets)
         for part in slices(batches):
             texts = [SEGMENT.findall(t or "") for t in part.column("text").to_pylist()]
-            values = memo.values(s for text in texts for s in text)
             if not with_offsets:
-                columns = [[b"".join([values[s] for s in text]) for text in texts]]
+                columns = [[b"".join(map(memo.__getitem__, text)) for text in texts]]
             else:
-                columns = [[b"".join([values[s][0].tobytes() for s in text]) for text in texts], []]
+                columns = [[b"".join([memo[s][0].tobytes() for s in text]) for text in texts], []]
                 for text in texts:
                     starts = np.cumsum([0, *map(len, text)])
-                    columns[1].append(b"".join([(values[s][1] + at).astype("<u4").tobytes() for s, at in zip(text, starts)]))
+                    columns[1].append(b"".join([(memo[s][1] + at).astype("<u4").tobytes() for s, at in zip(text, starts)]))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *[pa.array(c, pa.binary()) for c in columns]], ["doc_id", *fields])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -14,8 +14,10 @@ holds a bounded number of open windows.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from ..session import configure
+from .byte_bpe import byte_characters
 from .common import slices
 from .segments import SegmentMemo
 
@@ -31,6 +34,9 @@ LENGTH = 4_096
 END_ID = 2
 MAX_OPEN = 1_024
 
+# Latin letters, perhaps with marks after them: always one pre-token each.
+PLAIN_WORD = re.compile("([A-Za-z\\u00c0-\\u00d6\\u00d8-\\u00f6\\u00f8-\\u012f\\u0131-\\u024f]+)([.,;:!?]*)")
+
 #: doc_id, start, ids as bytes, tokens of the document
 Piece = tuple[object, int, bytes, int]
 
@@ -127,12 +133,37 @@ class Packer:
         return closed
 
 
+@lru_cache(maxsize=1)
+def _word_memo(tokenizer_json: str) -> SegmentMemo:
+    """Ids of words as bytes; stays in the worker process for its later tasks.
+
+    The library's model encodes the parts of plain words directly; all other
+    words go through the whole tokenizer.
+    """
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    model, characters = tokenizer.model, byte_characters()
+    packed = lambda ids: np.array(ids, "<u4").tobytes()
+
+    @lru_cache(maxsize=100_000)
+    def part(text: str) -> bytes:
+        return packed([t.id for t in model.tokenize("".join([characters[b] for b in text.encode()]))])
+
+    def encode(word: bytes) -> bytes:
+        text = word.decode()
+        if plain := PLAIN_WORD.fullmatch(text):
+            return part(plain[1].lower()) + (part(plain[2]) if plain[2] else b"")
+        return packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    return SegmentMemo(encode)
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
     """One row per piece: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``.
 
     ``start`` counts the document's ids before the piece, ``offset`` the
     sequence's.  Ids are those of the tokenizer file, without special tokens,
-    and ``end_id``.  The tokenizer must ignore white space.
+    and ``end_id``.  The tokenizer must ignore white space and case, and split
+    words into letters and marks.
     """
     spark = configure(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -141,13 +172,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, e
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        memo = SegmentMemo(
-            lambda words: [
-                np.array(e.ids, "<u4").tobytes()
-                for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            ]
-        )
+        memo = _word_memo(shared.value)
         packer, end = Packer(length), np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 32
         doc_type = None
@@ -169,9 +194,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, e
             doc_type = part.schema.field("doc_id").type
             # bytes split at ASCII white space only
             texts = [(t or b"").split() for t in part.column("text").cast(pa.large_binary()).to_pylist()]
-            values = memo.values(w for text in texts for w in text)
             for doc, text in zip(part.column("doc_id").to_pylist(), texts):
-                packer.add(doc, b"".join([values[w] for w in text]) + end)
+                packer.add(doc, b"".join(map(memo.__getitem__, text)) + end)
             yield rows(packer.take())
         packer.finish()
         if packer.closed:

@@ -2,37 +2,32 @@
 
 Tokenizers never join characters across certain white space, so a text's ids
 are the ids of its segments in a row.  Natural text repeats most segments, and
-each distinct one is encoded once per batch or taken from a bounded memo.
+a bounded memo encodes each one when it is first seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 600_000
 MEMO_LENGTH = 64
 
 
-class SegmentMemo:
-    """Values of segments, computed in bulk by ``encode`` when first seen.
+class SegmentMemo(dict):
+    """Values of segments, computed by ``encode`` when first looked up.
 
-    Keeps at most ``MEMO_ENTRIES`` short segments and starts anew when full;
-    what it holds never changes a result.
+    Keeps at most ``MEMO_ENTRIES`` segments of at most ``MEMO_LENGTH`` and
+    starts anew when full; what it holds never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list], list]):
+    def __init__(self, encode: Callable):
+        super().__init__()
         self.encode = encode
-        self.known: dict = {}
-
-    def values(self, segments: Iterable) -> dict:
-        """A dictionary with the value of every given segment."""
-        wanted = set(segments)
-        if len(self.known) > MEMO_ENTRIES:
-            self.known = {}
-        missing = [s for s in wanted if s not in self.known]
-        fresh = dict(zip(missing, self.encode(missing))) if missing else {}
-        if all(len(s) <= MEMO_LENGTH for s in fresh):
-            self.known.update(fresh)
-            return self.known
-        self.known.update((s, v) for s, v in fresh.items() if len(s) <= MEMO_LENGTH)
-        return {s: fresh[s] if s in fresh else self.known[s] for s in wanted}
+
+    def __missing__(self, segment):
+        value = self.encode(segment)
+        if len(segment) <= MEMO_LENGTH:
+            if len(self) >= MEMO_ENTRIES:
+                self.clear()
+            self[segment] = value
+        return value
