@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statusflow.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_to, utc_date, utc_literal
-from statusflow.operators.ordering import dense_position, running_sum
+from statusflow.operators.ordering import running_sum
 
 KNOWN_STATUSES = ("busy", "available", "idle")
 
@@ -389,16 +389,10 @@ def metrics_panes(tracked: DataFrame, seconds: int = 60, max_events: int = 5000,
         keep=["_bucket", "_run"],
     )
     panes = d.groupBy("_bucket", "_run").agg(*[F.sum(s).alias(s) for s in statuses], F.count("*").alias("events"))
-    panes = panes.withColumn("_day", utc_date("_bucket")).checkpoint(eager=True)
-    out = running_sum(panes, ["_bucket", "_run"], [*statuses, "events"], "_day")
-    numbered = dense_position(
-        out.withColumn(
-            "_key", F.floor(F.unix_micros("_bucket") / F.lit(bucket_us)).cast("long") * F.lit(1 << 20) + F.col("_run") % F.lit(1 << 20)
-        ),
-        "_key",
-    )
-    return numbered.select(
-        (F.col("position") + 1).alias("pane"),
+    panes = panes.withColumns({"_day": utc_date("_bucket"), "pane": F.lit(1)}).checkpoint(eager=True)
+    out = running_sum(panes, ["_bucket", "_run"], [*statuses, "events", "pane"], "_day")
+    return out.select(
+        "pane",
         F.timestamp_micros(F.unix_micros("_bucket") + F.lit(bucket_us)).alias("pane_end"),
         "events",
         *statuses,

@@ -40,7 +40,7 @@ def taxi_id_type_profile(messages: DataFrame) -> DataFrame:
     raw = F.from_json(F.regexp_replace("_pf_text", "^" + P.BYTE_ORDER_MARK, ""), "taxi_id STRING").getField("taxi_id")
     t = P.variant_type(F.col("_pf_f_id"))
     integer_text = raw.rlike(r"^-?[0-9]+$")
-    in_range = raw.cast("decimal(38,0)").between(INT64_MIN, INT64_MAX)
+    in_range = raw.try_cast("decimal(38,0)").between(INT64_MIN, INT64_MAX)
     as_text = F.try_variant_get(F.col("_pf_f_id"), "$", "string")
     numeric_string = as_text.rlike(r"^\s*[+-]?[0-9]+\s*$") & F.regexp_extract(as_text, r"^\s*([+-]?[0-9]+)\s*$", 1).try_cast("bigint").isNotNull()
     id_type = (

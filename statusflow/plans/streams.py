@@ -65,10 +65,11 @@ def tail_after(df: DataFrame, seconds_before_end: int, time_col: str = "publish_
 
     A group is open when its window ends after the final watermark (the last
     publish time minus the delay), so all its rows are later than the
-    watermark minus one window length.
+    watermark minus one window length.  Watermarks are whole milliseconds,
+    rounded down, and so is the cutoff, less one.
     """
     end = df.agg(F.max(time_col).alias("_end"))
-    cutoff = F.timestamp_micros(F.unix_micros("_end") - F.lit(seconds_before_end * 1_000_000))
+    cutoff = F.timestamp_millis(F.unix_millis("_end") - F.lit(seconds_before_end * 1_000 + 1))
     return df.crossJoin(F.broadcast(end)).where(F.col(time_col) >= cutoff).drop("_end")
 
 

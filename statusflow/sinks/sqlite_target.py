@@ -15,8 +15,8 @@ RAW_TABLE_DDL = (
     '"{column}" TEXT NOT NULL CHECK (typeof("{column}") = \'text\'))'
 )
 LEDGER_DDL = (
-    'CREATE TABLE IF NOT EXISTS "{ledger}" (batch_no INTEGER PRIMARY KEY, first_seq INTEGER, '
-    "last_seq INTEGER, records INTEGER, outcome TEXT)"
+    'CREATE TABLE IF NOT EXISTS "{ledger}" (batch_no INTEGER, first_seq INTEGER, last_seq INTEGER, '
+    "records INTEGER, outcome TEXT, PRIMARY KEY (batch_no, first_seq))"
 )
 DEAD_LETTER_DDL = 'CREATE TABLE IF NOT EXISTS "{table}" (seq INTEGER, batch_no INTEGER, payload BLOB, error TEXT)'
 

@@ -24,8 +24,15 @@ SESSION_GAP_SECONDS = 1800
 SESSION_DELAY_SECONDS = 1800
 
 
-def without_replays(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Drop replayed deliveries (rows repeating a seq) within the watermark delay."""
+def without_replays(stream: DataFrame, delay: str | None = None) -> DataFrame:
+    """Drop replayed deliveries (rows repeating a seq).
+
+    Without a ``delay`` no other row is dropped, however late: the state store
+    remembers every seq, so long feeds want a disk-based one (RocksDB).  With a
+    ``delay``, for windowed jobs, rows later than the watermark are dropped.
+    """
+    if delay is None:
+        return stream.dropDuplicates(["seq"])
     return stream.withWatermark("publish_time", delay).dropDuplicates(["seq", "publish_time"])
 
 
@@ -168,20 +175,21 @@ def start_reporting_sessions(
     stream: DataFrame,
     out_dir: str,
     checkpoint: str,
-    gap: str = f"{SESSION_GAP_SECONDS} seconds",
+    gap_seconds: int = SESSION_GAP_SECONDS,
     delay: str = f"{SESSION_DELAY_SECONDS} seconds",
     available_now: bool = True,
 ):
     """Activity sessions per taxi (``session_window``), each emitted once it
     closes; events counts distinct message ids (a redelivery shares its
-    original's publish time and is dropped as a duplicate)."""
+    original's publish time and is dropped as a duplicate).  Reports a whole gap
+    apart start a new session, so the window's gap is a microsecond shorter."""
     events = V.valid_events(stream.withWatermark("publish_time", delay), dedupe=False)
     unique = events.dropDuplicates(["message_id", "publish_time"])
-    sessions = unique.groupBy("taxi_id", F.session_window("publish_time", gap).alias("s")).agg(F.count("*").alias("events"))
+    sessions = unique.groupBy("taxi_id", F.session_window("publish_time", f"{gap_seconds * 1_000_000 - 1} microseconds").alias("s")).agg(F.count("*").alias("events"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch_output(
-            batch.select("taxi_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "events"),
+            batch.select("taxi_id", F.col("s.start").alias("session_start"), (F.col("s.end") + F.expr("interval 1 microsecond")).alias("session_end"), "events"),
             out_dir,
             batch_id,
         )
