@@ -2,8 +2,9 @@
 
 Regular expressions propose spans, validators confirm them (Luhn for card
 numbers, mod-97 for IBANs, number ranges for addresses), and words shortly
-before a span (after the previous span of its kind) raise its score.  Spans of the base kinds are kept whenever
-their validator passes; the other kinds are kept from ``MIN_SCORE`` upwards.
+before a span (after the previous span of its kind) raise its score.  Spans of
+the base kinds are kept whenever their validator passes; the other kinds are
+kept from ``MIN_SCORE`` upwards.
 
 Patterns use possessive repeats and anchored starts, so that a text of any
 length is read once per kind.  A null text counts as empty.
@@ -71,7 +72,7 @@ KINDS = (
     Kind(
         "ip",
         "(?<![0-9])[0-9]++(?:\\.[0-9]++){3}+",
-        lambda m: m.rlike("^(0*+([0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(\\.|$)){4}$"),
+        lambda m: m.rlike("^(0*([0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(\\.|$)){4}$"),
         "\\bip\\b|address|host|server",
         0.8,
     ),

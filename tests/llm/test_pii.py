@@ -42,7 +42,7 @@ TEXTS = [
     "",
     "plain words only",
     "\U0001f600 mail a.b@c.example.com, a@b.c_d@e.f and x@y @z.q a@b.c.d@e.f.",
-    "hosts 1.2.3.4.5.6.7.8 and 300.1.1.1 and 001.2.3.0255 1.2.3 255.255.255.255",
+    "hosts 1.2.3.4.5.6.7.8 and 300.1.1.1 and 001.2.3.0255 1.2.3 255.255.255.255 10.0.0.1 0.0.0.0 000.00.0.256",
     "card 4111 1111 1111 1111, 4111-1111-1111-1112 4111 1111 1111 1111 5 12  4111111111111111",
     "call +1 (517) 555-5141 or +44 20 7946 0958. +12 +1 2 3 4 5 6 7 8 9 0 1 2 3 4 5 6 7 +1+2+3",
     "account DE89 3704 0044 0532 0130 00 and DE89 3704 0044 0532 0130 01, ssn 123-45-6789; code 123-45-6789",
