@@ -134,14 +134,33 @@ def taxi_id_value(field_value, field_type=None) -> Column:
     )
 
 
-def status_text(field_value, field_type=None) -> Column:
+def number_text(text, name: str, field_value) -> Column:
+    """The number in field ``name`` as the payload writes it (``7.10``, ``1e2``).
+
+    Parsed numbers lose their spelling, so it is looked up in the payload's
+    text: the last number after that field name with the parsed value.  Null if
+    there is none, as when the name itself is written with escapes.
+    """
+    written = F.regexp_extract_all(_col(text), F.lit(f'"{name}"[ \\t\\n\\r]*:[ \\t\\n\\r]*(-?[0-9][0-9.eE+-]*)'), 1)
+    value = F.try_variant_get(_col(field_value), "$", "double")
+    return F.try_element_at(F.filter(written, lambda n: n.try_cast("double") == value), F.lit(-1))
+
+
+def status_text(field_value, field_type=None, text=None) -> Column:
     """A ``taxi_status`` field as text: strings verbatim, numbers and booleans as
-    JSON text; null for arrays, objects and absent or null fields."""
+    JSON text; null for arrays, objects and absent or null fields.
+
+    With the payload's ``text``, numbers keep the spelling they have there.
+    """
     fv = _col(field_value)
     t = variant_type(fv) if field_type is None else _col(field_type)
+    as_json = F.to_json(fv)
+    if text is not None:
+        as_json = F.when(t != "BOOLEAN", number_text(text, "taxi_status", fv))
+        as_json = F.coalesce(as_json, F.to_json(fv))
     return F.when(
         is_present(fv) & ~t.startswith("ARRAY") & ~t.startswith("OBJECT"),
-        F.when(t == "STRING", F.try_variant_get(fv, "$", "string")).otherwise(F.to_json(fv)),
+        F.when(t == "STRING", F.try_variant_get(fv, "$", "string")).otherwise(as_json),
     )
 
 
@@ -192,7 +211,7 @@ def add_payload_fields(df: DataFrame, payload_col: str = "payload", prefix: str
     df = df.withColumns(
         {
             prefix + "taxi_id": taxi_id_value(c("f_id"), c("t_id")),
-            prefix + "taxi_status": status_text(c("f_status"), c("t_status")),
+            prefix + "taxi_status": status_text(c("f_status"), c("t_status"), c("text")),
             prefix + "status_time_text": string_value(c("f_time"), c("t_time")),
         }
     )

@@ -65,22 +65,23 @@ def stationary_from_matrix(m: np.ndarray, iterations: int = 10_000, tol: float =
     return pi / pi.sum()
 
 
-def hitting_times(m: np.ndarray, target: int, iterations: int = 100_000, tol: float = 1e-12) -> np.ndarray:
-    """Expected steps to reach ``target`` from each state, by value iteration;
-    NaN where the target is unreachable."""
+def hitting_times(m: np.ndarray, target: int) -> np.ndarray:
+    """Expected steps to reach ``target`` from each state.
+
+    NaN where the target is unreachable, infinite where a state from which it
+    is unreachable may come first.
+    """
     n = len(m)
-    r = _reach(m)
-    h = np.zeros(n)
-    reachable = r[:, target]
-    for _ in range(iterations):
-        nxt = 1 + m @ h
-        nxt[target] = 0
-        nxt[~reachable] = 0
-        if np.abs(nxt - h).max() < tol * max(1.0, np.abs(nxt).max()):
-            h = nxt
-            break
-        h = nxt
-    h[~reachable] = np.nan
+    before = m.copy()
+    before[target] = 0
+    r = _reach(before)
+    lost = ~r[:, target]
+    risky = (r & lost).any(axis=1) | (m.sum(axis=1) <= 0)
+    h = np.full(n, np.inf)
+    h[lost] = np.nan
+    h[target] = 0
+    sure = np.flatnonzero(~risky & (np.arange(n) != target))
+    h[sure] = np.linalg.solve(np.eye(len(sure)) - m[np.ix_(sure, sure)], np.ones(len(sure)))
     return h
 
 
@@ -97,10 +98,15 @@ def stationary_distribution(probabilities: DataFrame, statuses=KNOWN_STATUSES) -
 
 
 def expected_changes_to(probabilities: DataFrame, target: str = "busy", statuses=KNOWN_STATUSES) -> DataFrame:
-    """Expected number of changes until a taxi next enters ``target``, per status."""
+    """Expected number of changes until a taxi next enters ``target``, per status:
+    null if it never can, infinite if it may not."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        h = hitting_times(_matrix(pdf, statuses), list(statuses).index(target))
+        h = hitting_times(_matrix(pdf.dropna(), statuses), list(statuses).index(target))
         return pd.DataFrame({"status": list(statuses), "expected_changes": [None if np.isnan(x) else float(x) for x in h]})
 
-    return probabilities.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(run, _HITTING)
+    # a row without statuses, so that a feed without changes has its answer too
+    nothing = probabilities.sparkSession.range(1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in probabilities.schema.fields]
+    )
+    return probabilities.unionByName(nothing).withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(run, _HITTING)

@@ -95,11 +95,12 @@ def delta_snapshot_reconciliation(spark: SparkSession, table_dir: str) -> DataFr
 
 def status_disagreement(spark: SparkSession, table_dir: str) -> DataFrame:
     """Taxis whose tracked status differs from the last-arrived or latest-timed report."""
-    ev = _events(spark, table_dir, columns=["taxi_id", "taxi_status", "status_time"], reuse=True)
-    cur = FL.current_status(tracked(spark, table_dir)).select("taxi_id", F.col("status").alias("tracked_status"))
-    arrived = FL.last_reported_status(ev).select("taxi_id", F.col("status").alias("last_arrived_status"))
-    timed = FL.last_reported_status_by_time(ev).select("taxi_id", F.col("status").alias("latest_timed_status"))
-    j = cur.join(arrived, "taxi_id").join(timed, "taxi_id")
+    latest = F.struct("event_time", -F.col("seq"))
+    j = tracked(spark, table_dir).groupBy("taxi_id").agg(
+        F.max_by("status", "seq").alias("tracked_status"),
+        F.max_by("event_status", "seq").alias("last_arrived_status"),
+        F.max_by("event_status", latest).alias("latest_timed_status"),
+    )
     differs = ~F.col("tracked_status").eqNullSafe(F.col("last_arrived_status")) | ~F.col("tracked_status").eqNullSafe(
         F.col("latest_timed_status")
     )
@@ -166,16 +167,18 @@ def flapping_taxis(spark: SparkSession, table_dir: str, threshold: int = 3) -> D
 
 def silent_taxis(spark: SparkSession, table_dir: str, silence_seconds: int = 6 * 3600) -> DataFrame:
     """Taxis with no valid report in the last ``silence_seconds`` of the feed."""
-    ev = _events(spark, table_dir, columns=["taxi_id", "publish_time"], reuse=True)
-    last = ev.groupBy("taxi_id").agg(F.max("publish_time").alias("last_seen"))
-    end = ev.agg(F.max("publish_time").alias("end"))
-    cur = FL.current_status(tracked(spark, table_dir)).select("taxi_id", "status")
+    last = (
+        tracked(spark, table_dir)
+        .groupBy("taxi_id")
+        .agg(F.max("publish_time").alias("last_seen"), F.max_by("status", "seq").alias("status"))
+        .checkpoint()
+    )
+    end = last.agg(F.max("last_seen").alias("end"))
     gap = F.unix_micros("end") - F.unix_micros("last_seen")
     return (
         last.crossJoin(F.broadcast(end))
         .where(gap >= F.lit(silence_seconds * 1_000_000))
-        .select("taxi_id", "last_seen", gap.alias("silence_us"))
-        .join(cur, "taxi_id", "left")
+        .select("taxi_id", "last_seen", gap.alias("silence_us"), "status")
     )
 
 

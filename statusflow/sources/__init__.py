@@ -13,6 +13,8 @@ from statusflow.sources.tables import (
     read_message_stream,
     read_stream,
     table_path,
+    from_broker,
+    to_broker,
 )
 
 __all__ = [
@@ -28,4 +30,6 @@ __all__ = [
     "read_message_stream",
     "read_stream",
     "table_path",
+    "from_broker",
+    "to_broker",
 ]

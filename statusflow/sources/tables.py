@@ -10,8 +10,11 @@ cannot change column types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+MAX_FILES_PER_TRIGGER = 1_000
+
 # The envelope every job starts from.
 ENVELOPE_SCHEMA = T.StructType(
     [
@@ -127,22 +130,42 @@ def read_stream(
     return reader.option("pathGlobFilter", name).parquet(folder or ".")
 
 
+def from_broker(records: DataFrame, partitions: int = 1) -> DataFrame:
+    """Records of a broker source (``partition, offset, timestamp, value``, as
+    Spark's Kafka source names them) in the message schema.
+
+    ``seq`` numbers the offsets of a topic of ``partitions`` partitions in turn,
+    so it is unique and rises with arrival in each partition.
+    """
+    return records.select(
+        F.concat_ws("-", "partition", "offset").alias("message_id"),
+        (F.col("offset") * partitions + F.col("partition")).cast("long").alias("seq"),
+        F.col("timestamp").alias("publish_time"),
+        F.lit(None).cast("int").alias("delivery_attempt"),
+        F.col("value").alias("payload"),
+    )
+
+
+def to_broker(messages: DataFrame) -> DataFrame:
+    """Messages as a broker sink takes them: ``key`` (the message id) and the unchanged payload as ``value``."""
+    return messages.select(F.col("message_id").cast("binary").alias("key"), F.col("payload").alias("value"))
+
+
 def read_message_stream(
     spark: SparkSession,
     table_dir: str,
     name: str = "status_messages",
-    max_files_per_trigger: int | None = None,
-    rebalance: int | None = None,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """The subscription as a stream with the message schema.
 
-    ``rebalance`` spreads each micro-batch over that many partitions before
-    any parsing, for sources whose batches arrive as a few large files; a
-    broker source gets the same from its own options (Kafka's
-    ``minPartitions``) without a shuffle.  With a broker, replace this with
-    ``spark.readStream.format("kafka")`` and project ``value`` to ``payload``,
-    ``timestamp`` to ``publish_time`` and ``offset`` to ``seq``; the jobs only
-    need those columns.
+    A micro-batch takes ``max_files_per_trigger`` files at most, and their
+    splits are parsed where they are read.  Only a table with fewer splits than
+    the cluster has cores (one large row group, say) is spread out first.  With
+    a broker, give ``spark.readStream.format("kafka")`` to :func:`from_broker`.
     """
-    stream = read_stream(spark, table_path(table_dir, name), MESSAGE_SCHEMA, max_files_per_trigger)
-    return stream.repartition(rebalance) if rebalance else stream
+    path = table_path(table_dir, name)
+    stream = read_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
+    cores = spark.sparkContext.defaultParallelism
+    few = _read(spark, path, MESSAGE_SCHEMA).rdd.getNumPartitions() < cores
+    return stream.repartition(cores) if few else stream
