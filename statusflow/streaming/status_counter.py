@@ -1,81 +1,87 @@
 """The live status counter as one streaming query.
 
-messages -> validation -> per-taxi fold (``applyInPandasWithState``) -> signed
-deltas -> running fleet totals -> metrics message per firing.
-
-The fold keeps ``(status, since, last_seq)`` per taxi in the state store, so
-the counts never rescan history, survive restarts from the checkpoint, and do
-not depend on how the input is split into micro-batches.  A record replayed
-with a seq the taxi has already passed is ignored.  The fold function is
-declared in append mode so that Spark accepts the aggregation after it; the
-query itself runs in update mode and emits cumulative totals at each firing.
+Each firing folds its micro-batch with the same operator as the batch jobs
+(:mod:`statusflow.operators.tracking`), seeded with every taxi's state after
+the firing before it, so a taxi with very many reports is cut into chunks and
+no task holds them all.  The states are one row per taxi, written as a new
+version beside the query's checkpoint at each firing; a retried firing starts
+from the same version again and replaces its own.
+
+Replayed deliveries (rows repeating a seq) are dropped.  A report whose seq is
+below one already counted in an earlier firing is folded in the order of its
+arrival and counted in ``late_events``.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from statusflow.functions.metrics import format_metrics
 from statusflow.operators import fleet as FL
-from statusflow.operators import fold_kernels as K
-from statusflow.operators.tracking import FOLD_SCHEMA, fold_events, from_micros
-from statusflow.streaming.runner import start, write_batch_output
+from statusflow.operators.tracking import DEFAULT_CHUNK_ROWS, fold_events, from_micros, track_status_micros
+from statusflow.streaming.feed_streams import without_replays
+from statusflow.streaming.runner import remove_path, start, write_batch_output
 
 log = logging.getLogger(__name__)
 
 STATE_SCHEMA = T.StructType(
     [
+        T.StructField("taxi_id", T.LongType()),
         T.StructField("status", T.StringType()),
         T.StructField("since_us", T.LongType()),
         T.StructField("last_seq", T.LongType()),
+        T.StructField("events", T.LongType()),
+        T.StructField("late_events", T.LongType()),
     ]
 )
 
 
-def _fold_with_state(refresh: bool):
-    columns = [f.name for f in FOLD_SCHEMA.fields]
-
-    def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        events = pd.concat(list(batches), ignore_index=True)
-        in_status, in_since, last_seq = None, None, None
-        if state.exists:
-            in_status, in_since, last_seq = state.get
-        if last_seq is not None:
-            events = events[events["seq"] > last_seq]
-        if events.empty:
-            return
-        out = K.fold_frame(events, in_status, in_since, refresh)
-        tail = out.iloc[-1]
-        state.update((tail["status"], int(tail["since_us"]), int(tail["seq"])))
-        yield out[columns]
-
-    return run
+def read_states(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+    """Every taxi's state after a firing; none before the first."""
+    if batch_id < 0:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/batch_id={batch_id}")
 
 
-def track_status_stream(events: DataFrame, refresh: bool = False) -> DataFrame:
-    """The per-taxi fold over a stream of valid events; one row per event."""
-    folded = fold_events(events).groupBy("taxi_id").applyInPandasWithState(
-        _fold_with_state(refresh), FOLD_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def merge_states(states: DataFrame, folded: DataFrame) -> DataFrame:
+    """The states after a micro-batch, from those before it and its fold."""
+    highest = states.agg(F.max("last_seq")).first()[0]
+    late = F.lit(False) if highest is None else F.col("seq") < F.lit(highest)
+    moved = folded.groupBy("taxi_id").agg(
+        F.max_by(F.struct("status", "since_us"), "seq").alias("state"),
+        F.max("seq").alias("last_seq"),
+        F.count("*").alias("events"),
+        F.count_if(late).alias("late_events"),
+    )
+    before = states.select(
+        "taxi_id", F.struct("status", "since_us").alias("state"), "last_seq", "events", "late_events", F.lit(0).alias("version")
     )
-    return from_micros(folded)
+    merged = before.unionByName(moved.withColumn("version", F.lit(1))).groupBy("taxi_id").agg(
+        F.max_by("state", "version").alias("state"),
+        F.max("last_seq").alias("last_seq"),
+        F.sum("events").alias("events"),
+        F.sum("late_events").alias("late_events"),
+    )
+    return merged.select("taxi_id", "state.status", "state.since_us", "last_seq", "events", "late_events")
 
 
-def running_totals_stream(events: DataFrame, refresh: bool = False) -> DataFrame:
-    """Cumulative fleet totals (busy, available, idle, events) over a stream."""
-    deltas = FL.status_deltas(track_status_stream(events, refresh))
-    return deltas.agg(*[F.sum(s).cast("long").alias(s) for s in FL.KNOWN_STATUSES], F.count("*").alias("events"))
+def fleet_totals(states: DataFrame) -> DataFrame:
+    """Taxis per status and the events counted so far: one row."""
+    return states.agg(
+        F.sum("events").alias("events"),
+        F.sum("late_events").alias("late_events"),
+        *[F.count_if(F.col("status") == s).alias(s) for s in FL.KNOWN_STATUSES],
+    )
 
 
 METRICS_SCHEMA = T.StructType(
     [
         T.StructField("events", T.LongType()),
+        T.StructField("late_events", T.LongType()),
         *[T.StructField(s, T.LongType()) for s in FL.KNOWN_STATUSES],
         T.StructField("timestamp", T.StringType()),
         T.StructField("payload", T.BinaryType()),
@@ -92,7 +98,7 @@ def publish_metrics(metrics_dir: str, logger: logging.Logger = log):
     """
 
     def run(totals: DataFrame, batch_id: int) -> None:
-        rows = format_metrics(totals.where(F.col("events") > 0), keep=["events"]).collect()
+        rows = format_metrics(totals.where(F.col("events") > 0), keep=["events", "late_events"]).collect()
         if not rows:
             return
         message = totals.sparkSession.createDataFrame(rows, METRICS_SCHEMA)
@@ -110,9 +116,40 @@ def start_live_counter(
     refresh: bool = False,
     available_now: bool = True,
     processing_time: str = "60 seconds",
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    tracked_dir: str | None = None,
 ):
-    """Start the live counter: totals after each firing go to ``metrics_dir``."""
-    writer = running_totals_stream(events, refresh).writeStream.outputMode("update").foreachBatch(
-        publish_metrics(metrics_dir)
-    )
-    return start(writer, checkpoint, available_now, processing_time)
+    """Start the live counter: totals after each firing go to ``metrics_dir``.
+
+    With ``tracked_dir``, every event's outcome and the state after it are
+    written there too.  The states of the last two firings are kept, and any
+    that an earlier run left.
+    """
+    state_dir = f"{checkpoint}/taxi_states"
+    publish = publish_metrics(metrics_dir)
+    written: set[int] = set()
+
+    def fire(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        states = read_states(spark, state_dir, batch_id - 1)
+        rows = fold_events(batch).persist()
+        try:
+            folded = track_status_micros(rows, refresh, states, chunk_rows, materialize=False)
+            if tracked_dir:
+                write_batch_output(folded, tracked_dir, batch_id)
+                folded = spark.read.schema(folded.schema).parquet(f"{tracked_dir}/batch_id={batch_id}")
+            write_batch_output(merge_states(states, folded), state_dir, batch_id)
+        finally:
+            rows.unpersist()
+        publish(fleet_totals(read_states(spark, state_dir, batch_id)), batch_id)
+        written.add(batch_id)
+        if batch_id - 2 in written:
+            remove_path(spark, f"{state_dir}/batch_id={batch_id - 2}")
+            written.remove(batch_id - 2)
+
+    return start(without_replays(events).writeStream.foreachBatch(fire), checkpoint, available_now, processing_time)
+
+
+def read_tracked(spark: SparkSession, tracked_dir: str) -> DataFrame:
+    """The tracked events that the counter wrote, with times as timestamps."""
+    return from_micros(spark.read.parquet(tracked_dir))

@@ -61,16 +61,36 @@ def test_stream_fold_rows_equal_batch_fold(spark, sf001, scratch_dir):
     paths = _split_feed(sf001, feed, 3)
     _publish(paths, 3)
     stream = read_stream(spark, feed, MESSAGE_SCHEMA, max_files_per_trigger=1)
-    tracked = SC.track_status_stream(V.valid_events(stream, dedupe=False))
+    events = V.valid_events(stream, dedupe=False)
     out = f"{scratch_dir}/fold"
-    q = tracked.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{scratch_dir}/cp").trigger(availableNow=True).start()
-    run_to_end(q)
-    got = {tuple(r) for r in spark.read.parquet(out).select("seq", "outcome", "status", "since").collect()}
+    # With a limit this low, busy taxis take the split path, which must carry their state between firings too.
+    run_to_end(SC.start_live_counter(events, f"{scratch_dir}/metrics", f"{scratch_dir}/cp", chunk_rows=50, tracked_dir=out))
+    got = {tuple(r) for r in SC.read_tracked(spark, out).select("seq", "outcome", "status", "since").collect()}
     batch = track_status(V.valid_events(read_messages(spark, sf001), dedupe=False))
     want = {tuple(r) for r in batch.select("seq", "outcome", "status", "since").collect()}
     assert got == want
 
 
+def test_live_counter_folds_late_reports_and_drops_replays(spark, scratch_dir):
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    # Made-up reports: the second file brings a lower seq for taxi 1 and repeats seq 5.
+    files = [
+        [(5, 1, "busy", 10), (6, 2, "idle", 10)],
+        [(3, 1, "available", 20), (5, 1, "busy", 10), (7, 2, "idle", 30)],
+    ]
+    schema = "seq long, taxi_id long, taxi_status string, status_time timestamp, publish_time timestamp"
+    for i, rows in enumerate(files):
+        df = spark.createDataFrame(rows, "seq long, taxi_id long, taxi_status string, t long")
+        df = df.select("seq", "taxi_id", "taxi_status", F.timestamp_seconds("t").alias("status_time"), F.timestamp_seconds("t").alias("publish_time"))
+        df.coalesce(1).write.parquet(f"{feed}/part={i}")
+        events = spark.readStream.schema(schema).parquet(f"{feed}/part=*")
+        run_to_end(SC.start_live_counter(events, f"{scratch_dir}/metrics", f"{scratch_dir}/cp"))
+    last = read_batch_output(spark, f"{scratch_dir}/metrics", SC.METRICS_SCHEMA).orderBy(F.desc("batch_id")).first()
+    assert (last.busy, last.available, last.idle) == (0, 1, 1)
+    assert (last.events, last.late_events) == (4, 1)
+
+
 def test_router_outputs_match_batch_routes(spark, sf001, scratch_dir):
     stream = read_stream(spark, os.path.join(sf001, "status_messages.parquet"), MESSAGE_SCHEMA)
     run_to_end(FS.start_dead_letter_router(stream, f"{scratch_dir}/good", f"{scratch_dir}/dead", f"{scratch_dir}/cp"))
