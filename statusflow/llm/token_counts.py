@@ -8,7 +8,9 @@ times frequency; ids are never kept.
 The pieces of each distinct pre-token are counted once.  Most occurrences belong
 to a few frequent ones, found in a bounded sample: their counts (``HEAD_ROWS`` at
 most) are sent to every task and joined there.  All others are joined after a
-shuffle by pre-token, which brings no hot key, since those are in the head.
+shuffle by pre-token, which brings no hot key, since those are in the head.  The
+documents' own rows take the same shuffle, spread by document, so that texts are
+split once and nothing is stored in between.
 """
 
 from __future__ import annotations
@@ -97,32 +99,36 @@ def count_tokens(docs: DataFrame, model_file: str, max_tokens: int = MAX_TOKENS)
     shared = spark.sparkContext.broadcast((model, dict(zip(head, PieceCounter(model).count(head)))))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per document: the sum over frequent pre-tokens (row without token), then one row per other pre-token."""
+        """Per document: the sum over frequent pre-tokens (row without token), and one row without size per other pre-token."""
         known = shared.value[1]
         for part in slices(batches):
-            keys, tokens, sums = [], [], []
+            keys, sized, tokens, sums = [], [], [], []
             for key, text in enumerate(part.column("text").to_pylist()):
                 total = 0
                 for token, n in pre_tokens(text or "").items() if text else ():
                     pieces = known.get(token)
                     if pieces is None:
                         keys.append(key)
+                        sized.append(None)
                         tokens.append(token)
                         sums.append(n)
                     else:
                         total += n * pieces
                 keys.append(key)
+                sized.append(key)
                 tokens.append(None)
                 sums.append(total)
-            row = part.select(["doc_id", "text_hash", "n_bytes"]).take(pa.array(keys, pa.int64()))
+            row = part.select(["doc_id", "text_hash"]).take(pa.array(keys, pa.int64()))
+            n_bytes = part.column("n_bytes").take(pa.array(sized, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [*row.columns, pa.array(tokens, pa.string()), pa.array(sums, pa.int64())],
+                [*row.columns, n_bytes, pa.array(tokens, pa.string()), pa.array(sums, pa.int64())],
                 ["doc_id", "text_hash", "n_bytes", "token", "n"],
             )
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pieces times frequency; all rows of a pre-token, in a row, are in one task."""
-        counter, last, pieces = PieceCounter(shared.value[0]), None, 0
+        """Pieces times frequency; all rows of a pre-token, in a row, are in one task.
+        Rows without token come first and keep their sum."""
+        counter, last, pieces = PieceCounter(shared.value[0]), None, 1
         for part in slices(batches):
             tokens = part.column("token").to_pylist()
             fresh = list(dict.fromkeys(t for t in tokens if t != last))
@@ -134,15 +140,14 @@ def count_tokens(docs: DataFrame, model_file: str, max_tokens: int = MAX_TOKENS)
     kind = docs.schema["doc_id"].dataType.simpleString()
     key = f"doc_id {kind}, text_hash long, n_bytes long"
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
-    parts = texts.mapInArrow(split, f"{key}, token string, n long").checkpoint()
-    rare = parts.filter("token is not null").repartition("token").sortWithinPartitions("token").mapInArrow(join, f"{key}, n long")
-    frequent = parts.filter("token is null").select("doc_id", "text_hash", "n_bytes", "n", F.lit(1).alias("copies"))
+    parts = texts.mapInArrow(split, f"{key}, token string, n long")
+    place = F.when(F.col("token").isNull(), F.xxhash64("doc_id", "text_hash")).otherwise(F.xxhash64("token"))
+    counted = parts.repartition(place).sortWithinPartitions("token").mapInArrow(join, f"{key}, n long")
     # rows that share id and text are counted together and told apart again at the end
     totals = (
-        frequent.unionByName(rare.withColumn("copies", F.lit(0)))
-        .groupBy("doc_id", "text_hash", "n_bytes")
-        .agg(F.sum("n").alias("n"), F.sum("copies").alias("copies"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        counted.groupBy("doc_id", "text_hash")
+        .agg(F.max("n_bytes").alias("n_bytes"), F.sum("n").alias("n"), F.count("n_bytes").alias("copies"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
     )
     return totals.select("doc_id", "n_bytes", (F.col("n") / F.col("copies")).cast("long").alias("n_tokens")).withColumn(
         "over_limit", F.col("n_tokens") > max_tokens
