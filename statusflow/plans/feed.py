@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statusflow.functions.times import MICROS_PER_HOUR, floor_to
-from statusflow.session import configure
+from statusflow.session import configure, work_path
 from statusflow.sources import read_dead_letters, read_messages, read_taxi_logs, read_taxi_state
 from statusflow.operators import profiles as PR
 from statusflow.operators import saved_state as SS
@@ -109,9 +109,13 @@ def taxi_logs_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     return PR.taxi_logs_profile(read_taxi_logs(spark, table_dir))
 
 
-def validate_saved_state(spark: SparkSession, table_dir: str) -> DataFrame:
+def validate_saved_state(spark: SparkSession, table_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Whether each saved state can seed a restart; those that can't are written,
+    unchanged and with the reason, to ``quarantine_dir`` (a new folder if unset)."""
     configure(spark)
-    return SS.validate_saved_state(read_taxi_state(spark, table_dir))
+    state = read_taxi_state(spark, table_dir)
+    SS.quarantined_state(state).write.parquet(quarantine_dir or work_path(spark, "saved_state_quarantine"))
+    return SS.validate_saved_state(state)
 
 
 def state_feed_coverage(spark: SparkSession, table_dir: str) -> DataFrame:

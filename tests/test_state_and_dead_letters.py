@@ -93,3 +93,13 @@ def test_next_status_model_beats_baseline(spark, sf001):
     got = status.next_status_model(spark, sf001).toPandas()
     assert len(got) == len(test)
     assert (got.actual_status == got.predicted_status).mean() >= baseline - 0.01
+
+
+def test_unusable_saved_states_are_quarantined(spark, odd, scratch_dir):
+    from statusflow.plans import feed
+
+    checked = feed.validate_saved_state(spark, odd, f"{scratch_dir}/quarantine").collect()
+    kept = spark.read.parquet(f"{scratch_dir}/quarantine").collect()
+    unusable = [r.taxi_id for r in checked if not r.usable]
+    assert unusable and sorted(map(str, unusable)) == sorted(str(r.taxi_id) for r in kept)
+    assert {r.reason for r in kept} == {"bad_time"}
