@@ -17,10 +17,9 @@ from statusflow.operators import sessions as SE
 from statusflow.operators import sketches as SK
 from statusflow.operators import validation as V
 from statusflow.operators import windows as W
-from statusflow.operators.ordering import broadcast_if_small
 from statusflow.plans import windows as WJ
 from statusflow.session import configure, work_path
-from statusflow.sources import ENVELOPE_SCHEMA, read_message_stream, read_messages
+from statusflow.sources import ENVELOPE_SCHEMA, MESSAGE_SCHEMA, read_message_stream, read_messages
 from statusflow.streaming import feed_streams as FS
 from statusflow.streaming import status_counter as SC
 from statusflow.streaming.runner import path_exists, read_batch_output, run_to_end, start, write_batch_output
@@ -50,23 +49,29 @@ def live_status_counts_refresh(spark: SparkSession, table_dir: str) -> DataFrame
     return _live_counts(spark, table_dir, True, "live_status_counts_refresh")
 
 
-def _drain(emitted: DataFrame, complete: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows the stream emitted plus the groups still open when the input ended."""
-    return emitted.unionByName(complete.join(emitted.select(*keys), keys, "left_anti"))
+EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("taxi_id", T.LongType()),
+        T.StructField("taxi_status", T.StringType()),
+        T.StructField("message_id", T.StringType()),
+        T.StructField("publish_time", T.TimestampType()),
+    ]
+)
+DELIVERY_SCHEMA = T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField("deliveries", T.LongType())])
 
 
-def tail_after(df: DataFrame, seconds_before_end: int, time_col: str = "publish_time") -> DataFrame:
-    """Rows published within ``seconds_before_end`` of the input's last publish
-    time: the only rows a group still open at the end can hold.
+def _streamed_events(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
+    """The valid events of the whole feed, each micro-batch written as it was read.
 
-    A group is open when its window ends after the final watermark (the last
-    publish time minus the delay), so all its rows are later than the
-    watermark minus one window length.  Watermarks are whole milliseconds,
-    rounded down, and so is the cutoff, less one.
+    Files may hold any publish times in any order, so no watermark closes a
+    window before the last file is read.  Replays and redeliveries are kept:
+    for operators that count distinct messages and taxis.
     """
-    end = df.agg(F.max(time_col).alias("_end"))
-    cutoff = F.timestamp_millis(F.unix_millis("_end") - F.lit(seconds_before_end * 1_000 + 1))
-    return df.crossJoin(F.broadcast(end)).where(F.col(time_col) >= cutoff).drop("_end")
+    configure(spark)
+    work = work_path(spark, name)
+    events = V.valid_events(read_message_stream(spark, table_dir), dedupe=False).select(*EVENT_SCHEMA.names)
+    run_to_end(start(events.writeStream.foreachBatch(lambda b, i: write_batch_output(b, f"{work}/events", i)), f"{work}/checkpoint"))
+    return read_batch_output(spark, f"{work}/events", EVENT_SCHEMA).drop("batch_id")
 
 
 def _routed(spark: SparkSession, table_dir: str, name: str) -> tuple[str, DataFrame]:
@@ -111,17 +116,19 @@ def read_messages_stream(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def land_raw_messages(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The raw table, one row per message id, landed by the stream and drained."""
+    """The raw table, one row per message id: each micro-batch lands its first
+    deliveries, which are merged once the whole feed is read."""
     configure(spark)
     work = work_path(spark, "land_raw_messages")
-    run_to_end(FS.start_raw_landing(read_message_stream(spark, table_dir), f"{work}/raw", f"{work}/checkpoint"))
-    cols = ["message_id", "seq", "publish_time", "delivery_attempt", "payload", "deliveries"]
-    landed = spark.read.parquet(f"{work}/raw").select(*cols) if path_exists(spark, f"{work}/raw") else None
-    messages = read_messages(spark, table_dir)
-    if landed is None:
-        return WJ.land_first_deliveries(messages).select(*cols)
-    tail = WJ.land_first_deliveries(tail_after(messages, FS.LANDING_DELAY_SECONDS)).select(*cols)
-    return _drain(landed, tail, ["message_id"])
+    deliveries = FS.without_replays(read_message_stream(spark, table_dir)).withColumn("deliveries", F.lit(1).cast("long"))
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        write_batch_output(WJ.merge_deliveries(batch), f"{work}/raw", batch_id)
+
+    run_to_end(start(deliveries.writeStream.foreachBatch(land), f"{work}/checkpoint"))
+    return WJ.merge_deliveries(read_batch_output(spark, f"{work}/raw", DELIVERY_SCHEMA)).select(
+        "message_id", "seq", "publish_time", "delivery_attempt", "payload", "deliveries"
+    )
 
 
 def write_status_events_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -138,48 +145,18 @@ def write_status_events_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def per_minute_status_messages(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Per minute and status: distinct messages and taxis, from the stream and drained."""
-    configure(spark)
-    work = work_path(spark, "per_minute_status_messages")
-    for q in FS.start_per_minute_counts(read_message_stream(spark, table_dir), f"{work}/out", f"{work}/checkpoint"):
-        run_to_end(q)
-    keys = ["window_start", "taxi_status"]
-    events = V.valid_events(read_messages(spark, table_dir))
-    if not path_exists(spark, f"{work}/out/messages"):
-        return W.per_minute_status_messages(events)
-    complete = W.per_minute_status_messages(tail_after(events, FS.MINUTE_DELAY_SECONDS + 60))
-    m = spark.read.parquet(f"{work}/out/messages").select(*keys, "messages")
-    t = spark.read.parquet(f"{work}/out/taxis").select(*keys, "taxis")
-    return _drain(m.join(t, keys), complete.select(*keys, "messages", "taxis"), keys)
+    """Per minute and status: distinct messages and taxis of the streamed feed."""
+    return W.per_minute_status_messages(_streamed_events(spark, table_dir, "per_minute_status_messages"))
 
 
 def approx_distinct_taxis_hourly(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Approximate distinct taxis per hour from the stream, drained at the end."""
-    configure(spark)
-    work = work_path(spark, "approx_distinct_taxis_hourly")
-    run_to_end(FS.start_hourly_distinct(read_message_stream(spark, table_dir), f"{work}/out", f"{work}/checkpoint"))
-    events = V.valid_events(read_messages(spark, table_dir))
-    if not path_exists(spark, f"{work}/out"):
-        return SK.approx_distinct_per_hour(events)
-    complete = SK.approx_distinct_per_hour(tail_after(events, FS.HOURLY_DELAY_SECONDS + 3600))
-    emitted = spark.read.parquet(f"{work}/out").select("hour_start", "taxis_estimate", "reports")
-    return _drain(emitted, complete.select("hour_start", "taxis_estimate", "reports"), ["hour_start"])
+    """Approximate distinct taxis per hour of the streamed feed."""
+    return SK.approx_distinct_per_hour(_streamed_events(spark, table_dir, "approx_distinct_taxis_hourly"))
 
 
 def reporting_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Reporting sessions per taxi from the stream, drained at the end."""
-    configure(spark)
-    work = work_path(spark, "reporting_sessions")
-    run_to_end(FS.start_reporting_sessions(read_message_stream(spark, table_dir), f"{work}/out", f"{work}/checkpoint"))
-    events = V.valid_events(read_messages(spark, table_dir), columns=["taxi_id", "message_id", "publish_time"])
-    if not path_exists(spark, f"{work}/out"):
-        return SE.reporting_sessions(events)
-    emitted = spark.read.parquet(f"{work}/out").select("taxi_id", "session_start", "session_end", "events")
-    # A session still open at the end starts at or after the end of the taxi's
-    # last closed session, so only those rows are needed to finish it.
-    closed = broadcast_if_small(emitted.groupBy("taxi_id").agg(F.max("session_end").alias("_after")))
-    rest = events.join(closed, "taxi_id", "left").where(F.col("_after").isNull() | (F.col("publish_time") >= F.col("_after")))
-    return emitted.unionByName(SE.reporting_sessions(rest.drop("_after")))
+    """Reporting sessions per taxi of the streamed feed."""
+    return SE.reporting_sessions(_streamed_events(spark, table_dir, "reporting_sessions"))
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above

@@ -60,8 +60,12 @@ def land_raw_messages_batch(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def land_first_deliveries(messages: DataFrame) -> DataFrame:
     """One row per message id: its lowest-seq delivery and the delivery count."""
-    m = V.distinct_seq(messages)
-    return m.groupBy("message_id").agg(
+    return merge_deliveries(V.distinct_seq(messages).withColumn("deliveries", F.lit(1).cast("long")))
+
+
+def merge_deliveries(landed: DataFrame) -> DataFrame:
+    """One row per message id from rows that each stand for ``deliveries`` of it."""
+    return landed.groupBy("message_id").agg(
         F.min_by(F.struct("seq", "publish_time", "delivery_attempt", "payload"), "seq").alias("first"),
-        F.count("*").alias("deliveries"),
+        F.sum("deliveries").alias("deliveries"),
     ).select("message_id", "first.seq", "first.publish_time", "first.delivery_attempt", "first.payload", "deliveries")

@@ -127,6 +127,31 @@ def test_stream_jobs_with_drain_equal_batch_forms(spark, sf001):
     assert _rows(loads.windowed_first_load(spark, sf001), cols) == _rows(WJ.first_per_key_window(spark, sf001), cols)
 
 
+def test_live_windows_close_with_the_batch_results(spark, sf001, scratch_dir):
+    from statusflow.operators import sessions as SE
+    from statusflow.operators import sketches as SK
+    from statusflow.operators import windows as W
+    from statusflow.plans import windows as WJ
+
+    stream = read_stream(spark, os.path.join(sf001, "status_messages.parquet"), MESSAGE_SCHEMA)
+    events = V.valid_events(read_messages(spark, sf001))
+    minutes = W.per_minute_status_messages(events)
+    jobs = {
+        "hours": (FS.start_hourly_distinct, SK.approx_distinct_per_hour(events), ["hour_start", "reports"]),
+        "sessions": (FS.start_reporting_sessions, SE.reporting_sessions(events), ["taxi_id", "session_start", "session_end", "events"]),
+        "raw": (FS.start_raw_landing, WJ.land_raw_messages_batch(spark, sf001), ["message_id", "seq", "deliveries"]),
+    }
+    for query in FS.start_per_minute_counts(stream, f"{scratch_dir}/minutes", f"{scratch_dir}/cp/minutes"):
+        run_to_end(query)
+    closed = {f"minutes/{n}": (minutes, ["window_start", "taxi_status", n]) for n in ("messages", "taxis")}
+    for name, (begin, batch, cols) in jobs.items():
+        run_to_end(begin(stream, f"{scratch_dir}/{name}", f"{scratch_dir}/cp/{name}"))
+        closed[name] = (batch, cols)
+    for name, (batch, cols) in closed.items():
+        got, want = _rows(spark.read.parquet(f"{scratch_dir}/{name}"), cols), _rows(batch, cols)
+        assert len(got) > len(want) / 2 and set(got) <= set(want), name
+
+
 def test_windowed_load_restart_inserts_each_window_once(spark, sf001, scratch_dir):
     from statusflow.plans import loads
     from statusflow.sinks import sql as S
