@@ -47,6 +47,35 @@ def passes_mod97(match: Column) -> Column:
     return rest == 1
 
 
+# Countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST",
+    26: "DZ|IR|IS|TR",
+    27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """IBANs end at their country's length, whatever letters or digits follow after a blank."""
+    rest = "|".join(f"(?:{names})[0-9]{{2}}(?:\\x20?[A-Z0-9]){{{n - 4}}}+" for n, names in IBAN_COUNTRIES.items())
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{rest})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data: what proposes it, what confirms it, which
@@ -92,7 +121,7 @@ KINDS = (
     ),
     Kind(
         "iban",
-        "(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        _iban_pattern(),
         passes_mod97,
         "iban|account|konto|compte|cuenta",
         0.8,

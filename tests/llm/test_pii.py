@@ -80,5 +80,17 @@ def test_masking_removes_every_span(spark):
     assert pii.report_spans(masked).filter("n_email + n_ip + n_card + n_phone > 0").count() == 0
 
 
+def test_ibans_end_where_their_country_says(spark):
+    ibans = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "NO93 8601 1117 947"]
+    followers = ["", " Please pay", " BIC COBADEFFXXX", " 2024", " A", ", GB29", " DE89"]
+    texts = [(f"IBAN {iban}{after}", iban, after) for iban in ibans for after in followers]
+    docs = spark.createDataFrame([(i, t[0]) for i, t in enumerate(texts)], "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in pii.report_spans(docs).collect()}
+    masked = {r.doc_id: r.text for r in docs.withColumn("text", pii.mask_personal_data(F.col("text"))).collect()}
+    for i, (text, iban, after) in enumerate(texts):
+        assert f"iban:5:{5 + len(iban)}" in spans[i].split(","), text
+        assert masked[i] == f"IBAN [IBAN]{after}"
+
+
 def test_empty_table(spark):
     assert pii.report_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
