@@ -2,8 +2,8 @@
 
 Regular expressions propose spans, validators confirm them (Luhn for card
 numbers, mod-97 for IBANs, number ranges for addresses), and words shortly
-before a span (after the previous span of its kind) raise its score.  Spans of
-the base kinds are kept whenever their validator passes; the other kinds are
+before a span (after the previous span of its kind) raise its score, and that of
+every span that continues a list with it.  Spans of the base kinds are kept whenever their validator passes; the other kinds are
 kept from ``MIN_SCORE`` upwards.
 
 Patterns use possessive repeats and anchored starts, so that a text of any
@@ -24,6 +24,8 @@ from .common import let
 MARK, MARK_STAND_IN = "\ue000", "\ue001"
 CONTEXT_CHARS = 40
 MIN_SCORE = 0.7
+# Text between two items of a list: no word of its own stands before the second one.
+LIST_GAP = "(?:^|[,;)\\]\\n|/])\\s*(?:(?:and|or|und|oder|et|ou|y|o|e)\\b)?[^\\p{L}]*$"
 BLOCK = 256
 
 
@@ -148,13 +150,33 @@ def _unmarked(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), MARK, MARK_STAND_IN)
 
 
-def _score(kind: Kind, before: Column) -> Column:
-    supported = F.lower(F.right(before, F.lit(CONTEXT_CHARS))).rlike(kind.context)
+def _support(parts: Column, kind: Kind) -> Column:
+    """One letter per part: S at a span that context words support.
+
+    A text with a letter per span is rewritten in one go: S where the words
+    before the span support it, J where it continues a list.  Every run of J
+    behind an S becomes S, so that a list of any length keeps its context.
+    """
+
+    def letter(before: Column) -> Column:
+        return (
+            F.when(F.lower(F.right(before, F.lit(CONTEXT_CHARS))).rlike(kind.context), "S")
+            .when((F.length(before) <= CONTEXT_CHARS) & before.rlike(LIST_GAP), "J")
+            .otherwise("N")
+        )
+
+    letters = F.transform(parts, lambda p, i: F.when(i % 2 == 0, letter(p)).otherwise(""))
+    return F.split(F.regexp_replace(F.array_join(letters, ""), "S|(?!^)\\GJ", "S"), "")
+
+
+def _score(kind: Kind, support: Column, i: Column) -> Column:
+    """Score of the span at part ``i``."""
+    supported = F.get(support, ((i - 1) / 2).cast("int")) == "S"
     return F.when(supported, min(1.0, kind.score + 0.2)).otherwise(kind.score)
 
 
-def _accepted(kind: Kind, match: Column, before: Column) -> Column:
-    return kind.confirms(match) if kind.base else kind.confirms(match) & (_score(kind, before) >= MIN_SCORE)
+def _accepted(kind: Kind, match: Column, support: Column, i: Column) -> Column:
+    return kind.confirms(match) if kind.base else kind.confirms(match) & (_score(kind, support, i) >= MIN_SCORE)
 
 
 def _starts(lengths: Column) -> Column:
@@ -185,16 +207,16 @@ def _spans(text: Column, kind: Kind) -> Column:
 
     def over(parts: Column) -> Column:
         found = let(
-            _starts(F.transform(parts, lambda p: F.length(p))),
-            lambda starts: F.transform(
+            F.struct(_starts(F.transform(parts, lambda p: F.length(p))).alias("starts"), _support(parts, kind).alias("support")),
+            lambda at: F.transform(
                 parts,
                 lambda p, i: F.when(
-                    (i % 2 == 1) & _accepted(kind, p, F.get(parts, i - 1)),
+                    (i % 2 == 1) & _accepted(kind, p, at["support"], i),
                     F.struct(
                         F.lit(kind.name).alias("kind"),
-                        F.get(starts, i).alias("start"),
-                        (F.get(starts, i) + F.length(p)).alias("end"),
-                        _score(kind, F.get(parts, i - 1)).alias("score"),
+                        F.get(at["starts"], i).alias("start"),
+                        (F.get(at["starts"], i) + F.length(p)).alias("end"),
+                        _score(kind, at["support"], i).alias("score"),
                     ),
                 ),
             ),
@@ -242,9 +264,11 @@ def _masked(text: Column, kind: Kind) -> Column:
     label = F.lit(f"[{kind.name.upper()}]")
 
     def over(parts: Column) -> Column:
-        return F.transform(
-            parts,
-            lambda p, i: F.when((i % 2 == 1) & _accepted(kind, p, F.get(parts, i - 1)), label).otherwise(p),
+        return let(
+            F.array() if kind.base else _support(parts, kind),
+            lambda support: F.transform(
+                parts, lambda p, i: F.when((i % 2 == 1) & _accepted(kind, p, support, i), label).otherwise(p)
+            ),
         )
 
     return F.array_join(let(_pieces(text, kind), over), "")

@@ -92,5 +92,22 @@ def test_ibans_end_where_their_country_says(spark):
         assert masked[i] == f"IBAN [IBAN]{after}"
 
 
+def test_a_list_keeps_the_context_before_it(spark):
+    numbers = [f"{100 + i}-45-{6000 + i}" for i in range(30)]
+    texts = [
+        ("SSNs: " + ", ".join(numbers), 30),
+        ("ssn 123-45-6789 and 234-56-7890", 2),
+        ("SSN 123-45-6789 (Ann), 234-56-7890 (Bo), or 345-67-8901", 3),
+        ("SSN:\n1) 123-45-6789\n2) 234-56-7890", 2),
+        ("ssn 123-45-6789; code 234-56-7890, 345-67-8901", 1),
+        ("123-45-6789, 234-56-7890", 0),
+    ]
+    docs = spark.createDataFrame([(i, t[0]) for i, t in enumerate(texts)], "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in pii.report_spans(docs).collect()}
+    masked = {r.doc_id: r.text for r in docs.withColumn("text", pii.mask_personal_data(F.col("text"))).collect()}
+    for i, (text, expected) in enumerate(texts):
+        assert (spans[i].count("ssn:"), masked[i].count("[SSN]")) == (expected, expected), text
+
+
 def test_empty_table(spark):
     assert pii.report_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
