@@ -82,6 +82,11 @@ def repeated_words(tokens: Column, window: int = WINDOW) -> Column:
     return let(tokens, over).cast("long")
 
 
+def echoed_words(tokens: Column) -> Column:
+    """Number of words equal to the word before them."""
+    return let(tokens, lambda w: F.size(F.filter(w, lambda x, i: (i > 0) & (x == F.get(w, i - 1))))).cast("long")
+
+
 def measures(text: Column) -> dict[str, Column]:
     """Every text measure as an expression of its own."""
     text = F.coalesce(text, F.lit(""))
@@ -93,6 +98,7 @@ def measures(text: Column) -> dict[str, Column]:
         "n_lines": F.size(lines).cast("long"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_repeat_words": repeated_words(words(text)),
+        "n_echoed_words": echoed_words(words(text)),
         "n_letters": F.length(F.regexp_replace(text, "\\P{L}+", "")).cast("long"),
         "n_capitals": F.length(F.regexp_replace(text, "\\P{Lu}+", "")).cast("long"),
     }
@@ -114,6 +120,7 @@ STYLE_RULES = (
     Rule("symbols", lambda m: 5 * m["n_symbols"] > m["n_words"]),
     Rule("word_length", lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 20 * m["n_words"])),
     Rule("duplicate_lines", lambda m: 2 * m["n_dup_lines"] > m["n_lines"]),
+    Rule("echoed_words", lambda m: 5 * m["n_echoed_words"] > m["n_words"]),
     Rule("few_letters", lambda m: 2 * m["n_letters"] < m["word_chars"]),
     Rule("capitals", lambda m: 2 * m["n_capitals"] > m["n_letters"]),
 )

@@ -87,6 +87,16 @@ def test_keeps_documents_labelled_good(spark, sf001):
     assert shares[1] > 0.98 and shares.get(0, 0) < 0.1
 
 
+def test_drops_texts_that_repeat_each_word(spark):
+    # Texts made up for the test: each word up to 7 times in a row, so that no window of 8 words recurs; and one with a few doubled words.
+    echoed = " ".join(" ".join([f"word{chr(97 + i)}"] * (2 + i % 6)) for i in range(20))
+    plain = " ".join(f"word{chr(97 + i)}" + f" word{chr(97 + i)}" * (i % 10 == 0) for i in range(26))
+    docs = spark.createDataFrame([(0, echoed), (1, plain)], "doc_id long, text string")
+    got = {r.doc_id: (r.base_failed, r.kept) for r in quality.rate_documents(docs).collect()}
+    assert got == {0: (False, False), 1: (False, True)}
+    assert [r.doc_id for r in quality.keep_good_documents(docs).collect()] == [1]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert quality.rate_documents(docs).count() == 0
