@@ -75,7 +75,8 @@ def reporting_anomalies(events: DataFrame, z_threshold: float = 3.0, min_hours:
     For each taxi, every hour between its first and last report (silent hours
     count as zero) is compared with the taxi's mean and standard deviation of
     hourly counts; hours with |z| >= ``z_threshold`` are returned as a burst or
-    a drop.  Taxis active for fewer than ``min_hours`` hours are skipped.
+    a drop.  With fewer than ``min_hours`` hours of its own, a taxi's mean and
+    variance are drawn towards the fleet's medians, the more the fewer it has.
     """
     hourly = events.groupBy("taxi_id", floor_to("publish_time", MICROS_PER_HOUR).alias("hour_start")).agg(
         F.countDistinct("message_id").alias("messages")
@@ -84,12 +85,24 @@ def reporting_anomalies(events: DataFrame, z_threshold: float = 3.0, min_hours:
     grid = span.select("taxi_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
     filled = grid.join(hourly, ["taxi_id", "hour_start"], "left").na.fill(0, ["messages"])
     norms = filled.groupBy("taxi_id").agg(
-        F.avg("messages").alias("mean"), F.stddev_pop("messages").alias("std"), F.count("*").alias("hours")
+        F.avg("messages").alias("own_mean"), F.var_pop("messages").alias("own_var"), F.count("*").alias("hours")
+    )
+
+    def typical(name: str):
+        known = F.when(F.col("hours") >= min_hours, F.col(name))
+        return F.coalesce(F.percentile_approx(known, 0.5), F.percentile_approx(name, 0.5))
+
+    fleet = norms.agg(typical("own_mean").alias("fleet_mean"), typical("own_var").alias("fleet_var"))
+    own = F.least(F.lit(1.0), F.col("hours") / F.lit(min_hours))
+    norms = norms.crossJoin(F.broadcast(fleet)).select(
+        "taxi_id",
+        (own * F.col("own_mean") + (1 - own) * F.col("fleet_mean")).alias("mean"),
+        F.sqrt(own * F.col("own_var") + (1 - own) * F.col("fleet_var")).alias("std"),
     )
     z = (F.col("messages") - F.col("mean")) / F.col("std")
     return (
         filled.join(norms, "taxi_id")
-        .where((F.col("hours") >= min_hours) & (F.col("std") > 0))
+        .where(F.col("std") > 0)
         .withColumn("z_score", z)
         .where(F.abs("z_score") >= z_threshold)
         .select(
