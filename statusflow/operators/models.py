@@ -25,14 +25,14 @@ def next_status_model(
     transitions: DataFrame,
     test_from: str = "2024-03-09 00:00:00",
     statuses=KNOWN_STATUSES,
-    min_support: int = 20,
+    prior_changes: int = 20,
 ) -> DataFrame:
     """Predict each test change's new status from its previous status and hour.
 
     Two candidate models are learned from changes before ``test_from``: the
     most frequent next status per previous status, and the same per previous
-    status and hour of day (falling back to the first where an hour has fewer
-    than ``min_support`` changes).  The hour-aware model is used only when it
+    status and hour of day, where the status's shares over all hours count as
+    ``prior_changes`` changes more in every hour.  The hour-aware model is used only when it
     scores better on the last training day, having been refit without it.
     """
     cut = utc_literal(test_from)
@@ -42,10 +42,17 @@ def next_status_model(
     valid_from = F.timestamp_micros(F.unix_micros(cut) - F.lit(MICROS_PER_DAY))
 
     def fit(rows: DataFrame):
-        by_from = _majority(rows.groupBy("from_status", "to_status").agg(F.count("*").alias("n")), ["from_status"])
-        by_hour = _majority(rows.groupBy("from_status", "hour", "to_status").agg(F.count("*").alias("n")), ["from_status", "hour"])
-        support = rows.groupBy("from_status", "hour").agg(F.count("*").alias("support"))
-        by_hour = by_hour.join(support, ["from_status", "hour"]).where(F.col("support") >= min_support)
+        hourly = rows.groupBy("from_status", "hour", "to_status").agg(F.count("*").alias("in_hour"))
+        counts = hourly.groupBy("from_status", "to_status").agg(F.sum("in_hour").alias("n"))
+        by_from = _majority(counts, ["from_status"])
+        share = F.col("n") / F.sum("n").over(Window.partitionBy("from_status"))
+        smoothed = (
+            hourly.select("from_status", "hour").distinct()
+            .join(counts.withColumn("share", share).drop("n"), "from_status")
+            .join(hourly, ["from_status", "hour", "to_status"], "left")
+            .withColumn("n", F.coalesce("in_hour", F.lit(0)) + F.lit(prior_changes) * F.col("share"))
+        )
+        by_hour = _majority(smoothed, ["from_status", "hour"])
         return by_from.select("from_status", F.col("predicted").alias("p_from")), by_hour.select(
             "from_status", "hour", F.col("predicted").alias("p_hour")
         )
