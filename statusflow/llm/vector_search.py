@@ -6,7 +6,7 @@ candidates; a tree of merges then joins the lists of ``FAN_IN`` tiles at a time.
 Work and data per task are bounded by the tile sizes.
 
 Equal scores rank by smaller id.  A query never meets rows with its own id; a
-repeated row counts each time.  Vectors of different lengths are compared over
+repeated row counts each time, as a query too.  Scores are exact whole numbers and must fit a long.  Vectors of different lengths are compared over
 the shorter one, as if it went on with zeros.
 """
 
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +37,10 @@ def quantize(vector: Column, scale: int) -> Column:
 
 
 def _pack(vectors: DataFrame, size: int) -> DataFrame:
-    """Rows of up to ``size`` vectors: ``tile`` (a number), ``ids``, ``data``, ``width``."""
+    """Rows of up to ``size`` vectors: ``tile`` (a number of its own), ``ids``, ``data``, ``width``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = TaskContext.get().partitionId() << 32
         for batch in batches:
             for start in range(0, batch.num_rows, size):
                 part = batch.slice(start, size)
@@ -48,7 +50,8 @@ def _pack(vectors: DataFrame, size: int) -> DataFrame:
                 data = np.zeros((len(ids), max(lengths.max(), 1)))
                 data[np.arange(data.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
                 order = np.argsort(ids, kind="stable")
-                row = [[int(ids[order[0]])], [ids[order].tobytes()], [data[order].tobytes()], [data.shape[1]]]
+                tile += 1
+                row = [[tile], [ids[order].tobytes()], [data[order].tobytes()], [data.shape[1]]]
                 yield pa.RecordBatch.from_pydict(dict(zip(("tile", "ids", "data", "width"), row)))
 
     return vectors.mapInArrow(run, "tile long, ids binary, data binary, width long")
@@ -60,11 +63,31 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return np.take_along_axis(ids, order, 1), np.take_along_axis(scores, order, 1)
 
 
+def _parts(vectors: np.ndarray, bits: int) -> list[np.ndarray]:
+    """Whole vectors as digits of ``bits`` bits, lowest first, each with the sign of its number."""
+    parts = []
+    while np.abs(vectors).max(initial=0) >= 2.0**bits:
+        parts.append(np.fmod(vectors, 2.0**bits))
+        vectors = (vectors - parts[-1]) / 2.0**bits
+    return [*parts, vectors]
+
+
+def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole vectors: doubles hold every sum of products of their digits."""
+    bits = (53 - left.shape[1].bit_length()) // 2
+    total = np.zeros((len(left), len(right)), np.int64)
+    for i, a in enumerate(_parts(left, bits)):
+        for j, b in enumerate(_parts(right, bits)):
+            if (i + j) * bits < 64:
+                total += (a @ b.T).astype(np.int64) << ((i + j) * bits)
+    return total
+
+
 def _match(queries: tuple, tile: tuple, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Best ids and scores of a block of queries in one tile (ids in ascending order)."""
     (query_ids, query_data), (ids, data) = queries, tile
     width = min(query_data.shape[1], data.shape[1])
-    scores = (query_data[:, :width] @ data[:, :width].T).astype(np.int64)
+    scores = inner_products(query_data[:, :width], data[:, :width])
     scores[query_ids[:, None] == ids] = NOTHING
     k = min(k, len(ids))
     # all scores above the k-th one, then as many equal to it as there is room for, smallest ids first
@@ -82,9 +105,9 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFrame
     rows with a null take no part.
     """
     configure(vectors.sparkSession)
-    usable = lambda df: df.select(F.col("vec_id").cast("long"), "vector").dropna()
-    tiles = _pack(usable(vectors), TILE).checkpoint()
-    blocks = _pack(usable(queries), BLOCK).select(*[F.col(c).alias(f"q_{c}") for c in ("tile", "ids", "data", "width")]).checkpoint()
+    vectors, queries = (df.select(F.col("vec_id").cast("long"), "vector").dropna() for df in (vectors, queries))
+    tiles = _pack(vectors, TILE).checkpoint()
+    blocks = _pack(queries, BLOCK).select(*[F.col(c).alias(f"q_{c}") for c in ("tile", "ids", "data", "width")]).checkpoint()
     names = ["block", "queries", "ids", "scores"]
 
     def unpacked(row: dict, prefix: str) -> tuple[np.ndarray, np.ndarray]:
