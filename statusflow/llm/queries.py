@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import configure
-from . import byte_bpe, html_text, language, packing, pii, quality, simhash, token_counts, url_filter, vector_search
+from ..session import configure, work_path
+from . import byte_bpe, html_text, language, packing, phrases, pii, quality, simhash, token_counts, url_filter, vector_search, warc, whitening
 
 URL_RULES = (
     url_filter.Rule("block", "net", "/"),
@@ -86,3 +86,27 @@ def page_texts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = _table(spark, table_dir, "pages")
     return html_text.extract_texts(pages, html_text.fit(pages))
+
+
+def collocations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language in the documents."""
+    return phrases.mine_phrases(_table(spark, table_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All pages, written to WARC archives in the shared folder and read back from there."""
+    pages = _table(spark, table_dir, "pages")
+    archives = warc.write_archives(pages, work_path(spark, "archives"))
+    page_id, refers_to = (F.col(c).cast(pages.schema["page_id"].dataType) for c in ("page", "refers_to"))
+    return warc.read_archives(archives).select(
+        page_id.alias("page_id"), "payload_bytes", "payload_digest", "record_type", refers_to.alias("refers_to")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 16 strongest whitened components of every embedding.
+
+    ``deviation`` is null where the exact value does not fit a long.
+    """
+    whitened = whitening.whiten(_table(spark, table_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
