@@ -36,7 +36,7 @@ ABSORBED_PERCENT = 50
 CODE_BITS = 40
 BITMAP_BITS = 28
 FLUSH_CODES = 8_000_000
-TRIE_PHRASES = 2_000_000
+TRIE_PHRASES = 1_000_000
 SUM_PHRASES = 1 << 16
 
 _BYTES = np.arange(256, dtype=np.uint8)
@@ -46,6 +46,9 @@ BREAK = np.isin(_BYTES, list(b".,;:!?\n\x0b\x0c\r"))
 _POWERS = np.cumprod(np.full(4_096, 0x9E3779B97F4A7C15, np.uint64))
 _STEPS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
+# the lower half of each pair of 1, 2, 4, ... bits
+HALVES = np.array([((1 << 64) - 1) // ((1 << (1 << b)) + 1) for b in range(6)], np.uint64)
+
 
 class Words:
     """The lower-cased words of many texts in a row.
@@ -182,8 +185,8 @@ class PhraseTrie:
     """Phrases of some languages in a double-array trie.
 
     A language or word is a number, spelled in digits of six bits.  The state after a digit
-    is ``base[state] + digit``, if ``check`` there names the state it came from; otherwise no
-    phrase goes on like this.  Nodes share blocks of 64 places where their digits differ.
+    is ``base[state] ^ digit``, if ``check`` there names the state it came from; otherwise no
+    phrase goes on like this.  Nodes share blocks of 64 states where they need different ones.
     """
 
     def __init__(self, langs: pa.Array, phrases: pa.Array):
@@ -191,7 +194,7 @@ class PhraseTrie:
         lists = pc.split_pattern(phrases, " ")
         words, rows = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
         self.lang_list, self.word_list = langs.unique(), words.unique()
-        self.digits = max(-(-int(max(len(self.lang_list), len(self.word_list))).bit_length() // 6), 1)
+        self.digits = -(-max(len(self.lang_list), len(self.word_list), 1).bit_length() // 6)
         columns = np.full((1 + MAX_WORDS, len(phrases)), -1, np.int64)
         columns[0] = pc.index_in(langs, self.lang_list).to_numpy()
         place = np.arange(len(rows)) - lists.offsets.to_numpy()[rows] + lists.offsets.to_numpy()[0]
@@ -212,37 +215,42 @@ class PhraseTrie:
         parent, digit = np.concatenate(parents), np.concatenate(digits)
         owners, first, sizes = np.unique(parent, return_index=True, return_counts=True)
         masks = np.bitwise_or.reduceat(np.uint64(1) << digit.astype(np.uint64), first)
-        block, n_blocks = self._place(masks, sizes)
-        slots = np.repeat(block, sizes) * 64 + digit
+        places, n_blocks = self._place(masks, sizes)
+        slots = np.repeat(places, sizes) ^ digit
         self.dead, self.root = n_blocks * 64, n_blocks * 64 + 1
         state = np.concatenate([[self.root], slots])
         self.base, self.check, self.accept = (np.full(self.dead + 64, v, np.int32) for v in (0, -1, -1))
         self.base[self.dead] = self.dead
-        self.base[state[owners]] = block * 64
+        self.base[state[owners]] = places
         self.check[slots] = state[parent]
         self.accept[state[node]] = np.arange(len(node))
 
     @staticmethod
     def _place(masks: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, int]:
-        """A block for every node, largest nodes first, so that no two in a block share a digit."""
-        used = np.zeros(int(sizes.sum()) // 40 + 1, np.uint64)
-        block, waiting, turn = np.empty(len(masks), np.int64), np.argsort(-sizes, kind="stable"), 0
+        """A ``base`` for every node, those with most digits first, so that no two nodes need the same state."""
+        used, places = np.zeros(int(sizes.sum()) // 40 + 1, np.uint64), np.empty(len(masks), np.int64)
+        waiting, idle, rng = np.argsort(-sizes, kind="stable"), 0, np.random.default_rng(0)
         while len(waiting):
             trial = waiting[: len(used)]
-            spots = (np.arange(len(trial)) + turn) % len(used)
-            fits = (used[spots] & masks[trial]) == 0
-            used[spots[fits]] |= masks[trial[fits]]
-            block[trial[fits]] = spots[fits]
-            waiting = np.concatenate([trial[~fits], waiting[len(used) :]])
-            turn += 1 + len(used) // 7
-            if fits.mean() < 0.1:
-                used = np.append(used, np.zeros(len(used) // 4 + 1, np.uint64))
-        return block, len(used)
+            blocks = (np.arange(len(trial)) + rng.integers(len(used))) % len(used)
+            turns = rng.integers(64, size=len(trial))
+            needed = masks[trial]
+            for bit, half in enumerate(HALVES):
+                swapped = (needed & half) << np.uint64(1 << bit) | (needed >> np.uint64(1 << bit)) & half
+                needed = np.where(turns >> bit & 1, swapped, needed)
+            fits = (used[blocks] & needed) == 0
+            used[blocks[fits]] |= needed[fits]
+            places[trial[fits]] = (blocks * 64 + turns)[fits]
+            waiting = np.concatenate([trial[~fits], waiting[len(trial) :]])
+            idle = 0 if fits.mean() > 0.02 else idle + 1
+            if idle > 20:
+                used, idle = np.append(used, np.zeros(len(used) // 4 + 1, np.uint64)), 0
+        return places, len(used)
 
     def step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """States after a whole language or word each; ``dead`` where no phrase goes on."""
         for level in range(self.digits):
-            following = self.base[states] + (symbols >> (6 * level) & 63)
+            following = self.base[states] ^ (symbols >> (6 * level) & 63)
             states = np.where(self.check[following] == states, following, self.dead)
         return states
 
