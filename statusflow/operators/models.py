@@ -128,34 +128,40 @@ def hourly_rate_forecast(messages: DataFrame, history_days: int = 7) -> DataFram
 
     Each forecast hour takes the mean and spread of the same hour of day over
     the last ``history_days`` complete days, scaled by the ratio of the last
-    day's volume to the mean daily volume (a damped level adjustment).
+    complete day's volume to the mean daily volume (a damped level adjustment).  Silent
+    hours count as zero.  A day is complete if the feed covers its first and last hour;
+    a feed without a complete day is taken hour by hour as it is.
     """
-    counts = messages.groupBy(floor_to("publish_time", MICROS_PER_HOUR).alias("hour_start")).agg(
-        F.countDistinct("seq").alias("messages")
+    counts = messages.groupBy(floor_to("publish_time", MICROS_PER_HOUR).alias("hour_start")).agg(F.countDistinct("seq").alias("messages"))
+    hour = F.floor(F.unix_micros("hour_start") / F.lit(MICROS_PER_HOUR))
+    counts = counts.select(hour.alias("hour"), "messages")
+    span = counts.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    start, end = F.ceil(F.col("first") / 24) * 24, F.floor((F.col("last") + 1) / 24) * 24
+    whole = end > start
+    bounds = span.select(
+        F.when(whole, F.greatest(start, end - 24 * history_days)).otherwise(F.col("first")).alias("start"),
+        F.when(whole, end).otherwise(F.col("last") + 1).alias("end"),
+        ((F.floor(F.col("last") / 24) + 1) * 24).alias("next_day"),
+    ).where("end is not null")
+    hours = bounds.select(F.explode(F.sequence("start", F.col("end") - 1)).alias("hour"))
+    hist = hours.join(counts, "hour", "left").select("hour", F.coalesce("messages", F.lit(0)).alias("messages"))
+    hist = hist.withColumns({"hod": F.pmod("hour", F.lit(24)).cast("int"), "day": F.floor(F.col("hour") / 24)})
+    daily = hist.groupBy("day").agg(F.avg("messages").alias("rate"))
+    level = daily.agg(F.max_by("rate", "day").alias("last"), F.avg("rate").alias("mean"), F.count("*").alias("days")).select(
+        F.when(F.col("mean") > 0, (F.col("last") / F.col("mean") + 1) / 2).otherwise(1.0).alias("level"), "mean", "days"
     )
-    last = counts.agg(F.max("hour_start").alias("last_hour"))
-    first_future = F.timestamp_micros(F.unix_micros(floor_to("last_hour", MICROS_PER_DAY)) + F.lit(MICROS_PER_DAY))
-    bounds = last.select(first_future.alias("start"))
-    hist = counts.crossJoin(F.broadcast(bounds)).where(
-        (F.col("hour_start") < F.col("start"))
-        & (F.col("hour_start") >= F.timestamp_micros(F.unix_micros("start") - F.lit(history_days * MICROS_PER_DAY)))
-    )
-    hist = hist.withColumn("hod", F.floor(F.pmod(F.unix_micros("hour_start"), F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)).cast("int"))
-    hist = hist.withColumn("day", F.floor(F.unix_micros("hour_start") / F.lit(MICROS_PER_DAY)))
-    daily = hist.groupBy("day").agg(F.sum("messages").alias("total"))
-    level = daily.agg(
-        (F.max_by("total", "day") / F.avg("total")).alias("ratio"), F.count("*").alias("days")
-    ).select(F.coalesce((F.col("ratio") + F.lit(1.0)) / F.lit(2.0), F.lit(1.0)).alias("level"), "days")
-    profile = hist.groupBy("hod").agg(F.avg("messages").alias("mean"), F.stddev_samp("messages").alias("std"))
-    future = bounds.select(F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hod"), "start")
+    profile = hist.groupBy("hod").agg(F.avg("messages").alias("hourly"), F.stddev_samp("messages").alias("std"))
+    future = bounds.select(F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hod"), "next_day")
+    expected = F.coalesce("hourly", "mean")
+    spread = 2 * F.coalesce("std", F.lit(0.0))
     return (
         future.join(profile, "hod", "left")
         .crossJoin(F.broadcast(level))
         .select(
-            F.timestamp_micros(F.unix_micros("start") + F.col("hod") * F.lit(MICROS_PER_HOUR)).alias("hour_start"),
-            (F.coalesce("mean", F.lit(0.0)) * F.col("level")).alias("expected_messages"),
-            F.greatest(F.lit(0.0), (F.coalesce("mean", F.lit(0.0)) - F.lit(2.0) * F.coalesce("std", F.lit(0.0))) * F.col("level")).alias("low"),
-            ((F.coalesce("mean", F.lit(0.0)) + F.lit(2.0) * F.coalesce("std", F.lit(0.0))) * F.col("level")).alias("high"),
+            F.timestamp_micros((F.col("next_day") + F.col("hod")) * F.lit(MICROS_PER_HOUR)).alias("hour_start"),
+            (expected * F.col("level")).alias("expected_messages"),
+            (F.greatest(F.lit(0.0), expected - spread) * F.col("level")).alias("low"),
+            ((expected + spread) * F.col("level")).alias("high"),
             F.col("days").alias("history_days"),
         )
     )
