@@ -404,7 +404,8 @@ def fold_sorted_batches(batches, refresh: bool):
     """Fold an iterator of Arrow batches of one sorted partition.
 
     A segment may continue into the next batch, so the trailing segment of
-    each batch waits until the batch that completes it arrives.
+    each batch waits until the batch that completes it arrives.  Segments without
+    events, of taxis that only have an incoming state, give no frame at all.
     """
     pending: list[pd.DataFrame] = []
     for pdf in batches:
@@ -417,10 +418,12 @@ def fold_sorted_batches(batches, refresh: bool):
         if len(head):
             frame = pd.concat(pending + [head], ignore_index=True) if pending else head
             pending = []
-            yield fold_sorted(frame, refresh)
+            if (frame["kind"] != 0).any():
+                yield fold_sorted(frame, refresh)
         pending.append(pdf.iloc[cut:])
-    if pending:
-        yield fold_sorted(pd.concat(pending, ignore_index=True), refresh)
+    rest = pd.concat(pending, ignore_index=True) if pending else None
+    if rest is not None and (rest["kind"] != 0).any():
+        yield fold_sorted(rest, refresh)
 
 
 # ---------------------------------------------------------------------------

@@ -29,7 +29,7 @@ def _live_counts(spark: SparkSession, table_dir: str, refresh: bool, name: str)
     configure(spark)
     work = work_path(spark, name)
     events = V.valid_events(read_message_stream(spark, table_dir), dedupe=False)
-    run_to_end(SC.start_live_counter(events, f"{work}/metrics", f"{work}/checkpoint", refresh=refresh))
+    SC.run_live_counter(events, f"{work}/metrics", f"{work}/checkpoint", refresh)
     metrics = read_batch_output(spark, f"{work}/metrics", SC.METRICS_SCHEMA)
     last = Window.orderBy(F.desc("batch_id"))
     return (
