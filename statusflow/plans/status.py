@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statusflow.functions.metrics import format_metrics
 from statusflow.operators import fleet as FL
@@ -13,10 +14,14 @@ from statusflow.operators import saved_state as SS
 from statusflow.operators import sessions as SE
 from statusflow.operators.selection import lower_median_per_key
 from statusflow.operators import validation as V
+from statusflow.operators.history import update_history
 from statusflow.operators.tracking import track_status as fold
 from statusflow.plans.feed import PARSE_STATUS_EVENTS_SQL
-from statusflow.session import configure
-from statusflow.sources import read_messages, read_taxi_state
+from statusflow.session import configure, work_path
+from statusflow.sinks.versioned_table import VersionedTable
+from statusflow.sources import TAXI_STATE_SCHEMA, read_messages, read_taxi_state
+
+MERGED_STATE_SCHEMA = T.StructType([*TAXI_STATE_SCHEMA.fields, T.StructField("updated", T.BooleanType())])
 
 
 def _events(
@@ -210,30 +215,39 @@ def clock_skew_per_taxi(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def resume_status_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Counts after seeding from the saved state and applying the feed."""
-    final = resumed_final_state(spark, table_dir)
+    """Counts after seeding from the saved state and applying the feed, from the state table as written back."""
+    table = _write_back(spark, table_dir)
+    final = SS.seed_rows(table.read("taxi_state", MERGED_STATE_SCHEMA))
     return final.agg(
         *[F.count_if(F.col("status") == s).cast("long").alias(s) for s in FL.KNOWN_STATUSES],
         F.count("*").alias("_n"),
     ).where(F.col("_n") > 0).drop("_n")
 
 
-def resumed_final_state(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Final state per taxi after resuming: folded taxis plus untouched seeds."""
-    configure(spark)
-    seeds = SS.seed_rows(read_taxi_state(spark, table_dir))
-    t = tracked(spark, table_dir, seed=seeds)
-    folded = t.groupBy("taxi_id").agg(F.max_by("status", "seq").alias("status"))
-    untouched = seeds.join(folded, "taxi_id", "left_anti").select("taxi_id", "status")
-    return folded.unionByName(untouched)
+def upsert_taxi_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The saved state table merged with the state reached by the resumed run, as written back."""
+    return _write_back(spark, table_dir).read("taxi_state", MERGED_STATE_SCHEMA)
 
 
-def upsert_taxi_state(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The saved state table merged with the state reached by the resumed run."""
+def _write_back(spark: SparkSession, table_dir: str) -> VersionedTable:
+    """Resume from the saved state, and commit the merged state with the rows that could not seed."""
     configure(spark)
     state = read_taxi_state(spark, table_dir)
     t = tracked(spark, table_dir, seed=SS.seed_rows(state))
-    return SS.merged_state(state, t)
+    table = VersionedTable(spark, work_path(spark, "taxi_state"))
+    table.commit(taxi_state=SS.merged_state(state, t), quarantine=SS.quarantined_state(state))
+    return table
+
+
+def status_history_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every status each taxi held, from when to when, in a table that later runs carry on."""
+    return continue_history(spark, table_dir, work_path(configure(spark), "status_history"))
+
+
+def continue_history(spark: SparkSession, table_dir: str, history_dir: str) -> DataFrame:
+    """Bring the history stored in ``history_dir`` up to date with the feed."""
+    events = _events(spark, table_dir, reuse=True)
+    return update_history(VersionedTable(spark, history_dir), read_taxi_state(spark, table_dir), events)
 
 
 def status_metrics_panes(spark: SparkSession, table_dir: str) -> DataFrame:
