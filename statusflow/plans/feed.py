@@ -12,6 +12,7 @@ from statusflow.operators import profiles as PR
 from statusflow.operators import saved_state as SS
 from statusflow.operators import sketches as SK
 from statusflow.operators import validation as V
+from statusflow.operators.repair import repair_rejects
 from statusflow.operators.validation import distinct_seq
 
 
@@ -31,8 +32,20 @@ def typed_taxi_rows(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def reject_unconvertible(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Messages that cannot become (id, status) rows, unchanged, with the reason."""
-    return V.reject_unconvertible(_messages(spark, table_dir))
+    """Messages that cannot become (id, status) rows, unchanged, with the reason: logged, and read back from the dead-letter output."""
+    dead_letters = work_path(configure(spark), "reject_unconvertible")
+    V.reject_unconvertible(_messages(spark, table_dir)).write.parquet(dead_letters)
+    return V.log_rejects(spark.read.parquet(dead_letters))
+
+
+def recover_rejected_reports(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Reports rejected only for the form of their time, as sent back to the feed; all other rejects are quarantined."""
+    work = work_path(configure(spark), "recover_rejected_reports")
+    rejects = repair_rejects(_messages(spark, table_dir)).checkpoint()
+    names = ["taxi_id", "taxi_status", "status_time", "form", "payload"]
+    rejects.where("repaired is not null").select("seq", *[f"repaired.{n}" for n in names]).write.parquet(f"{work}/feed")
+    rejects.where("repaired is null").drop("repaired").write.parquet(f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/feed")
 
 
 def reject_reason_counts(spark: SparkSession, table_dir: str) -> DataFrame:

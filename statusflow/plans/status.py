@@ -191,10 +191,6 @@ def reporting_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
     return SE.reporting_gaps(_events(spark, table_dir, columns=["taxi_id", "publish_time"], reuse=True))
 
 
-def reporting_sessions_batch(spark: SparkSession, table_dir: str) -> DataFrame:
-    return SE.reporting_sessions(_events(spark, table_dir, columns=["taxi_id", "message_id", "publish_time"], reuse=True))
-
-
 def clock_skew_per_taxi(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per taxi: lower-median, min and max of publish minus device time (micros)."""
     ev = _events(spark, table_dir, columns=["taxi_id", "publish_time", "status_time"], reuse=True).select(

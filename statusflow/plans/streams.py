@@ -144,6 +144,21 @@ def write_status_events_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return V.distinct_seq(spark.read.parquet(f"{work}/events").select(*cols))
 
 
+def feed_delivery_audit(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What became of every message, hour by hour, counted in the outputs of one stream over the feed."""
+    configure(spark)
+    work = work_path(spark, "feed_delivery_audit")
+    run_to_end(FS.start_delivery(read_message_stream(spark, table_dir), work, f"{work}/checkpoint"))
+    return FS.audit_delivery(read_messages(spark, table_dir), read_delivery(spark, work))
+
+
+def read_delivery(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """``seq, publish_time`` of the rows in each output of :func:`~statusflow.streaming.feed_streams.start_delivery`."""
+    folders = {"events": "events", "quarantined": "quarantine", "good": "good", "dead_lettered": "dead_letters"}
+    schema = T.StructType([f for f in ENVELOPE_SCHEMA.fields if f.name in ("seq", "publish_time")])
+    return {name: read_batch_output(spark, f"{out_dir}/{folder}", schema) for name, folder in folders.items()}
+
+
 def per_minute_status_messages(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per minute and status: distinct messages and taxis of the streamed feed."""
     return W.per_minute_status_messages(_streamed_events(spark, table_dir, "per_minute_status_messages"))

@@ -41,17 +41,6 @@ def windowed_status_snapshot_counts(spark: SparkSession, table_dir: str) -> Data
     return W.windowed_status_snapshot_counts(W.first_per_key_window(_assigned(spark, table_dir)))
 
 
-def per_minute_status_messages_batch(spark: SparkSession, table_dir: str) -> DataFrame:
-    configure(spark)
-    return W.per_minute_status_messages(V.valid_events(read_messages(spark, table_dir)))
-
-
-def read_messages_envelope(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The subscription as the fixed envelope, every delivered row kept."""
-    configure(spark)
-    return read_messages(spark, table_dir).select("seq", "message_id", "publish_time", "payload")
-
-
 def land_raw_messages_batch(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per message id: its lowest-seq delivery and the delivery count."""
     configure(spark)

@@ -8,10 +8,12 @@ dropped by a watermarked de-duplication on ``(seq, publish_time)``.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statusflow.functions.times import utc_date
+from statusflow.functions.times import MICROS_PER_HOUR, floor_to, utc_date
 from statusflow.operators import routing as R
 from statusflow.operators import validation as V
 from statusflow.streaming.runner import start, write_batch_output
@@ -36,6 +38,59 @@ def without_replays(stream: DataFrame, delay: str | None = None) -> DataFrame:
     return stream.withWatermark("publish_time", delay).dropDuplicates(["seq", "publish_time"])
 
 
+def write_routes(routed: DataFrame, batch_id: int, good_dir: str, dead_dir: str, prefix: str = "Result: ") -> None:
+    """Write one micro-batch's good and bad messages unchanged, and log the bad ones."""
+    bad = routed.where(F.col("route") == R.BAD)
+    write_batch_output(bad, dead_dir, batch_id)
+    write_batch_output(routed.where(F.col("route") == R.GOOD), good_dir, batch_id)
+    R.log_rows(R.log_lines(bad, prefix))
+
+
+def write_events(checked: DataFrame, batch_id: int, events_dir: str, quarantine_dir: str) -> None:
+    """Write one micro-batch's valid events by event date, and its rejects with payload and reason."""
+    valid = V.events_with_date(checked.where(F.col("reason").isNull())).select(
+        "seq", "message_id", "publish_time", "taxi_id", "taxi_status", "status_time", "event_date"
+    )
+    write_batch_output(valid, events_dir, batch_id, partition_by=["event_date"])
+    rejects = checked.where(F.col("reason").isNotNull()).select("seq", "message_id", "publish_time", "payload", "reason")
+    write_batch_output(rejects, quarantine_dir, batch_id)
+
+
+def start_delivery(stream: DataFrame, out_dir: str, checkpoint: str, marker: str = "bad", available_now: bool = True):
+    """Read the subscription once and write ``events``, ``quarantine``, ``good`` and ``dead_letters`` under ``out_dir``."""
+    messages = without_replays(stream).select("seq", "message_id", "publish_time", "payload")
+    checked = R.route_messages(V.with_validation(messages), marker)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_events(batch, batch_id, f"{out_dir}/events", f"{out_dir}/quarantine")
+            routed = batch.select("seq", "message_id", "publish_time", "payload", "route")
+            write_routes(routed, batch_id, f"{out_dir}/good", f"{out_dir}/dead_letters")
+        finally:
+            batch.unpersist()
+
+    return start(checked.writeStream.foreachBatch(sink), checkpoint, available_now, "1 minute")
+
+
+def audit_delivery(messages: DataFrame, outputs: dict[str, DataFrame]) -> DataFrame:
+    """Account for every message, per UTC hour of publish time, in the outputs ``events``, ``quarantined``, ``good``
+    and ``dead_lettered``: rows found in each, messages lost by a pair of outputs, and messages found twice in one."""
+    names = ["messages", "events", "quarantined", "good", "dead_lettered"]
+    tables = [messages, *(outputs[n] for n in names[1:])]
+    marked = [t.select("seq", "publish_time", *[F.lit(int(n == m)).alias(m) for m in names]) for n, t in zip(names, tables)]
+    per_seq = functools.reduce(DataFrame.unionByName, marked).groupBy("seq", floor_to("publish_time", MICROS_PER_HOUR).alias("hour_start")).agg(
+        *[F.sum(n).alias(n) for n in names]
+    )
+    checked, routed = F.col("events") + F.col("quarantined"), F.col("good") + F.col("dead_lettered")
+    return per_seq.groupBy("hour_start").agg(
+        F.count_if(F.col("messages") > 0).alias("messages"),
+        *[F.sum(n).alias(n) for n in names[1:]],
+        F.count_if((F.col("messages") > 0) & (F.least(checked, routed) == 0)).alias("lost"),
+        F.count_if(F.greatest(checked, routed) > 1).alias("repeated"),
+    )
+
+
 def start_dead_letter_router(
     stream: DataFrame,
     good_dir: str,
@@ -54,10 +109,7 @@ def start_dead_letter_router(
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            bad = batch.where(F.col("route") == R.BAD)
-            write_batch_output(bad, dead_dir, batch_id)
-            write_batch_output(batch.where(F.col("route") == R.GOOD), good_dir, batch_id)
-            R.log_rows(R.log_lines(bad, prefix))
+            write_routes(batch, batch_id, good_dir, dead_dir, prefix)
         finally:
             batch.unpersist()
 
@@ -106,15 +158,7 @@ def start_events_table(stream: DataFrame, events_dir: str, quarantine_dir: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            valid = V.events_with_date(batch.where(F.col("reason").isNull())).select(
-                "seq", "message_id", "publish_time", "taxi_id", "taxi_status", "status_time", "event_date"
-            )
-            write_batch_output(valid, events_dir, batch_id, partition_by=["event_date"])
-            write_batch_output(
-                batch.where(F.col("reason").isNotNull()).select("seq", "message_id", "publish_time", "payload", "reason"),
-                quarantine_dir,
-                batch_id,
-            )
+            write_events(batch, batch_id, events_dir, quarantine_dir)
         finally:
             batch.unpersist()
 
