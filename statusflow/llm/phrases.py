@@ -35,8 +35,9 @@ ABSORBED_PERCENT = 50
 
 CODE_BITS = 40
 BITMAP_BITS = 28
-FLUSH_CODES = 8_000_000
-TRIE_PHRASES = 1_000_000
+FLUSH_CODES = 4_000_000
+RANGE_BYTES = 8_000_000
+TRIE_PHRASES = 500_000
 SUM_PHRASES = 1 << 16
 
 _BYTES = np.arange(256, dtype=np.uint8)
@@ -107,7 +108,7 @@ def _possible(docs: DataFrame, min_count: int) -> np.ndarray:
     """Bits, by the first ``BITMAP_BITS`` of a hash, of phrases that may occur ``min_count`` times."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # about half a hash a byte; the hashes of one range are summed in one task
-    range_bits = min(max(int(size // FLUSH_CODES).bit_length(), 4), 20)
+    range_bits = min(max(int(size // RANGE_BYTES).bit_length(), 4), 20)
     bounds = np.arange((1 << range_bits) + 1, dtype=np.uint64) << np.uint64(CODE_BITS - range_bits)
 
     def packed(codes: list[np.ndarray]) -> pa.RecordBatch:
