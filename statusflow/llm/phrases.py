@@ -33,7 +33,7 @@ MAX_WORDS = 3
 TOP = 2_000
 ABSORBED_PERCENT = 50
 
-CODE_BITS = 40
+CODE_BITS = 36
 BITMAP_BITS = 28
 FLUSH_CODES = 4_000_000
 RANGE_BYTES = 8_000_000
@@ -169,10 +169,12 @@ def _candidates(docs: DataFrame, min_count: int) -> DataFrame:
                 before = np.append(safe, False)
             for rows, phrases in groups:
                 phrases = pa.array([""] * len(rows), pa.string()) if phrases is None else phrases
-                found = pa.table({"lang": langs.take(pa.array(rows)), "phrase": phrases})
-                yield from found.group_by(["lang", "phrase"], use_threads=False).aggregate([]).to_batches()
+                # one column takes less room in the shuffle than two; phrases hold no line breaks
+                named = pc.binary_join_element_wise(phrases, langs.take(pa.array(rows)), "\n")
+                yield pa.RecordBatch.from_arrays([named.unique()], ["named"])
 
-    found = docs.mapInArrow(run, "lang string, phrase string").distinct().checkpoint()
+    phrase = F.substring_index("named", "\n", 1)
+    found = docs.mapInArrow(run, "named string").distinct().select(F.expr("substr(named, instr(named, '\n') + 1)").alias("lang"), phrase.alias("phrase")).checkpoint()
     possible.unpersist()
     return found
 
