@@ -61,7 +61,7 @@ def _last_merge(token: bytes, rank: int, ranks: dict[bytes, int]) -> tuple[bytes
 def build_tokenizer(vocabulary: list[bytes], split_pattern: str = SPLIT_PATTERN) -> Tokenizer:
     """A ``tokenizers`` tokenizer with the ids of ``vocabulary`` and no special tokens."""
     characters = byte_characters()
-    named = lambda data: "".join(characters[b] for b in data)
+    named = lambda data: "".join(characters[b] for b in data)
     ranks = {token: i for i, token in enumerate(vocabulary)}
     merges = [tuple(map(named, _last_merge(t, i, ranks))) for i, t in enumerate(vocabulary) if len(t) > 1]
     tokenizer = Tokenizer(models.BPE({named(t): i for t, i in ranks.items()}, merges))

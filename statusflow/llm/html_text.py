@@ -206,11 +206,11 @@ def text_of(page: Page, kept: set[int]) -> str:
 def layouts(paragraphs: list[str], pages: int = TRAINING_PAGES, seed: int = 9) -> Iterator[str]:
     """Made-up pages around ``paragraphs``; elements outside the article carry ``data-out``."""
     rng = random.Random(seed)
-    some = lambda low, high: [rng.choice(paragraphs) for _ in range(rng.randint(low, high))]
-    short = lambda: " ".join(rng.choice(paragraphs).split()[: rng.randint(1, 6)])
-    ps = lambda texts: "".join(f"<p>{escape(t)}</p>" for t in texts)
-    links = lambda: "<ul>" + "".join(f"<li><a href='#'>{escape(short())}</a></li>" for _ in range(rng.randint(2, 9))) + "</ul>"
-    form = lambda: f"<label>{escape(short())}</label><input><button>{escape(short())}</button>"
+    some = lambda low, high: [rng.choice(paragraphs) for _ in range(rng.randint(low, high))]
+    short = lambda: " ".join(rng.choice(paragraphs).split()[: rng.randint(1, 6)])
+    ps = lambda texts: "".join(f"<p>{escape(t)}</p>" for t in texts)
+    links = lambda: "<ul>" + "".join(f"<li><a href='#'>{escape(short())}</a></li>" for _ in range(rng.randint(2, 9))) + "</ul>"
+    form = lambda: f"<label>{escape(short())}</label><input><button>{escape(short())}</button>"
     outside = (
         (("nav", "menu"), 0, links),
         (("header",), 1, lambda: rng.choice([links, lambda: f"<h1>{escape(short())}</h1>", lambda: escape(short())])()),

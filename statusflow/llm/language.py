@@ -108,7 +108,7 @@ def _gradients(weights: Weights, codes: np.ndarray, labels: np.ndarray) -> Weigh
 def train(windows: np.ndarray, labels: np.ndarray, languages: int, seed: int = 5) -> Weights:
     """Fit the network to byte windows (texts, window) and their language numbers, with Adam."""
     rng = np.random.default_rng(seed)
-    normal = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
+    normal = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
     weights = {"bias": np.zeros((languages, 1), np.float32)}
     for side in "FB":
         weights |= {

@@ -142,7 +142,7 @@ def _word_memo(tokenizer_json: str) -> SegmentMemo:
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     model, characters = tokenizer.model, byte_characters()
-    packed = lambda ids: np.array(ids, "<u4").tobytes()
+    packed = lambda ids: np.array(ids, "<u4").tobytes()
 
     @lru_cache(maxsize=100_000)
     def part(text: str) -> bytes:

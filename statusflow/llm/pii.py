@@ -91,7 +91,7 @@ class Kind:
     base: bool = True
 
 
-ANY = lambda match: F.lit(True)
+ANY = lambda match: F.lit(True)
 KINDS = (
     Kind(
         "email",

@@ -149,7 +149,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], unwanted: tuple[str, .
     host, path = split_url(F.col("url"))
     urls = pages.select("page_id", "url").select("page_id", host.alias("host"), path.alias("path"))
     keyed = urls.withColumn("keys", _candidates(rules))
-    hashed = lambda keys: F.transform(keys, lambda k: F.xxhash64(k))
+    hashed = lambda keys: F.transform(keys, lambda k: F.xxhash64(k))
     labels = hashed(F.split("host", "\\."))
     cascades = [
         build_cascade(

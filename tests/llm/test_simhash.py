@@ -31,7 +31,7 @@ def plain_groups(prints, radius):
 
 def test_groups_match_all_pairs(spark):
     rng = random.Random(4)
-    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
     texts = [None, "", " \n", "One", "one", "two words", "É   X y z"]
     for _ in range(6):
         base = [word() for _ in range(120)]
