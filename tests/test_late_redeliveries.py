@@ -17,7 +17,7 @@ def test_router_keeps_late_messages_and_drops_replays(spark, scratch_dir):
         rows.append((f"late{batch}", 1_000 + batch, start, 2, b"bad"))  # made-up redelivery, hours late at the end
         rows.append(rows[0])
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
-    stream = lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/in")
+    stream = lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/in")
     for _ in range(2):
         run_to_end(FS.start_dead_letter_router(stream(), f"{scratch_dir}/good", f"{scratch_dir}/dead", f"{scratch_dir}/checkpoint"))
     seqs = [r.seq for name in ("good", "dead") for r in spark.read.parquet(f"{scratch_dir}/{name}").select("seq").collect()]
