@@ -19,7 +19,7 @@ URLS = [
     "http://example.net/en", "http://notexample.net/en/", "http://b.example.com/de/#x", "http://b.example.com/DE/",
     "http://www.org/fr/", "http://org?/fr/", "x://a.example.org#z", "x://b.a.example.org/fr/1", "x://bad-site.example.com/",
     "x://bad-site.org/fr/", "x://É.net/", "x://a..net/", "x://.net/", "x://y.com:80/de/",
-]
+]
 
 
 def plain(url):
