@@ -19,9 +19,11 @@ from statusflow.operators import validation as V
 from statusflow.operators import windows as W
 from statusflow.plans import windows as WJ
 from statusflow.session import configure, work_path
-from statusflow.sources import ENVELOPE_SCHEMA, MESSAGE_SCHEMA, read_message_stream, read_messages
+from statusflow.sources import ENVELOPE_SCHEMA, MESSAGE_SCHEMA, read_message_stream, read_messages, table_path
+from statusflow.streaming import changelog as CL
 from statusflow.streaming import feed_streams as FS
 from statusflow.streaming import status_counter as SC
+from statusflow.streaming.endpoints import Endpoint
 from statusflow.streaming.runner import path_exists, read_batch_output, run_to_end, start, write_batch_output
 
 
@@ -49,6 +51,18 @@ def live_status_counts_refresh(spark: SparkSession, table_dir: str) -> DataFrame
     return _live_counts(spark, table_dir, True, "live_status_counts_refresh")
 
 
+def publish_status_changelog(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every accepted status change as published, keyed by taxi, for services that follow the fleet."""
+    work = work_path(configure(spark), "status_changelog")
+    return publish_changelog(spark, Endpoint(table_path(table_dir, "status_messages")), Endpoint(f"{work}/topic"), f"{work}/checkpoint")
+
+
+def publish_changelog(spark: SparkSession, source: Endpoint, sink: Endpoint, checkpoint: str) -> DataFrame:
+    """Publish the changes in all that ``source`` holds to the folder of ``sink``, and read that back."""
+    CL.run_changelog(V.valid_events(source.read_stream(spark), dedupe=False), sink, checkpoint)
+    return read_batch_output(spark, sink.location, CL.MESSAGE_SCHEMA).drop("batch_id")
+
+
 EVENT_SCHEMA = T.StructType(
     [
         T.StructField("taxi_id", T.LongType()),

@@ -164,7 +164,11 @@ def read_message_stream(
     the cluster has cores (one large row group, say) is spread out first.  With
     a broker, give ``spark.readStream.format("kafka")`` to :func:`from_broker`.
     """
-    path = table_path(table_dir, name)
+    return stream_messages(spark, table_path(table_dir, name), max_files_per_trigger)
+
+
+def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """The messages stored at ``path`` as a stream, see :func:`read_message_stream`."""
     stream = read_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
     cores = spark.sparkContext.defaultParallelism
     few = _read(spark, path, MESSAGE_SCHEMA).rdd.getNumPartitions() < cores
