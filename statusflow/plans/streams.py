@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statusflow.functions.times import utc_date
 from statusflow.operators import routing as R
 from statusflow.operators import sessions as SE
 from statusflow.operators import sketches as SK
@@ -19,6 +20,7 @@ from statusflow.operators import validation as V
 from statusflow.operators import windows as W
 from statusflow.plans import windows as WJ
 from statusflow.session import configure, work_path
+from statusflow.sinks.versioned_table import VersionedTable
 from statusflow.sources import ENVELOPE_SCHEMA, MESSAGE_SCHEMA, read_message_stream, read_messages, table_path
 from statusflow.streaming import changelog as CL
 from statusflow.streaming import feed_streams as FS
@@ -72,6 +74,7 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 DELIVERY_SCHEMA = T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField("deliveries", T.LongType())])
+LANDED_SCHEMA = T.StructType([*DELIVERY_SCHEMA.fields, T.StructField("publish_date", T.DateType())])
 
 
 def _streamed_events(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
@@ -130,19 +133,31 @@ def read_messages_stream(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def land_raw_messages(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The raw table, one row per message id: each micro-batch lands its first
-    deliveries, which are merged once the whole feed is read."""
-    configure(spark)
-    work = work_path(spark, "land_raw_messages")
+    """The raw table as written: one row per message id, partitioned by publish date."""
+    return continue_landing(spark, table_dir, work_path(configure(spark), "land_raw_messages"))
+
+
+def landed_table(spark: SparkSession, landing_dir: str) -> VersionedTable:
+    """The raw table ``messages`` that :func:`continue_landing` keeps."""
+    return VersionedTable(spark, f"{landing_dir}/table", {"messages": ["publish_date"]})
+
+
+def continue_landing(spark: SparkSession, table_dir: str, landing_dir: str) -> DataFrame:
+    """Land what is new in the feed and return the whole raw table as read back.
+
+    Each micro-batch lands its first deliveries.  Once the whole feed is read, all of
+    them are merged into a new version of the table, so files may come in any order.
+    """
     deliveries = FS.without_replays(read_message_stream(spark, table_dir)).withColumn("deliveries", F.lit(1).cast("long"))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        write_batch_output(WJ.merge_deliveries(batch), f"{work}/raw", batch_id)
+        write_batch_output(WJ.merge_deliveries(batch), f"{landing_dir}/raw", batch_id)
 
-    run_to_end(start(deliveries.writeStream.foreachBatch(land), f"{work}/checkpoint"))
-    return WJ.merge_deliveries(read_batch_output(spark, f"{work}/raw", DELIVERY_SCHEMA)).select(
-        "message_id", "seq", "publish_time", "delivery_attempt", "payload", "deliveries"
-    )
+    run_to_end(start(deliveries.writeStream.foreachBatch(land), f"{landing_dir}/checkpoint"))
+    table = landed_table(spark, landing_dir)
+    merged = WJ.merge_deliveries(read_batch_output(spark, f"{landing_dir}/raw", DELIVERY_SCHEMA))
+    table.commit(messages=merged.withColumn("publish_date", utc_date("publish_time")))
+    return table.read("messages", LANDED_SCHEMA).select("message_id", "seq", "publish_time", "delivery_attempt", "payload", "deliveries")
 
 
 def write_status_events_table(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ for readers that still use them; remove them as your retention rules say.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -23,11 +24,12 @@ class VersionedTable:
     The object sees the version that was current when it was made, and its own
     commits.  If another writer has committed since, :meth:`commit` raises an
     error.  It notices that by reading the pointer just before the rename; keep to one writer at a
-    time, as no file system lock covers the moment in between.
+    time, as no file system lock covers the moment in between.  ``partition_by`` names the
+    columns by whose values a table's rows are kept in folders of their own.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, partition_by: Mapping[str, Sequence[str]] | None = None):
+        self.spark, self.path, self.partition_by = spark, path.rstrip("/"), partition_by or {}
         self.version = self._latest()
 
     def _hadoop(self):
@@ -54,7 +56,10 @@ class VersionedTable:
         """Replace all tables by the given ones, which may be computed from the current version."""
         version = f"version-{uuid.uuid4().hex}"
         for name, table in tables.items():
-            table.write.parquet(f"{self.path}/{version}/{name}")
+            if columns := self.partition_by.get(name):
+                # few files per folder, and several tasks for a large one
+                table = table.hint("rebalance", *columns)
+            table.write.partitionBy(*columns or ()).parquet(f"{self.path}/{version}/{name}")
         self._switch(version)
 
     def _switch(self, version: str) -> None:
