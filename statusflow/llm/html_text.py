@@ -18,6 +18,7 @@ page is empty, and so is the text of a page without an article.
 
 from __future__ import annotations
 
+import functools
 import random
 import re
 from collections.abc import Iterator
@@ -63,6 +64,37 @@ TOKEN_GROUPS = (
     frozenset("article content main post entry story text body page".split()),
 )
 
+# Words that class names join to those above.
+LAYOUT_WORDS = frozenset(
+    "area bar block box center col column container group head home inner item left list new outer panel right row section site "
+    "slot sub title top unit user view wrap wrapper zone".split()
+)
+KNOWN_WORDS = LAYOUT_WORDS.union(*TOKEN_GROUPS)
+LONGEST_WORD = max(map(len, KNOWN_WORDS))
+# A known word of this length counts at the start or end of any other.
+TELLING_LETTERS = 6
+
+
+def parts_of(word: str) -> list[str]:
+    """The known words that a class name is made of: ``ad`` and ``box`` for ``adbox``."""
+    best: list[list[str] | None] = [[]] + [None] * len(word)
+    for end in range(1, len(word) + 1):
+        for start in range(max(0, end - LONGEST_WORD), end):
+            part = word[start:end]
+            if best[start] is not None and part in KNOWN_WORDS and (best[end] is None or len(best[start]) + 1 < len(best[end])):
+                best[end] = [*best[start], part]
+    if best[-1] is None and word.endswith("s"):
+        return parts_of(word[:-1])
+    return best[-1] or [k for k in KNOWN_WORDS if len(k) >= TELLING_LETTERS and (word.startswith(k) or word.endswith(k))]
+
+
+@functools.lru_cache(10_000)
+def token_groups(names: str) -> tuple[bool, ...]:
+    """For each of ``TOKEN_GROUPS``, whether the names hold one of its words."""
+    words = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())
+    parts = {part for word in words if word for part in parts_of(word)}
+    return tuple(not group.isdisjoint(parts) for group in TOKEN_GROUPS)
+
 
 class Node:
     __slots__ = ("tag", "parent", "depth", "place", "children", "tokens", "parts", "text", "links", "elements")
@@ -138,7 +170,6 @@ def features(page: Page) -> np.ndarray:
     rows = []
     for n in page.nodes:
         up = n.parent or n
-        words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", n.tokens).lower())) if n.tokens else ()
         rows.append(
             [
                 n.tag in BOILERPLATE_TAGS,
@@ -150,7 +181,7 @@ def features(page: Page) -> np.ndarray:
                 n.tag in LIST_TAGS,
                 n.tag in INLINE,
                 up.tag in CONTENT_TAGS,
-                *[bool(words) and not group.isdisjoint(words) for group in TOKEN_GROUPS],
+                *token_groups(n.tokens),
                 min(n.depth, 30),
                 n.place,
                 min(up.children, 64),
@@ -211,6 +242,7 @@ def layouts(paragraphs: list[str], pages: int = TRAINING_PAGES, seed: int = 9) -
     ps = lambda texts: "".join(f"<p>{escape(t)}</p>" for t in texts)
     links = lambda: "<ul>" + "".join(f"<li><a href='#'>{escape(short())}</a></li>" for _ in range(rng.randint(2, 9))) + "</ul>"
     form = lambda: f"<label>{escape(short())}</label><input><button>{escape(short())}</button>"
+    layout_words, content_words = sorted(LAYOUT_WORDS), sorted(TOKEN_GROUPS[7])
     outside = (
         (("nav", "menu"), 0, links),
         (("header",), 1, lambda: rng.choice([links, lambda: f"<h1>{escape(short())}</h1>", lambda: escape(short())])()),
@@ -222,10 +254,14 @@ def layouts(paragraphs: list[str], pages: int = TRAINING_PAGES, seed: int = 9) -
         ((), 6, lambda: "".join(f"<div class='{rng.choice(['comment', 'reply', 'item'])}'>{ps(some(1, 2))}</div>" for _ in range(rng.randint(1, 6)))),
     )
 
+    def named(group: int, others: list[str]) -> str:
+        """A class name with a word of the group, alone or joined to another."""
+        word, other, joint = rng.choice(sorted(TOKEN_GROUPS[group])), rng.choice(others), rng.choice(["-", "_", ""])
+        return rng.choice([word, word, f"c1 {word}", word + joint + other, other + joint + word])
+
     def extra() -> str:
         tags, group, body = rng.choice(outside)
-        word = rng.choice(sorted(TOKEN_GROUPS[group]))
-        mark = f" {rng.choice(['class', 'id'])}='{rng.choice(['', 'site-', 'c1 '])}{word}'"
+        mark = f" {rng.choice(['class', 'id'])}='{named(group, [*layout_words, *content_words])}'"
         if tags and rng.random() < 0.6:
             return f"<{(tag := rng.choice(tags))} data-out{rng.choice(['', mark])}>{body()}</{tag}>"
         return f"<{(tag := rng.choice(['div', 'div', 'section']))} data-out{mark}>{body()}</{tag}>"
@@ -238,7 +274,7 @@ def layouts(paragraphs: list[str], pages: int = TRAINING_PAGES, seed: int = 9) -
         return f"<h1>{escape(short())}</h1>" + "".join(blocks)
 
     for _ in range(pages):
-        word = rng.choice(sorted(TOKEN_GROUPS[7]))
+        word = named(7, [*layout_words, *content_words])
         tag, mark = rng.choice([("article", ""), ("article", ""), ("main", ""), ("div", f" class='{word}'"), ("div", f" id='{word}'"), ("section", f" class='{word}'")])
         before, after = ("".join(extra() for _ in range(rng.randint(0, 4))) for _ in range(2))
         page = f"{before}<{tag}{mark}>{article()}</{tag}>{after}"
