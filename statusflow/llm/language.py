@@ -5,8 +5,9 @@ with gated recurrent units; every byte position gets a probability for each
 language.  A document's probabilities are the mean over its letters' positions.
 
 It is trained with numpy by backpropagation through time on windows cut from a
-bounded sample of labelled documents (``TRAIN_DOCS``).  Prediction reads whole
-texts, and only texts.  A text that is null or has no letter is ``und``, with
+bounded sample of labelled documents (``TRAIN_DOCS``, dealt out evenly among the
+languages, so that rare ones are learned too).  Prediction reads whole texts, and
+only texts.  A text that is null or has no letter is ``und``, with
 score 0.
 """
 
@@ -21,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import configure
-from .common import bounded_sample, slices
+from .common import slices
 
 HIDDEN = 8
 WINDOW = 64
 BATCH = 2_048
 TRAIN_DOCS = 1_500
+LEAST_DOCS = 30
 WINDOWS_PER_DOC = 4
 TRAIN_STEPS = 500
 TRAIN_BATCH = 256
@@ -140,13 +142,18 @@ def _cut(data: bytes) -> np.ndarray:
 def fit(labelled: DataFrame) -> tuple[list[str], Weights]:
     """Languages and weights learned from ``text`` and ``lang`` of about ``TRAIN_DOCS`` rows.
 
+    Each language gives an equal share of them, ``LEAST_DOCS`` at least, or all it has.
     Rows without text or language are passed over; with no row left, nothing
     is learned and every prediction is ``und``.
     """
     usable = labelled.filter("lang is not null and length(text) > 0").select("text", "lang")
     starts = [(F.rand(k) * F.greatest(F.length("text") - WINDOW, F.lit(0))).cast("int") + 1 for k in range(WINDOWS_PER_DOC)]
     cuts = F.array(*[F.substring("text", start, F.lit(WINDOW)) for start in starts])
-    rows = bounded_sample(usable, TRAIN_DOCS).select("lang", F.explode(cuts).alias("text")).collect()
+    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
+    share = max(TRAIN_DOCS / max(len(counts), 1), LEAST_DOCS)
+    whole = sum(counts.values()) <= TRAIN_DOCS
+    sample = usable if whole else usable.sampleBy("lang", {lang: min(1.0, share / n) for lang, n in counts.items()}, seed=7)
+    rows = sample.select("lang", F.explode(cuts).alias("text")).collect()
     languages = sorted({r.lang for r in rows})
     if not languages:
         return [], {}

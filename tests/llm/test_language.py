@@ -40,6 +40,14 @@ def test_gradients_match_differences():
         assert grads[name][at] == pytest.approx((up - down) / (2 * step), rel=0.03), name
 
 
+def test_rare_language_is_learned(spark):
+    """Two invented languages; one has 40 of 40,000 documents."""
+    docs = spark.range(40_000).selectExpr("if(id % 1000 = 7, 'zz zy yz yy zz', 'aa ab ba bb aa') text", "if(id % 1000 = 7, 'rare', 'common') lang")
+    languages, weights = language.fit(docs)
+    assert languages == ["common", "rare"]
+    assert language.predict([b"zy zz yy", b"ab ba aa"], languages, weights)[0] == ["rare", "common"]
+
+
 def test_odd_rows(spark):
     labelled = spark.createDataFrame([("aa ab ba", "x")] * 30 + [("zz zy yz", "y")] * 30 + [(None, "x"), ("", "y"), ("a", None)], "text string, lang string")
     model = language.fit(labelled)
