@@ -30,6 +30,7 @@ SHINGLE = 4
 RADIUS = 4
 HASH_SEED = 42
 MAX_BUCKET = 16_384
+HOT_KEYS = 10_000
 
 
 def _fingerprint(text: bytes | None, shingle: int) -> int:
@@ -172,16 +173,30 @@ def link_fingerprints(prints: DataFrame, radius: int = RADIUS, max_bucket: int =
     return links.unionByName(_links(again, radius, None).select("u", "v"))
 
 
+def join_uneven(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined to ``table``, which has one row per ``key`` and says in ``members`` how many of the rows have it.
+
+    Keys with more than one in ``HOT_KEYS`` of all rows are sent to every task, since
+    there are fewer than ``HOT_KEYS`` of them; the others are dealt out by key.
+    """
+    total = table.agg(F.sum("members")).first()[0] or 0
+    hot = F.col("members") * HOT_KEYS > total
+    few, many = table.where(hot).drop("members"), table.where(~hot).drop("members")
+    others = rows.join(F.broadcast(few.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(few), key).unionByName(others.join(many, key))
+
+
 def group_rows(rows: DataFrame, radius: int = RADIUS) -> DataFrame:
     """``rows (doc_id, fingerprint, ...)`` with ``component_id``, the smallest
     ``doc_id`` of each row's group; ``rows`` must be stored or checkpointed."""
-    prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     roots = connected_components(link_fingerprints(prints.select("fingerprint"), radius))
     grouped = prints.join(roots, prints.fingerprint == roots.node, "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
-    )
-    first = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    return rows.join(grouped.join(first, "root").select("fingerprint", "component_id"), "fingerprint")
+        "fingerprint", "first", "copies", F.coalesce("root", "fingerprint").alias("root")
+    ).checkpoint()
+    first = grouped.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("members")).checkpoint()
+    named = join_uneven(grouped, first, "root").select("fingerprint", "component_id", F.col("copies").alias("members"))
+    return join_uneven(rows, named.checkpoint(), "fingerprint")
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
