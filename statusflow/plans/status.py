@@ -12,8 +12,8 @@ from statusflow.operators import markov as MK
 from statusflow.operators import models as MD
 from statusflow.operators import saved_state as SS
 from statusflow.operators import sessions as SE
-from statusflow.operators.selection import lower_median_per_key
 from statusflow.operators import validation as V
+from statusflow.operators.corrections import clock_skew
 from statusflow.operators.history import update_history
 from statusflow.operators.tracking import track_status as fold
 from statusflow.plans.feed import PARSE_STATUS_EVENTS_SQL
@@ -193,21 +193,7 @@ def reporting_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def clock_skew_per_taxi(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per taxi: lower-median, min and max of publish minus device time (micros)."""
-    ev = _events(spark, table_dir, columns=["taxi_id", "publish_time", "status_time"], reuse=True).select(
-        "taxi_id", (F.unix_micros("publish_time") - F.unix_micros("status_time")).alias("lag_us")
-    )
-    stats = ev.groupBy("taxi_id").agg(
-        F.count("*").alias("events"), F.min("lag_us").alias("min_lag_us"), F.max("lag_us").alias("max_lag_us")
-    )
-    med = lower_median_per_key(ev, "taxi_id", "lag_us")
-    return stats.join(med.withColumnRenamed("value", "median_lag_us"), "taxi_id").select(
-        "taxi_id",
-        "events",
-        "median_lag_us",
-        "min_lag_us",
-        "max_lag_us",
-        (F.abs("median_lag_us") >= F.lit(3600 * 1_000_000)).alias("suspect"),
-    )
+    return clock_skew(_events(spark, table_dir, columns=["taxi_id", "publish_time", "status_time"], reuse=True))
 
 
 def resume_status_counts(spark: SparkSession, table_dir: str) -> DataFrame:
