@@ -25,6 +25,7 @@ from statusflow.sources import ENVELOPE_SCHEMA, MESSAGE_SCHEMA, read_message_str
 from statusflow.streaming import changelog as CL
 from statusflow.streaming import feed_streams as FS
 from statusflow.streaming import status_counter as SC
+from statusflow.streaming.compaction import CompactedEvents
 from statusflow.streaming.endpoints import Endpoint
 from statusflow.streaming.runner import path_exists, read_batch_output, run_to_end, start, write_batch_output
 
@@ -173,6 +174,14 @@ def write_status_events_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return V.distinct_seq(spark.read.parquet(f"{work}/events").select(*cols))
 
 
+def compact_events_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Merge the files of the streamed events table: rows and files before and after, per event date."""
+    work = work_path(configure(spark), "compact_events_table")
+    stream = read_message_stream(spark, table_dir)
+    run_to_end(FS.start_events_table(stream, f"{work}/events", f"{work}/quarantine", f"{work}/checkpoint"))
+    return CompactedEvents(spark, f"{work}/events", f"{work}/merged").compact(f"{work}/checkpoint")
+
+
 def feed_delivery_audit(spark: SparkSession, table_dir: str) -> DataFrame:
     """What became of every message, hour by hour, counted in the outputs of one stream over the feed."""
     configure(spark)
