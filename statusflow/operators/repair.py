@@ -55,7 +55,9 @@ def repair_rejects(messages: DataFrame) -> DataFrame:
     df = df.withColumns({name: F.col(source) for name, source in fields.items()} | {"number": whole})
     rejects = fence(P.drop_payload_fields(df), [*fields, "number"]).where("reason is not null").distinct()
     found = rejects.withColumn("read", F.when(F.col("typed_reason").isNull(), lenient_time(F.col("text"), F.col("number"))))
-    found = found.withColumn("status_time", format_utc("read.time"))
+    # each step reads the one before several times
+    found = fence(found, ["read"])
+    found = fence(found.withColumn("status_time", format_utc("read.time")), ["status_time"])
     report = F.to_json(F.struct("taxi_id", "taxi_status", "status_time")).cast("binary")
     repaired = F.struct("taxi_id", "taxi_status", F.col("read.time").alias("status_time"), "read.form", report.alias("payload"))
     # an offset can move a time out of the years that can be written

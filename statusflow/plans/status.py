@@ -128,12 +128,12 @@ def transition_matrix(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def status_stationary_distribution(spark: SparkSession, table_dir: str) -> DataFrame:
-    m = FL.transition_matrix(FL.status_transitions(tracked(spark, table_dir)))
+    m = transition_matrix(spark, table_dir).checkpoint()
     return MK.stationary_distribution(MK.transition_probabilities(m))
 
 
 def expected_changes_to_busy(spark: SparkSession, table_dir: str) -> DataFrame:
-    m = FL.transition_matrix(FL.status_transitions(tracked(spark, table_dir)))
+    m = transition_matrix(spark, table_dir).checkpoint()
     return MK.expected_changes_to(MK.transition_probabilities(m), "busy")
 
 
@@ -240,7 +240,7 @@ def status_metrics_panes(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def next_status_model(spark: SparkSession, table_dir: str) -> DataFrame:
     """Predicted and actual next status for changes from 2024-03-09 on."""
-    return MD.next_status_model(FL.status_transitions(tracked(spark, table_dir)))
+    return MD.next_status_model(status_transitions(spark, table_dir).checkpoint())
 
 
 def reporting_anomaly_detector(spark: SparkSession, table_dir: str) -> DataFrame:
