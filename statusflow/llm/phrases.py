@@ -1,14 +1,13 @@
 """Mine collocations: short phrases whose words occur together far more often than apart.
 
-A phrase can only be frequent if all phrases inside it are, so candidates are found
-in two passes over the texts and counted in a third:
+A phrase can only be frequent if all phrases inside it are, so two passes over the
+texts count them, however many there are:
 
 1. Hashes of all phrases are counted.  What remains of them is a bitmap of
    ``BITMAP_BITS``, whatever the input, that tells which phrases may be frequent.
 2. Phrases that may be frequent, and whose parts all may be too, are the candidates.
-3. Candidates, ``TRIE_PHRASES`` at a time, go to every task as a double-array trie.
-   All positions of a text walk it at once, one level after the other; the states
-   they end in are counted, and the counts of all tasks are summed.
+   Every occurrence of a candidate is counted where it is read, and the counts of all
+   tasks are summed.
 
 Hashes only decide what is counted: two phrases with one hash cost an idle
 candidate, never a wrong count.
@@ -37,8 +36,6 @@ CODE_BITS = 36
 BITMAP_BITS = 28
 FLUSH_CODES = 4_000_000
 RANGE_BYTES = 8_000_000
-TRIE_PHRASES = 500_000
-SUM_PHRASES = 1 << 16
 
 _BYTES = np.arange(256, dtype=np.uint8)
 LOWER = np.where((_BYTES >= ord("A")) & (_BYTES <= ord("Z")), _BYTES + 32, _BYTES)
@@ -47,9 +44,6 @@ BREAK = np.isin(_BYTES, list(b".,;:!?\n\x0b\x0c\r"))
 _POWERS = np.cumprod(np.full(4_096, 0x9E3779B97F4A7C15, np.uint64))
 _STEPS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
-# the lower half of each pair of 1, 2, 4, ... bits
-HALVES = np.array([((1 << 64) - 1) // ((1 << (1 << b)) + 1) for b in range(6)], np.uint64)
-
 
 class Words:
     """The lower-cased words of many texts in a row.
@@ -147,16 +141,18 @@ def _possible(docs: DataFrame, min_count: int) -> np.ndarray:
     return bitmap.ravel()
 
 
-def _candidates(docs: DataFrame, min_count: int) -> DataFrame:
-    """``lang, phrase``: phrases that may be frequent, as may all phrases inside them, and
-    each language's empty phrase, which occurs at every word."""
-    possible = docs.sparkSession.sparkContext.broadcast(_possible(docs, min_count))
+def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+    """``lang, phrase, n`` of every phrase of one to three words that occurs ``min_count`` times,
+    and of each language's empty phrase, which stands for all its words."""
+    spark = configure(docs.sparkSession)
+    texts = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    possible = spark.sparkContext.broadcast(_possible(texts, min_count))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words, langs = Words(part.column("text")), pa.array(_languages(part), pa.string())
             strings = words.strings()
-            groups = [(np.unique(words.row), None)]
+            yield _occurrences(pa.array([""] * len(words), pa.string()), langs, words.row)
             before = np.ones(len(words) + 1, bool)
             for k, codes in enumerate(words.codes(langs.to_pylist())):
                 bit = codes >> np.uint64(CODE_BITS - BITMAP_BITS)
@@ -164,153 +160,23 @@ def _candidates(docs: DataFrame, min_count: int) -> DataFrame:
                 # both phrases that are one word shorter
                 safe = words.follows(k) & (known == 1) & before[:-1] & before[1:]
                 starts = np.flatnonzero(safe)
-                texts = [strings.take(pa.array(starts + i)) for i in range(k + 1)]
-                groups.append((words.row[starts], pc.binary_join_element_wise(*texts, " ") if k else texts[0]))
+                parts = [strings.take(pa.array(starts + i)) for i in range(k + 1)]
+                yield _occurrences(pc.binary_join_element_wise(*parts, " ") if k else parts[0], langs, words.row[starts])
                 before = np.append(safe, False)
-            for rows, phrases in groups:
-                phrases = pa.array([""] * len(rows), pa.string()) if phrases is None else phrases
-                # one column takes less room in the shuffle than two; phrases hold no line breaks
-                named = pc.binary_join_element_wise(phrases, langs.take(pa.array(rows)), "\n")
-                yield pa.RecordBatch.from_arrays([named.unique()], ["named"])
-
-    phrase = F.substring_index("named", "\n", 1)
-    found = docs.mapInArrow(run, "named string").distinct().select(F.expr("substr(named, instr(named, '\n') + 1)").alias("lang"), phrase.alias("phrase")).checkpoint()
-    possible.unpersist()
-    return found
-
-
-def _numbers(values: pa.Array, names: pa.Array) -> np.ndarray:
-    """The place of each value in ``names``, or -1."""
-    return pc.index_in(values, names).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-
-
-class PhraseTrie:
-    """Phrases of some languages in a double-array trie.
 
-    A language or word is a number, spelled in digits of six bits.  The state after a digit
-    is ``base[state] ^ digit``, if ``check`` there names the state it came from; otherwise no
-    phrase goes on like this.  Nodes share blocks of 64 states where they need different ones.
-    """
-
-    def __init__(self, langs: pa.Array, phrases: pa.Array):
-        self.langs, self.phrases = langs, phrases
-        lists = pc.split_pattern(phrases, " ")
-        words, rows = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
-        self.lang_list, self.word_list = langs.unique(), words.unique()
-        self.digits = -(-max(len(self.lang_list), len(self.word_list), 1).bit_length() // 6)
-        columns = np.full((1 + MAX_WORDS, len(phrases)), -1, np.int64)
-        columns[0] = pc.index_in(langs, self.lang_list).to_numpy()
-        place = np.arange(len(rows)) - lists.offsets.to_numpy()[rows] + lists.offsets.to_numpy()[0]
-        columns[1 + place, rows] = pc.index_in(words, self.word_list).to_numpy()
-        columns[1, pc.equal(phrases, "").to_numpy(zero_copy_only=False)] = -1
-        self._build(columns)
-
-    def _build(self, columns: np.ndarray) -> None:
-        node, nodes, parents, digits = np.zeros(columns.shape[1], np.int64), 1, [], []
-        for column in columns:
-            rows = np.flatnonzero(column >= 0)
-            for level in range(self.digits):
-                edges, place = np.unique(node[rows] * 64 + (column[rows] >> (6 * level) & 63), return_inverse=True)
-                node[rows] = nodes + place
-                nodes += len(edges)
-                parents.append(edges >> 6)
-                digits.append(edges & 63)
-        parent, digit = np.concatenate(parents), np.concatenate(digits)
-        owners, first, sizes = np.unique(parent, return_index=True, return_counts=True)
-        masks = np.bitwise_or.reduceat(np.uint64(1) << digit.astype(np.uint64), first)
-        places, n_blocks = self._place(masks, sizes)
-        slots = np.repeat(places, sizes) ^ digit
-        self.dead, self.root = n_blocks * 64, n_blocks * 64 + 1
-        state = np.concatenate([[self.root], slots])
-        self.base, self.check, self.accept = (np.full(self.dead + 64, v, np.int32) for v in (0, -1, -1))
-        self.base[self.dead] = self.dead
-        self.base[state[owners]] = places
-        self.check[slots] = state[parent]
-        self.accept[state[node]] = np.arange(len(node))
-
-    @staticmethod
-    def _place(masks: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, int]:
-        """A ``base`` for every node, those with most digits first, so that no two nodes need the same state."""
-        used, places = np.zeros(int(sizes.sum()) // 40 + 1, np.uint64), np.empty(len(masks), np.int64)
-        waiting, idle, rng = np.argsort(-sizes, kind="stable"), 0, np.random.default_rng(0)
-        while len(waiting):
-            trial = waiting[: len(used)]
-            blocks = (np.arange(len(trial)) + rng.integers(len(used))) % len(used)
-            turns = rng.integers(64, size=len(trial))
-            needed = masks[trial]
-            for bit, half in enumerate(HALVES):
-                swapped = (needed & half) << np.uint64(1 << bit) | (needed >> np.uint64(1 << bit)) & half
-                needed = np.where(turns >> bit & 1, swapped, needed)
-            fits = (used[blocks] & needed) == 0
-            used[blocks[fits]] |= needed[fits]
-            places[trial[fits]] = (blocks * 64 + turns)[fits]
-            waiting = np.concatenate([trial[~fits], waiting[len(trial) :]])
-            idle = 0 if fits.mean() > 0.02 else idle + 1
-            if idle > 20:
-                used, idle = np.append(used, np.zeros(len(used) // 4 + 1, np.uint64)), 0
-        return places, len(used)
-
-    def step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """States after a whole language or word each; ``dead`` where no phrase goes on."""
-        for level in range(self.digits):
-            following = self.base[states] ^ (symbols >> (6 * level) & 63)
-            states = np.where(self.check[following] == states, following, self.dead)
-        return states
-
-    def count(self, words: Words, langs: list[str]) -> np.ndarray:
-        """How often each phrase occurs in the texts."""
-        counts = np.zeros(len(self.phrases), np.int64)
-        lang = _numbers(pa.array(langs, pa.string()), self.lang_list)
-        states = np.where(lang < 0, self.dead, self.step(np.full(len(lang), self.root), lang))[words.row]
-        symbols, starts = _numbers(words.strings(), self.word_list), np.arange(len(words))
-        for k in range(MAX_WORDS + 1):
-            ends = self.accept[states]
-            counts += np.bincount(ends[ends >= 0], minlength=len(counts))
-            alive = states != self.dead
-            if k < MAX_WORDS:
-                alive &= words.follows(k)[starts]
-                starts, states = starts[alive], states[alive]
-                following = symbols[starts + k]
-                states = np.where(following < 0, self.dead, self.step(states, following))
-        return counts
-
-
-def _count(docs: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``lang, phrase, n`` of the given phrases, which all tasks receive in one trie."""
-    table = phrases.toArrow().combine_chunks()
-    trie = docs.sparkSession.sparkContext.broadcast(PhraseTrie(*(table.column(c).combine_chunks().cast(pa.string()) for c in ("lang", "phrase"))))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(trie.value.phrases), np.int64)
-        for part in slices(batches):
-            total += trie.value.count(Words(part.column("text")), _languages(part))
-        parts = [p for p in range(-(-len(total) // SUM_PHRASES)) if total[p * SUM_PHRASES : (p + 1) * SUM_PHRASES].any()]
-        packed = [pack_numbers(total[p * SUM_PHRASES : (p + 1) * SUM_PHRASES]) for p in parts]
-        yield pa.RecordBatch.from_pydict({"part": pa.array(parts, pa.int32()), "counts": pa.array(packed, pa.binary())})
-
-    def add(key: tuple, table: pa.Table) -> pa.Table:
-        total = sum(unpack_numbers(c, np.int64) for c in table.column("counts").to_pylist())
-        start = key[0].as_py() * SUM_PHRASES
-        named = (a.slice(start, len(total)) for a in (trie.value.langs, trie.value.phrases))
-        return pa.table(dict(zip(("lang", "phrase", "n"), (*named, pa.array(total)))))
-
-    counted = docs.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "lang string, phrase string, n long").checkpoint()
-    trie.unpersist()
-    return counted
+    counted = texts.mapInArrow(run, "named string, n long").groupBy("named").agg(F.sum("n").alias("n"))
+    phrase, lang = F.substring_index("named", "\n", 1), F.expr("substr(named, instr(named, '\n') + 1)")
+    frequent = counted.filter((F.col("n") >= min_count) | F.col("named").startswith("\n"))
+    counts = frequent.select(lang.alias("lang"), phrase.alias("phrase"), "n").checkpoint()
+    possible.unpersist()
+    return counts
 
 
-def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """``lang, phrase, n`` of every phrase of one to three words that occurs ``min_count`` times,
-    and of each language's empty phrase, which stands for all its words."""
-    spark = configure(docs.sparkSession)
-    texts = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    candidates = _candidates(texts, min_count)
-    tries = -(-candidates.count() // TRIE_PHRASES)
-    counts = spark.createDataFrame([], "lang string, phrase string, n long")
-    for i in range(tries):
-        share = candidates.filter(F.pmod(F.xxhash64("phrase", "lang"), F.lit(tries)) == i)
-        counts = counts.unionByName(_count(texts, share))
-    return counts.filter((F.col("n") >= min_count) | (F.col("phrase") == ""))
+def _occurrences(phrases: pa.Array, langs: pa.Array, rows: np.ndarray) -> pa.RecordBatch:
+    """``named, n``: how often each phrase occurs in each language, given the text of each occurrence."""
+    # one column takes less room in the shuffle than two; phrases hold no line breaks
+    named = pc.binary_join_element_wise(phrases, langs.take(pa.array(rows)), "\n")
+    return pa.RecordBatch.from_arrays(named.value_counts().flatten(), ["named", "n"])
 
 
 def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:

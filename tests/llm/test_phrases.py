@@ -35,10 +35,9 @@ def plain(rows, min_count, top):
     return ranked
 
 
-@pytest.mark.parametrize("top,tries", [(2_000, 2_000_000), (7, 50)])
-def test_collocations_equal_plain_counts(spark, monkeypatch, top, tries):
-    monkeypatch.setattr(phrases, "TRIE_PHRASES", tries)
-    monkeypatch.setattr(phrases, "SUM_PHRASES", 16)
+@pytest.mark.parametrize("top,held", [(2_000, 4_000_000), (7, 50)])
+def test_collocations_equal_plain_counts(spark, monkeypatch, top, held):
+    monkeypatch.setattr(phrases, "FLUSH_CODES", held)
     rng = random.Random(top)
     words = ["New", "york", "a", "b", "É", "é", "city", "ﬁ", "x" * 5_000] + [f"w{i}" for i in range(30)]
     rows = [(None, None), ("en", ""), ("en", " \t\n"), ("fr", "."), (None, "new york new york " * 40), ("en", "a a a a " * 2_000)]
@@ -50,6 +49,22 @@ def test_collocations_equal_plain_counts(spark, monkeypatch, top, tries):
     assert got == sorted(plain(rows, 10, top)) and len(got) > 20
 
 
+def test_texts_are_read_three_times_however_many_phrases_there_are(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    # made-up words: 297,000 different phrases of one to three words, each found twice
+    texts = spark.range(2_000).selectExpr("'en' lang", "array_join(transform(sequence(1, 100), i -> concat('w', (id % 1000) * 100 + i)), ' ') text")
+    counts = phrases.count_phrases(texts.repartition(4).mapInArrow(read, "lang string, text string"), 2)
+    assert counts.count() == 1_000 * (100 + 99 + 98) + 1
+    # their size, their hashes and their phrases
+    assert reads.value <= 3 * 2_000
+
+
 def test_no_texts(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     assert phrases.mine_phrases(empty).count() == 0
