@@ -51,6 +51,7 @@ KIND_EMPTY = 0  # the taxi had no state when the chunk started
 KIND_STATUS = 1  # incoming status equals cls_status
 KIND_OTHER = 2  # incoming status appears nowhere in the chunk
 KIND_ANY = 3  # any incoming status (refresh mode)
+SUMMARY_COLUMNS = ["kind", "cls_status", "threshold_us", "out_status", "out_us"]
 
 
 def sorted_events(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -403,27 +404,28 @@ _FOLD_COLUMNS = ["taxi_id", "seq", "publish_us", "event_status", "event_us", "ou
 def fold_sorted_batches(batches, refresh: bool):
     """Fold an iterator of Arrow batches of one sorted partition.
 
-    A segment may continue into the next batch, so the trailing segment of
-    each batch waits until the batch that completes it arrives.  Segments without
-    events, of taxis that only have an incoming state, give no frame at all.
+    A segment may continue into the next batch, which then starts from the state
+    that this one ends in, so only one batch is held however long a segment is.
     """
-    pending: list[pd.DataFrame] = []
+    last = last_seq = None
     for pdf in batches:
         if pdf.empty:
             continue
-        last = (pdf["taxi_id"].iat[-1], pdf["chunk"].iat[-1])
-        tail = (pdf["taxi_id"].to_numpy() == last[0]) & (pdf["chunk"].to_numpy() == last[1])
-        cut = int(np.argmax(tail)) if tail.any() else len(pdf)
-        head = pdf.iloc[:cut]
-        if len(head):
-            frame = pd.concat(pending + [head], ignore_index=True) if pending else head
-            pending = []
-            if (frame["kind"] != 0).any():
-                yield fold_sorted(frame, refresh)
-        pending.append(pdf.iloc[cut:])
-    rest = pd.concat(pending, ignore_index=True) if pending else None
-    if rest is not None and (rest["kind"] != 0).any():
-        yield fold_sorted(rest, refresh)
+        if last is not None:
+            same = (pdf["taxi_id"].to_numpy() == last["taxi_id"]) & (pdf["chunk"].to_numpy() == last["chunk"])
+            if same[0]:
+                copies = same & (pdf["kind"].to_numpy() != 0) & (pdf["seq"].to_numpy() == last_seq)
+                if copies.all():
+                    continue
+                pdf = pd.concat([pd.DataFrame([last]), pdf[~copies]], ignore_index=True)
+        folded = fold_sorted(pdf, refresh)
+        last, last_seq = pdf.iloc[-1].to_dict(), None
+        if last["kind"] != 0:
+            state = folded.iloc[-1]
+            last_seq = int(last["seq"])
+            last |= {"kind": 0, "seq": -1, "event_status": state["status"], "event_us": int(state["since_us"])}
+        if len(folded):
+            yield folded
 
 
 # ---------------------------------------------------------------------------
@@ -512,3 +514,33 @@ def compose_chunk_summaries(summaries: pd.DataFrame) -> list[tuple]:
         f = StepFunction.from_rows(rows)
         total = f if total is None else total.then(f)
     return total.to_rows()
+
+
+def summarise_sorted_batches(batches, refresh: bool):
+    """Summary rows of every chunk in an iterator of Arrow batches sorted by (taxi_id, chunk, seq).
+
+    The parts of a chunk that lie in different batches are composed, so only one batch
+    is held.  An event repeated in the next batch changes nothing.
+    """
+    key, total = None, None
+    for pdf in batches:
+        for part_key, events in pdf.groupby(["taxi_id", "chunk"], sort=False):
+            part = StepFunction.from_rows(pd.DataFrame(chunk_summary(events, refresh), columns=SUMMARY_COLUMNS))
+            if part_key == key:
+                total = total.then(part)
+                continue
+            if key is not None:
+                yield summary_frame(*key, total.to_rows())
+            key, total = part_key, part
+    if key is not None:
+        yield summary_frame(*key, total.to_rows())
+
+
+def summary_frame(taxi_id: int, chunk: int, rows: list[tuple]) -> pd.DataFrame:
+    """Summary rows of one chunk (or group of chunks) of a taxi as a table."""
+    out = pd.DataFrame(rows, columns=SUMMARY_COLUMNS)
+    out.insert(0, "chunk", int(chunk))
+    out.insert(0, "taxi_id", int(taxi_id))
+    out["threshold_us"] = out["threshold_us"].astype("Int64")
+    out["out_us"] = out["out_us"].astype("Int64")
+    return out

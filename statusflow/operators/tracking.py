@@ -19,9 +19,9 @@ Plan, for events of any size and any skew:
    exchange on (taxi, chunk), a sort within partitions, and a vectorised
    pandas pass per partition (incoming states travel as marker rows).
 
-No task holds more than about ``chunk_rows`` events or ``FAN`` chunk
-summaries, and nothing passes through the driver except the number of hot
-taxis.
+No Python worker holds more than one Arrow batch of events or about ``FAN`` chunk
+summaries, no task sorts more than about ``chunk_rows`` events of a taxi, and
+nothing passes through the driver except the number of hot taxis.
 """
 
 from __future__ import annotations
@@ -102,27 +102,8 @@ TRACK_COLUMNS = [
 ]
 
 
-def _summarise(refresh: bool):
-    def run(events: pd.DataFrame) -> pd.DataFrame:
-        rows = K.chunk_summary(events, refresh)
-        out = pd.DataFrame(rows, columns=["kind", "cls_status", "threshold_us", "out_status", "out_us"])
-        out.insert(0, "chunk", int(events["chunk"].iloc[0]))
-        out.insert(0, "taxi_id", int(events["taxi_id"].iloc[0]))
-        out["threshold_us"] = out["threshold_us"].astype("Int64")
-        out["out_us"] = out["out_us"].astype("Int64")
-        return out
-
-    return run
-
-
 def _compose_group(summaries: pd.DataFrame) -> pd.DataFrame:
-    rows = K.compose_chunk_summaries(summaries)
-    out = pd.DataFrame(rows, columns=["kind", "cls_status", "threshold_us", "out_status", "out_us"])
-    out.insert(0, "chunk", int(summaries["group"].iloc[0]))
-    out.insert(0, "taxi_id", int(summaries["taxi_id"].iloc[0]))
-    out["threshold_us"] = out["threshold_us"].astype("Int64")
-    out["out_us"] = out["out_us"].astype("Int64")
-    return out
+    return K.summary_frame(summaries["taxi_id"].iloc[0], summaries["group"].iloc[0], K.compose_chunk_summaries(summaries))
 
 
 def _compose_from_incoming(summaries: pd.DataFrame, incoming: pd.DataFrame) -> pd.DataFrame:
@@ -241,12 +222,12 @@ def track_status_micros(
             .join(broadcast_if_small(blocks, broadcast_limit), ["taxi_id", "blk"], "left")
             .select(*_EVENT_COLS, F.coalesce("hot_chunk", F.lit(0).cast("long")).alias("chunk"), F.col("hot_chunk").isNotNull().alias("hot"))
         )
-        summaries = (
-            chunked.where("hot")
-            .drop("hot")
-            .groupBy("taxi_id", "chunk")
-            .applyInPandas(_summarise(refresh), SUMMARY_SCHEMA)
-        )
+        in_order = chunked.where("hot").drop("hot").repartition("taxi_id", "chunk").sortWithinPartitions("taxi_id", "chunk", "seq")
+
+        def summarise(batches):
+            yield from K.summarise_sorted_batches(batches, refresh)
+
+        summaries = in_order.mapInPandas(summarise, SUMMARY_SCHEMA)
         hot_incoming = incoming_states(summaries, seed.join(hot_ids, "taxi_id", "left_semi"), fan)
         cold_incoming = seed.join(hot_ids, "taxi_id", "left_anti").select(
             "taxi_id",

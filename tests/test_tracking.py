@@ -122,6 +122,30 @@ def test_segments_spanning_arrow_batches(spark):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
 
 
+def test_a_long_segment_is_folded_batch_by_batch():
+    import pandas as pd
+
+    from statusflow.operators import fold_kernels as K
+
+    rows = [(i + 1, 1, ["busy", "idle", "available"][(i * 7) % 3], (i * 13) % 50) for i in range(60)]
+    copies = sorted(rows + rows[::4])
+    frame = pd.DataFrame([(k, 0, 1, s, 0, st_, t * 1_000_000) for s, k, st_, t in copies], columns=["taxi_id", "chunk", "kind", "seq", "publish_us", "event_status", "event_us"])
+    for refresh in (False, True):
+        read, got = [], {}
+
+        def batches():
+            for start in range(0, len(frame), 5):
+                read.append(start)
+                yield frame.iloc[start : start + 5]
+
+        for out in K.fold_sorted_batches(batches(), refresh):
+            # a batch's rows are out before the next one is read
+            assert out["seq"].iloc[-1] == frame["seq"].iloc[min(read[-1] + 4, len(frame) - 1)]
+            assert not got.keys() & set(out["seq"])
+            got |= {r.seq: (r.outcome, r.prev_status, r.status, r.since_us) for r in out.itertuples()}
+        assert got == fold_reference(_reference_rows(rows), refresh=refresh)
+
+
 def test_step_function_composition_matches_replay():
     import random
 
