@@ -4,6 +4,9 @@ Spark's keyed state holds, per message id, the deliveries that decide its outcom
 those up to the first success, ``max_attempts`` failures at most.  Later ones change
 nothing and are forgotten, so the state stays small however often a broker
 redelivers, and a delivery that is read late still counts in its place.
+
+Messages share ``BUCKETS`` state keys by a hash of their ids: Spark calls Python once per
+key, which would take longer than the work itself if each message had its own.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from statusflow.operators import validation as V
 from statusflow.streaming.runner import start, with_keyed_state, write_batch_output
 
 MAX_ATTEMPTS = 2
+BUCKETS = 1 << 18
 DELIVERED, DEAD_LETTER, RETRY = "delivered", "dead_letter", "retry"
 
 OUTCOME_SCHEMA = T.StructType(
@@ -34,7 +38,10 @@ OUTCOME_SCHEMA = T.StructType(
     ]
 )
 _DELIVERY = T.StructType([T.StructField("seq", T.LongType()), T.StructField("failed", T.BooleanType()), T.StructField("payload", T.BinaryType())])
-_STATE = T.StructType([T.StructField("taken", T.ArrayType(_DELIVERY)), T.StructField("published", T.BooleanType())])
+_MESSAGE = T.StructType(
+    [T.StructField("message_id", T.StringType()), T.StructField("taken", T.ArrayType(_DELIVERY)), T.StructField("published", T.BooleanType())]
+)
+_STATE = T.StructType([T.StructField("messages", T.ArrayType(_MESSAGE))])
 
 
 def deciding(deliveries: dict[int, tuple], max_attempts: int) -> list[tuple]:
@@ -57,19 +64,25 @@ class CountAttempts(StatefulProcessor):
         self.state = handle.getValueState("deliveries", _STATE)
 
     def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        before, published = self.state.get() or ([], False)
-        taken = [tuple(d) for d in before]
+        held = {m[0]: ([tuple(d) for d in m[1]], m[2]) for m in (self.state.get() or ([],))[0]}
+        fresh: dict[str, list[tuple]] = {}
         for row in rows:
+            taken = fresh[row.message_id] if row.message_id in fresh else held.get(row.message_id, ([], False))[0]
             # at most ``max_attempts`` deliveries are held at a time, however many there are
-            taken = deciding({d[0]: d for d in [(row.seq, row.failed, row.payload), *taken]}, self.max_attempts)
-        if taken == [tuple(d) for d in before]:
-            return
-        seq, failed, payload = taken[-1]
-        failures = sum(d[1] for d in taken)
-        outcome = DELIVERED if not failed else DEAD_LETTER if failures == self.max_attempts else RETRY
-        publish = outcome == DEAD_LETTER and not published
-        self.state.update((taken, published or publish))
-        yield Row(message_id=key[0], failures=failures, outcome=outcome, last_seq=seq, payload=payload, publish=publish)
+            fresh[row.message_id] = deciding({d[0]: d for d in [(row.seq, row.failed, row.payload), *taken]}, self.max_attempts)
+        changed = False
+        for message_id, taken in fresh.items():
+            before, published = held.get(message_id, ([], False))
+            if taken == before:
+                continue
+            seq, failed, payload = taken[-1]
+            failures = sum(d[1] for d in taken)
+            outcome = DELIVERED if not failed else DEAD_LETTER if failures == self.max_attempts else RETRY
+            publish = outcome == DEAD_LETTER and not published
+            held[message_id], changed = (taken, published or publish), True
+            yield Row(message_id=message_id, failures=failures, outcome=outcome, last_seq=seq, payload=payload, publish=publish)
+        if changed:
+            self.state.update(([(m, taken, published) for m, (taken, published) in held.items()],))
 
     def close(self) -> None:
         pass
@@ -105,7 +118,8 @@ def start_retry_router(
             batch.unpersist()
 
     with with_keyed_state(stream.sparkSession):
-        outcomes = deliveries.groupBy("message_id").transformWithState(CountAttempts(max_attempts), schema, "Update", "None")
+        bucketed = deliveries.withColumn("bucket", F.pmod(F.xxhash64("message_id"), F.lit(BUCKETS)))
+        outcomes = bucketed.groupBy("bucket").transformWithState(CountAttempts(max_attempts), schema, "Update", "None")
         return start(outcomes.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now, "10 seconds")
 
 
