@@ -402,13 +402,31 @@ def metrics_panes(tracked: DataFrame, seconds: int = 60, max_events: int = 5000,
 def flapping_taxis(transitions_with_time: DataFrame, threshold: int = 3, length_minutes: int = 10) -> DataFrame:
     """Taxis with at least ``threshold`` changes in a sliding window of publish time.
 
-    Windows are ``length_minutes`` long and start at every whole minute, so a
-    change belongs to ``length_minutes`` windows.
+    Windows are ``length_minutes`` long and start at every whole minute.  Changes are
+    counted per minute, and the minutes of all windows that start in one hour are added up
+    together, so a change is not copied into each of its windows.
     """
-    w = F.window("publish_time", f"{length_minutes} minutes", "1 minute")
+    minute = F.unix_micros(floor_to("publish_time", MICROS_PER_MINUTE)) / F.lit(MICROS_PER_MINUTE)
+    minutes = transitions_with_time.groupBy("taxi_id", minute.cast("long").alias("minute")).agg(F.count("*").alias("n"))
+    first, last = (F.floor((F.col("minute") - back) / 60) for back in (length_minutes - 1, 0))
+    hours = minutes.withColumn("hour", F.explode(F.sequence(first, last))).groupBy("taxi_id", "hour").agg(
+        F.collect_list(F.struct("minute", "n")).alias("counts"), F.sum("n").alias("n")
+    )
+
+    def changes(start: Column) -> Column:
+        inside = F.filter("counts", lambda c: (c.minute >= start) & (c.minute < start + length_minutes))
+        return F.aggregate(inside, F.lit(0).cast("long"), lambda total, c: total + c.n)
+
+    starts = F.sequence(F.col("hour") * 60, F.col("hour") * 60 + 59)
+    windows = F.transform(starts, lambda start: F.struct(start.alias("start"), changes(start).alias("changes")))
     return (
-        transitions_with_time.groupBy("taxi_id", w.alias("w"))
-        .agg(F.count("*").alias("changes"))
-        .where(F.col("changes") >= threshold)
-        .select("taxi_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "changes")
+        hours.where(F.col("n") >= threshold)
+        .select("taxi_id", F.explode(windows).alias("w"))
+        .where(F.col("w.changes") >= threshold)
+        .select(
+            "taxi_id",
+            F.timestamp_seconds(F.col("w.start") * 60).alias("window_start"),
+            F.timestamp_seconds((F.col("w.start") + length_minutes) * 60).alias("window_end"),
+            "w.changes",
+        )
     )

@@ -206,3 +206,19 @@ def test_results_do_not_depend_on_session_time_zone(spark, feed):
         assert [n for _, n in shifted] == [n for _, n in hours_utc]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_flapping_does_not_copy_changes_into_every_window(spark):
+    seconds = [0, 59, 60, 540, 599, 600, 3_595, 3_605, 3_610, 90_000]
+    rows = [(k, s) for k in (1, 2) for s in seconds[: 10 - k]]
+    changes = spark.createDataFrame(rows, "taxi_id long, second long").select("taxi_id", F.timestamp_seconds("second").alias("publish_time"))
+    found = FL.flapping_taxis(changes, threshold=3)
+    expected = {}
+    for taxi in (1, 2):
+        for start in range(-600, 91_000, 60):
+            n = sum(k == taxi and start <= s < start + 600 for k, s in rows)
+            if n >= 3:
+                expected[taxi, start, start + 600] = n
+    got = found.select("taxi_id", F.unix_seconds("window_start").alias("a"), F.unix_seconds("window_end").alias("b"), "changes").collect()
+    assert {(r.taxi_id, r.a, r.b): r.changes for r in got} == expected and len(got) == len(expected)
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
