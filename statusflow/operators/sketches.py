@@ -22,11 +22,14 @@ from statusflow.functions.times import MICROS_PER_HOUR, floor_to, utc_date
 
 
 def approx_distinct_per_hour(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct taxis and exact distinct message ids per UTC hour."""
-    return events.groupBy(floor_to("publish_time", MICROS_PER_HOUR).alias("hour_start")).agg(
-        F.approx_count_distinct("taxi_id", rsd).alias("taxis_estimate"),
-        F.countDistinct("message_id").alias("reports"),
-    )
+    """Approximate distinct taxis and exact distinct message ids per UTC hour.
+
+    They are counted apart: in one aggregation, Spark would keep a taxi sketch for every message id.
+    """
+    hourly = events.select(floor_to("publish_time", MICROS_PER_HOUR).alias("hour_start"), "taxi_id", "message_id")
+    taxis = hourly.groupBy("hour_start").agg(F.approx_count_distinct("taxi_id", rsd).alias("taxis_estimate"))
+    reports = hourly.groupBy("hour_start").agg(F.countDistinct("message_id").alias("reports"))
+    return taxis.join(reports, "hour_start")
 
 
 def approx_lag_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:

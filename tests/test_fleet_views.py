@@ -222,3 +222,11 @@ def test_flapping_does_not_copy_changes_into_every_window(spark):
     got = found.select("taxi_id", F.unix_seconds("window_start").alias("a"), F.unix_seconds("window_end").alias("b"), "changes").collect()
     assert {(r.taxi_id, r.a, r.b): r.changes for r in got} == expected and len(got) == len(expected)
     assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_distinct_taxis_are_estimated_once_an_hour_not_once_a_message(spark):
+    events = spark.range(50).selectExpr("id % 7 taxi_id", "cast(id as string) message_id", "timestamp_seconds(id * 200) publish_time")
+    found = SK.approx_distinct_per_hour(events)
+    assert sorted((r.taxis_estimate, r.reports) for r in found.collect()) == [(7, 14), (7, 18), (7, 18)]
+    steps = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [s for s in steps if "approx_count_distinct" in s and "message_id" in s.split("functions=")[0]]
