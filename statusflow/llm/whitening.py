@@ -204,7 +204,9 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
     schema = f"vec_id {key}, component int, n long, deviation decimal(38,0), whitened double, explained double, identity_error double"
     if not width:
         return spark.createDataFrame([], schema)
-    covariance = Covariance(usable.select("x").distinct().checkpoint(), width)
+    # every pass runs over all partitions, so no more of them than cores
+    distinct = usable.select("x").distinct().checkpoint().coalesce(spark.sparkContext.defaultParallelism)
+    covariance = Covariance(distinct, width)
     variance = covariance.total(lambda y: np.sum(y * y, axis=0)).sum()
     values, directions = leading_eigenpairs(covariance.times, width, components)
     positive = values > PRECISION * max(values[0], 0)

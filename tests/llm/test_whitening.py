@@ -71,3 +71,17 @@ def test_close_eigenvalues_reach_double_precision():
     assert np.allclose(found, values[:16], rtol=1e-13)
     assert np.linalg.norm(matrix @ vectors - vectors * found, axis=0).max() < 1e-12
     assert np.allclose(vectors.T @ vectors, np.eye(16), atol=1e-13) and len(passes) < 150
+
+
+def test_passes_take_no_more_tasks_than_cores(spark, monkeypatch):
+    tasks, total = [], whitening.Covariance.total
+    monkeypatch.setattr(whitening.Covariance, "total", lambda self, part: tasks.append(self.tasks) or total(self, part))
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        rows = spark.range(40).selectExpr("id vec_id", "array(cast(id as double), cast(id * id % 7 as double)) embedding")
+        assert whitening.whiten(rows).count() == 80
+    finally:
+        spark.conf.set(key, before)
+    assert tasks and max(tasks) <= spark.sparkContext.defaultParallelism
