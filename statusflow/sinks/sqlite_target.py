@@ -22,14 +22,24 @@ DEAD_LETTER_DDL = 'CREATE TABLE IF NOT EXISTS "{table}" (seq INTEGER, batch_no I
 
 
 class SqliteConnect:
-    """Picklable connection factory for a SQLite file."""
+    """Picklable connection factory for a SQLite file.
+
+    The journal file is kept between transactions, which saves the disk one wait per commit.
+    """
 
     def __init__(self, path: str, timeout: float = 120.0):
         self.path = path
         self.timeout = timeout
 
     def __call__(self):
-        return sqlite3.connect(self.path, timeout=self.timeout)
+        conn = sqlite3.connect(self.path, timeout=self.timeout)
+        conn.execute("PRAGMA journal_mode=PERSIST")
+        return conn
+
+
+def spread_paths(path: str, files: int) -> list[str]:
+    """The files of a database spread over ``files`` files: ``path`` itself if it is one, else numbered ones beside it."""
+    return [path] if files == 1 else [f"{path}.{k}" for k in range(files)]
 
 
 def create_tables(path: str, statements: list[str]) -> None:
