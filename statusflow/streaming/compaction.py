@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,14 +104,19 @@ class CompactedEvents:
         )
 
     def _write(self, plan: DataFrame, until: int) -> None:
-        """Write each date of ``plan (event_date, parts)`` as that many files and switch to them."""
+        """Write each date of ``plan (event_date, parts)`` as that many files and switch to them.
+
+        Each file has a task of its own, which sorts no more than that file's rows.
+        """
         tasks = plan.agg(F.sum("parts")).first()[0]
         if not tasks:
             return
         run = uuid.uuid4().hex
         rows = self._merged().drop("run").unionByName(self._streamed().where(F.col("batch_id") <= until).drop("batch_id"))
-        placed = rows.join(broadcast_if_small(plan), "event_date").withColumn("part", F.pmod(F.xxhash64("seq"), "parts"))
-        merged = placed.repartition(tasks, "event_date", "part").select(*EVENT_SCHEMA.names)
+        first_task = F.sum("parts").over(Window.orderBy("event_date")) - F.col("parts")
+        placed = rows.join(broadcast_if_small(plan.withColumn("first_task", first_task)), "event_date")
+        task = (F.col("first_task") + F.pmod(F.xxhash64("seq"), "parts")).cast("int")
+        merged = placed.repartitionById(tasks, task).select(*EVENT_SCHEMA.names)
         merged.write.partitionBy("event_date").parquet(f"{self.merged_dir}/data/run={run}")
         kept = self.table.read("segments", SEGMENT_SCHEMA).join(plan, "event_date", "left_anti")
         self.table.commit(

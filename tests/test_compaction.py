@@ -12,7 +12,7 @@ from statusflow.sinks.versioned_table import VersionedTable
 from statusflow.sources import MESSAGE_SCHEMA, read_stream
 from statusflow.streaming import feed_streams as FS
 from statusflow.streaming.compaction import CompactedEvents
-from statusflow.streaming.runner import run_to_end
+from statusflow.streaming.runner import run_to_end, write_batch_output
 
 
 def rows_of(events):
@@ -59,3 +59,18 @@ def test_compaction_beside_the_stream(spark, odd, scratch_dir, monkeypatch):
     assert rows_of(events().read()) == expected and any(r.files_after > 1 for r in small.values())
     again = events().compact(f"{work}/checkpoint").collect()
     assert rows_of(events().read()) == expected and all(r.files_after <= r.files_before for r in again)
+
+
+def test_each_merged_file_has_its_own_task(spark, scratch_dir):
+    days = spark.range(4000).selectExpr(
+        "id AS seq", "string(id) AS message_id", "timestamp_seconds(id) AS publish_time", "id AS taxi_id", "'busy' AS taxi_status",
+        "timestamp_seconds(id) AS status_time", "date_add(date'2024-03-01', int(id % 20)) AS event_date",
+    )
+    write_batch_output(days, f"{scratch_dir}/events", 0, ["event_date"])
+    Path(f"{scratch_dir}/checkpoint/commits").mkdir(parents=True)
+    Path(f"{scratch_dir}/checkpoint/commits/0").touch()
+    events = CompactedEvents(spark, f"{scratch_dir}/events", f"{scratch_dir}/merged")
+    events.compact(f"{scratch_dir}/checkpoint").collect()
+    files = list(Path(f"{scratch_dir}/merged/data").rglob("part-*.parquet"))
+    tasks = {f.name.split("-")[1] for f in files}  # Spark names a file after the task that wrote it
+    assert len(tasks) == len(files) == 20 and events.read().count() == 4000
