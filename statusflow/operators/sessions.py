@@ -16,17 +16,21 @@ from pyspark.sql import functions as F
 from statusflow.functions.times import MICROS_PER_HOUR
 
 CHUNK_MICROS = MICROS_PER_HOUR
+ROWS_PER_TASK = 500_000
 
 
-def with_previous_time(events: DataFrame, time_col: str = "publish_time", chunk_us: int = CHUNK_MICROS) -> DataFrame:
+def with_previous_time(events: DataFrame, time_col: str = "publish_time", chunk_us: int = CHUNK_MICROS, tasks: int | None = None) -> DataFrame:
     """Add ``prev_us``: the taxi's previous report time (epoch micros), or null.
 
     Reports are ordered by time; equal times are adjacent, so their gap is 0.
-    Adds ``t_us`` and ``chunk`` as well.
+    Adds ``t_us`` and ``chunk`` as well.  The chunks are dealt to that many
+    ``tasks``, if given.
     """
     d = events.withColumn("t_us", F.unix_micros(time_col)).withColumn(
         "chunk", F.floor(F.col("t_us") / F.lit(chunk_us)).cast("long")
     )
+    if tasks:
+        d = d.repartition(tasks, "taxi_id", "chunk")
     bounds = d.groupBy("taxi_id", "chunk").agg(F.max("t_us").alias("chunk_last"))
     by_chunk = Window.partitionBy("taxi_id").orderBy("chunk")
     bounds = bounds.select("taxi_id", "chunk", F.lag("chunk_last").over(by_chunk).alias("before_chunk"))
@@ -53,7 +57,7 @@ def reporting_gaps(events: DataFrame, min_gap_seconds: int = 7200) -> DataFrame:
     )
 
 
-def reporting_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def reporting_sessions(events: DataFrame, gap_seconds: int = 1800, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Activity sessions split by silences of ``gap_seconds`` or more.
 
     A session starts at a report whose previous report is missing or at least
@@ -65,9 +69,14 @@ def reporting_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     hour), so no task ever holds a taxi's whole history.  ``events`` counts
     distinct message ids; a redelivery shares its original's publish time and
     therefore its run.
+
+    A task sorts its reports twice and keeps their message ids, so it gets about
+    ``rows_per_task`` of them, however many there are.  ``events`` is counted
+    for that first and should be a stored table.
     """
     gap_us = gap_seconds * 1_000_000
-    d = with_previous_time(events)
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    d = with_previous_time(events, tasks=max(cores, -(-events.count() // rows_per_task)))
     starts = F.col("prev_us").isNull() | (F.col("t_us") - F.col("prev_us") >= F.lit(gap_us))
     d = d.withColumn("is_start", starts)
     inside = Window.partitionBy("taxi_id", "chunk").orderBy("t_us", F.col("is_start").desc()).rowsBetween(

@@ -1,5 +1,7 @@
 """Fleet views checked against brute-force pandas computations on the feed."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pyspark.sql.functions as F
@@ -230,3 +232,14 @@ def test_distinct_taxis_are_estimated_once_an_hour_not_once_a_message(spark):
     assert sorted((r.taxis_estimate, r.reports) for r in found.collect()) == [(7, 14), (7, 18), (7, 18)]
     steps = found._jdf.queryExecution().executedPlan().toString().splitlines()
     assert not [s for s in steps if "approx_count_distinct" in s and "message_id" in s.split("functions=")[0]]
+
+
+def test_sessions_take_more_tasks_for_more_reports(spark):
+    events = spark.range(6000).selectExpr(
+        "id % 7 AS taxi_id", "string(id) AS message_id", "timestamp_seconds(id * 60 + int(id / 500) * 7200) AS publish_time"
+    ).localCheckpoint()
+    sessions = SE.reporting_sessions(events, rows_per_task=250)
+    dealt = re.findall(r"hashpartitioning\(taxi_id#\d+L, chunk#\d+L, (\d+)\), REPARTITION_BY_NUM", sessions._jdf.queryExecution().toString())
+    assert dealt and set(dealt) == {"24"}
+    assert sorted(sessions.collect()) == sorted(SE.reporting_sessions(events).collect())
+    assert sessions.count() == 7 * 12
